@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1,
-                landed_as: str = "parquet") -> DataFrame:
+                landed_as: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Stream landed files from ``folder``, ``files_per_batch`` files per batch.
 
     Files are taken in modification-time order, each exactly once. Landed
@@ -28,7 +28,8 @@ def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1,
     only at line feeds (a carriage return stays part of the line) and carry
     their path from the file metadata.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", str(files_per_batch))
+    reader = spark.readStream.options(**(options or {})).option(
+        "maxFilesPerTrigger", str(files_per_batch))
     if landed_as == "parquet":
         return reader.schema(LINE_SCHEMA).parquet(folder)
     lines = reader.option("lineSep", "\n").text(folder)

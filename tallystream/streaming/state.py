@@ -1,0 +1,96 @@
+"""Keyed running totals with a seed and an idle reset, as streaming state.
+
+Built-in streaming aggregates cannot drop a key's total after it has been
+idle, and ``applyInPandasWithState`` takes no initial state, so the running
+total is a ``transformWithStateInPandas`` processor. Each key keeps one
+value: its total and the batch time it was last renewed. The idle rule is
+checked when a key's next batch arrives; an event-time timer only frees
+the state of keys that have gone idle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+MICROS_PER_MILLI = 1_000
+MICROS_PER_SECOND = 1_000_000
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("total", T.LongType()),
+    T.StructField("last_us", T.LongType()),
+])
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("batch_us", T.LongType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("total_count", T.LongType()),
+    T.StructField("idle_since_us", T.LongType()),
+    T.StructField("dropped_total", T.LongType()),
+])
+
+
+class RunningTotalProcessor(StatefulProcessor):
+    """Emit carried + batch sum for every (key, batch) of the input.
+
+    Input rows carry ``batch_us`` (the batch time in epoch microseconds) and
+    ``quantity``; rows of one batch are summed first. A carried total is
+    dropped when the key's previous batch lies more than ``idle_seconds``
+    earlier. Seeds arrive as initial state (``total_count``) and count as
+    renewed at ``start_us``.
+    """
+
+    def __init__(self, idle_seconds: int | None, start_us: int | None = None):
+        self.idle_us = None if idle_seconds is None else idle_seconds * MICROS_PER_SECOND
+        self.start_us = start_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("running_total", STATE_SCHEMA)
+
+    def _renew(self, total: int, last_us: int) -> None:
+        self.state.update((total, last_us))
+        if self.idle_us is None:
+            return
+        for old in list(self.handle.listTimers()):
+            self.handle.deleteTimer(old)
+        self.handle.registerTimer((last_us + self.idle_us) // MICROS_PER_MILLI + 1)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        sums = batch.groupby("batch_us", sort=True)["quantity"].sum()
+        total, last_us = self.state.get() if self.state.exists() else (None, None)
+        product = key[0]
+        out = []
+        for batch_us, quantity in sums.items():
+            batch_us = int(batch_us)
+            idle_since = dropped = None
+            if total is None:
+                total = 0
+            elif self.idle_us is not None and batch_us - last_us > self.idle_us:
+                idle_since, dropped = last_us, total
+                total = 0
+            total += int(quantity)
+            last_us = batch_us
+            out.append((batch_us, product, total, idle_since, dropped))
+        self._renew(total, last_us)
+        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields]).astype(
+            {"idle_since_us": "Int64", "dropped_total": "Int64"})
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        seed = int(initialState["total_count"].iloc[0])
+        self._renew(seed, self.start_us)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.state.exists():
+            _, last_us = self.state.get()
+            if (expiredTimerInfo.getExpiryTimeInMs() * MICROS_PER_MILLI
+                    > last_us + self.idle_us):
+                self.state.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
