@@ -55,7 +55,7 @@ def is_json_object_text(text: Column) -> Column:
 def only_known_names(text: Column, names: list[str]) -> Column:
     """True when every top-level name of the JSON object is one of ``names``."""
     allowed = F.array(*[F.lit(n) for n in names])
-    return ~F.exists(F.json_object_keys(text), lambda k: ~F.array_contains(allowed, k))
+    return F.size(F.array_except(F.json_object_keys(text), allowed)) == F.lit(0)
 
 
 def to_quantity(raw: Column) -> tuple[Column, Column]:

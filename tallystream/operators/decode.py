@@ -18,11 +18,29 @@ ORDER_OUTPUT = ["topic", "partition", "offset", "record_ts"] + O.ORDER_COLUMNS
 REJECT_OUTPUT = ["topic", "partition", "offset", "record_ts", "raw_value"]
 
 
-def _payload(value: Column, names: list[str]) -> tuple[Column, Column, Column]:
+def _parse_stage(records: DataFrame, value_col: str, names: list[str]) -> DataFrame:
+    """Parse each payload once; later stages only read the parsed struct.
+
+    The parse is kept in its own projection: an expensive expression that
+    is referenced many times is not inlined into the next projection, so
+    the JSON is parsed once per record even though conditional branches
+    read its fields several times. The projection also carries the task's
+    partition id, which is non-deterministic, so filters on decoded columns
+    (such as ``valid``) stay above it instead of being pushed below it with
+    a second copy of the parse.
+    """
+    value = F.col(value_col)
     text = value.cast("string")
-    parsed = F.from_json(text, O.text_schema(names), O.JSON_OPTIONS)
-    shape_ok = (value.isNotNull() & F.is_valid_utf8(text) & O.is_json_object_text(text))
-    return text, parsed, shape_ok
+    return records.withColumns({
+        "_task": F.spark_partition_id(),
+        "_parsed": F.from_json(text, O.text_schema(names), O.JSON_OPTIONS),
+        "_shape_ok": (value.isNotNull() & F.is_valid_utf8(text)
+                      & O.is_json_object_text(text) & O.only_known_names(text, names)),
+    })
+
+
+def _drop_stage_columns(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
 def with_decoded_order(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -33,39 +51,48 @@ def with_decoded_order(records: DataFrame, value_col: str = "value") -> DataFram
     order's wire names, has a non-null productId and whose quantity, fee and
     time all convert. A repeated name takes its last value.
     """
-    text, parsed, shape_ok = _payload(F.col(value_col), O.ORDER_FIELDS)
-    field = {name: parsed.getField(name) for name in O.ORDER_FIELDS}
-    quantity, quantity_ok = O.to_quantity(field["prodNum"])
-    fee, fee_ok = O.to_fee(field["prodFee"])
-    order_ts, ts_ok = O.to_order_time(field["timestamp"])
-    parsed_ok = (shape_ok & parsed.isNotNull() & parsed.getField(O.CORRUPT_COLUMN).isNull()
-                 & O.only_known_names(text, O.ORDER_FIELDS))
-    valid = F.coalesce(parsed_ok & field["productId"].isNotNull()
-                       & quantity_ok & fee_ok & ts_ok, F.lit(False))
+    parsed = _parse_stage(records, value_col, O.ORDER_FIELDS)
+    raw = {name: F.col("_parsed").getField(name) for name in O.ORDER_FIELDS}
+    fields = parsed.withColumns({
+        "_ok": F.coalesce(F.col("_shape_ok") & F.col("_parsed").isNotNull()
+                          & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull()
+                          & raw["productId"].isNotNull(), F.lit(False)),
+        **{f"_raw_{name}": raw[name] for name in O.ORDER_FIELDS},
+    })
+    quantity, quantity_ok = O.to_quantity(F.col("_raw_prodNum"))
+    fee, fee_ok = O.to_fee(F.col("_raw_prodFee"))
+    order_ts, ts_ok = O.to_order_time(F.col("_raw_timestamp"))
+    converted = fields.withColumns({
+        "_quantity": quantity, "_quantity_ok": quantity_ok,
+        "_fee": fee, "_fee_ok": fee_ok, "_order_ts": order_ts, "_ts_ok": ts_ok,
+    })
+    valid = (F.col("_ok") & F.col("_quantity_ok") & F.col("_fee_ok") & F.col("_ts_ok"))
     typed = {
-        "store_id": field["storeId"], "store_type": field["storeType"],
-        "staff_id": field["staffId"], "customer_id": field["customerId"],
-        "product_id": field["productId"], "order_ts": order_ts,
-        "prod_num": quantity, "prod_fee": fee,
+        "store_id": F.col("_raw_storeId"), "store_type": F.col("_raw_storeType"),
+        "staff_id": F.col("_raw_staffId"), "customer_id": F.col("_raw_customerId"),
+        "product_id": F.col("_raw_productId"), "order_ts": F.col("_order_ts"),
+        "prod_num": F.col("_quantity"), "prod_fee": F.col("_fee"),
     }
-    out = records.withColumn("valid", valid)
-    return out.withColumns({name: F.when(F.col("valid"), expr) for name, expr in typed.items()})
+    out = converted.withColumn("valid", valid)
+    out = out.withColumns({name: F.when(F.col("valid"), expr) for name, expr in typed.items()})
+    return _drop_stage_columns(out)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Decode every distinct record, keeping the raw bytes of rejected ones.
 
     Output: the record key, ``record_ts``, ``valid``, the typed order columns
-    (null when rejected) and ``raw_value`` (null when valid). Repeated copies
-    of a record decode identically, so copies are removed after decoding,
-    on the narrow decoded row.
+    (null when rejected), ``raw_value`` (null when valid) and ``tombstone``.
+    Copies of a record are identical rows, so they decode identically and a
+    ``distinct`` over the decoded row removes them. That runs as a hash
+    aggregate on the narrow decoded row; keeping one row per key with
+    ``dropDuplicates`` would need ``first`` over strings, which sorts.
     """
     decoded = with_decoded_order(records)
-    decoded = decoded.select(
+    return decoded.select(
         *RECORD_KEY, F.col("timestamp").alias("record_ts"), "valid", *O.ORDER_COLUMNS,
         F.when(~F.col("valid"), F.col("value")).alias("raw_value"),
-        F.col("value").isNull().alias("tombstone"))
-    return decoded.dropDuplicates(RECORD_KEY)
+        F.col("value").isNull().alias("tombstone")).distinct()
 
 
 def decode_orders(records: DataFrame) -> DataFrame:
@@ -100,21 +127,19 @@ def decode_with_schema(records: DataFrame, schema: T.StructType,
     rejected), ``valid`` and ``raw_value`` (the bytes of rejected records).
     """
     names = [f.name for f in schema.fields]
-    value = F.col(value_col)
-    text, parsed, shape_ok = _payload(value, names)
-    ok = (shape_ok & parsed.isNotNull() & parsed.getField(O.CORRUPT_COLUMN).isNull()
-          & O.only_known_names(text, names))
+    parsed = _parse_stage(records, value_col, names)
+    ok = (F.col("_shape_ok") & F.col("_parsed").isNotNull()
+          & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull())
+    fields = parsed.withColumns({f"_raw_{n}": F.col("_parsed").getField(n) for n in names})
     typed = {}
     for f in schema.fields:
-        raw = parsed.getField(f.name)
-        if isinstance(f.dataType, T.StringType):
-            cast = raw
-        else:
-            cast = raw.try_cast(f.dataType.simpleString())
+        raw = F.col(f"_raw_{f.name}")
+        cast = raw if isinstance(f.dataType, T.StringType) else raw.try_cast(f.dataType.simpleString())
         typed[f.name] = cast
         ok = ok & (raw.isNull() | cast.isNotNull())
         if required and f.name in required:
             ok = ok & raw.isNotNull()
-    out = records.withColumn("valid", F.coalesce(ok, F.lit(False)))
+    out = fields.withColumn("valid", F.coalesce(ok, F.lit(False)))
     out = out.withColumns({n: F.when(F.col("valid"), e) for n, e in typed.items()})
-    return out.withColumn("raw_value", F.when(~F.col("valid"), value))
+    out = out.withColumn("raw_value", F.when(~F.col("valid"), F.col(value_col)))
+    return _drop_stage_columns(out)
