@@ -5,10 +5,11 @@ Table forms compute every batch of a backfill at once with window
 functions over (product, batch_ts); the streaming job feeds the same batch
 sums through a stateful processor. Both give identical rows.
 
-Running totals are ordered per product, so each product's batches are
-scanned in one task. Batch sums are pre-aggregated first, so a product
-contributes at most one row per batch however many orders it has: a hot
-product costs one row per batch, not one row per order.
+Batch sums are pre-aggregated first, so a product contributes at most one
+row per batch however many orders it has: a hot product costs one row per
+batch, not one row per order. The running scan is then cut into time
+buckets per product (see ``carry_totals``), so no task holds a product's
+whole history either.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.time import floor_to_seconds, seconds_between, utc_date_string
 from tallystream.operators.decode import with_decoded_order
+from tallystream.session import materialize
 from tallystream.sources.topics import RECORD_KEY
 
 # Micro-batch length of the order-totals job, in seconds.
 ORDER_BATCH_SECONDS = 2
 # Idle time after which a product's running total restarts from zero.
 IDLE_TIMEOUT_SECONDS = 86_400
+# Time span of the buckets a key's history is cut into for the running scan.
+SECONDS_PER_BUCKET = 86_400
 
 
 
@@ -66,9 +70,17 @@ def job_start(sums: DataFrame) -> Column:
     return sums.select(F.min("batch_ts")).scalar()
 
 
+def _segmented(running: Column, quantity: Column, starts: Column, frame) -> Column:
+    """Running sum that restarts at rows flagged ``starts`` (0 before any start)."""
+    base = F.last(F.when(starts, running - quantity), ignorenulls=True).over(frame)
+    return running - F.coalesce(base, F.lit(0))
+
+
 def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
                  seeds: DataFrame | None = None, start: Column | None = None,
-                 key: str = "product_id", diagnostics: bool = False) -> DataFrame:
+                 key: str = "product_id", diagnostics: bool = False,
+                 bucket_seconds: int = SECONDS_PER_BUCKET,
+                 materialized: bool = True) -> DataFrame:
     """Running total per key over batches, with optional seed and idle reset.
 
     ``sums`` has (batch_ts, key, quantity). Each row emits carried + quantity,
@@ -77,40 +89,100 @@ def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
     when the previous batch (or, for a seed, ``start``) lies more than
     ``idle_seconds`` earlier; exactly ``idle_seconds`` keeps it. Seeds are
     (key, total_count) and count as renewed at ``start`` (default: the
-    earliest batch). Keys with a seed but no batches emit nothing.
+    earliest batch). Keys with a seed but no batches emit nothing. Rows
+    without a batch time belong to no batch and are ignored.
+
+    The scan is split in two levels so that no task holds a key's whole
+    history: rows are totalled within (key, time bucket of
+    ``bucket_seconds``), a small per-bucket table gives each bucket the total
+    carried into it, and the two are joined back. A bucket's carry-in is the
+    previous bucket's closing total when the gap between them is within the
+    idle limit; closing totals chain across buckets until a bucket restarts.
 
     With ``diagnostics`` the output also has ``idle_since`` and
     ``dropped_total``, set on rows where a carried total was dropped.
+
+    With ``materialized`` (the default) the batch sums and the bucket-level
+    scan are checkpointed to the shared folder: both feed two branches of
+    the plan, and the job start is read from the small sums table instead of
+    recomputing them.
     """
-    rows = sums.select("batch_ts", key, F.col("quantity").cast("long").alias("quantity"),
-                       F.lit(False).alias("is_seed"))
+    rows = sums.where(F.col("batch_ts").isNotNull()).select(
+        "batch_ts", key, F.col("quantity").cast("long").alias("quantity"),
+        F.lit(False).alias("is_seed"))
+    if materialized:
+        rows = materialize(rows)
     if seeds is not None:
-        at = start if start is not None else job_start(sums)
+        at = start if start is not None else job_start(rows)
         seed_rows = seeds.select(at.alias("batch_ts"), key,
                                  F.col("total_count").cast("long").alias("quantity"),
                                  F.lit(True).alias("is_seed"))
         rows = rows.unionByName(seed_rows)
-    order = Window.partitionBy(key).orderBy(F.col("batch_ts"), F.col("is_seed").desc())
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_ts = F.lag("batch_ts").over(order)
-    if idle_seconds is None:
-        expired = F.lit(False)
-    else:
-        expired = prev_ts.isNotNull() & (seconds_between(F.col("batch_ts"), prev_ts)
-                                         > F.lit(idle_seconds))
-    step = rows.select("*", prev_ts.alias("prev_ts"), expired.alias("expired"),
-                       F.sum("quantity").over(upto).alias("running"))
-    starts = F.col("prev_ts").isNull() | F.col("expired")
-    base = F.last(F.when(starts, F.col("running") - F.col("quantity")), ignorenulls=True).over(upto)
-    totals = step.withColumn("total_count", F.col("running") - base)
+
+    def too_far(later: Column, earlier: Column) -> Column:
+        if idle_seconds is None:
+            return F.lit(False)
+        return seconds_between(later, earlier) > F.lit(idle_seconds)
+
+    rows = rows.withColumn("_bucket", F.floor(F.unix_seconds("batch_ts") / F.lit(bucket_seconds)))
+    # Level 1: segmented running sums inside each (key, bucket).
+    local = Window.partitionBy(key, "_bucket").orderBy(F.col("batch_ts"), F.col("is_seed").desc())
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_ts = F.lag("batch_ts").over(local)
+    step = rows.select("*", prev_ts.alias("_prev_ts"),
+                       (prev_ts.isNotNull() & too_far(F.col("batch_ts"), prev_ts)).alias("_reset"),
+                       F.sum("quantity").over(upto).alias("_running"))
+    step = step.withColumns({
+        "_open": F.sum(F.col("_reset").cast("int")).over(upto) == F.lit(0),
+        "_local": _segmented(F.col("_running"), F.col("quantity"), F.col("_reset"), upto),
+    })
+    if diagnostics:
+        step = step.withColumns({"_prev_local": F.lag("_local").over(local),
+                                 "_prev_open": F.lag("_open").over(local)})
+    if materialized:
+        step = materialize(step)
+
+    # Level 2: one row per (key, bucket); chain closing totals across buckets.
+    buckets = step.groupBy(key, "_bucket").agg(
+        F.min("batch_ts").alias("_first_ts"), F.max("batch_ts").alias("_last_ts"),
+        F.max(F.col("_reset").cast("int")).alias("_has_reset"),
+        F.max_by("_local", F.unix_micros("batch_ts") * 2 + (~F.col("is_seed")).cast("long"))
+         .alias("_closing_local"))
+    order = Window.partitionBy(key).orderBy("_bucket")
+    prev_last = F.lag("_last_ts").over(order)
+    linked = buckets.select(
+        "*", prev_last.alias("_prev_last"),
+        (prev_last.isNotNull() & ~too_far(F.col("_first_ts"), prev_last)).alias("_linked"))
+    chain = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    linked = linked.withColumn("_running_close", F.sum("_closing_local").over(chain))
+    restarts = ~(F.col("_linked") & (F.col("_has_reset") == F.lit(0)))
+    linked = linked.withColumn(
+        "_closing", _segmented(F.col("_running_close"), F.col("_closing_local"), restarts, chain))
+    carry = linked.select(
+        key, "_bucket",
+        F.when(F.col("_linked"), F.lag("_closing").over(order)).alias("_carry_in"),
+        F.when(F.col("_prev_last").isNotNull() & ~F.col("_linked"), F.col("_prev_last"))
+         .alias("_entry_idle_since"),
+        F.when(F.col("_prev_last").isNotNull() & ~F.col("_linked"), F.lag("_closing").over(order))
+         .alias("_entry_dropped"))
+
+    # Level 3: add each bucket's carry-in to the rows before its first restart.
+    out = step.join(carry, [key, "_bucket"], "inner")
+    carried = F.coalesce(F.col("_carry_in"), F.lit(0))
+    out = out.withColumn("total_count",
+                         F.col("_local") + F.when(F.col("_open"), carried).otherwise(F.lit(0)))
     cols = ["batch_ts", key, "total_count"]
     if diagnostics:
-        totals = totals.withColumns({
-            "idle_since": F.when(F.col("expired"), F.col("prev_ts")),
-            "dropped_total": F.when(F.col("expired"), F.lag("total_count").over(order)),
+        first_in_bucket = F.col("_prev_ts").isNull()
+        prev_total = F.col("_prev_local") + F.when(F.col("_prev_open"), carried).otherwise(F.lit(0))
+        out = out.withColumns({
+            "idle_since": F.when(F.col("_reset"), F.col("_prev_ts"))
+                           .when(first_in_bucket, F.col("_entry_idle_since")),
+            "dropped_total": F.when(F.col("_reset"), prev_total)
+                              .when(first_in_bucket, F.col("_entry_dropped")),
         })
         cols += ["idle_since", "dropped_total"]
-    return totals.where(~F.col("is_seed")).select(*cols)
+    return out.where(~F.col("is_seed")).select(*cols)
 
 
 def running_totals(sums: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tallystream.operators import totals as TT
 from tallystream.plans import table_path
 from tallystream.plans.orders import ORDER_TOPICS
 from tallystream.plans.store import init_store
-from tallystream.session import new_run_dir
+from tallystream.session import materialize, new_run_dir
 from tallystream.sinks.store import upsert_store
 from tallystream.sinks.topics import as_messages, publish
 from tallystream.sources import topics as TP
@@ -72,7 +72,7 @@ def run_totals_backfill(spark: SparkSession, records: DataFrame, plan: J.TotalsJ
     rerun on the same records rewrites the same store.
     """
     fixed = J.freeze_start(spark, plan, start, seeded)
-    decoded = D.decode_records(records).checkpoint()
+    decoded = materialize(D.decode_records(records))
     decoded.where(~F.col("valid")).select(*D.REJECT_OUTPUT).write.mode("overwrite") \
            .parquet(plan.quarantine)
     sums = TT.batch_product_sums(TT.product_quantities(decoded.where("valid")))
@@ -98,7 +98,7 @@ def run_order_ingest(records: DataFrame, valid_path: str, rejected_path: str) ->
     Records are decoded and de-duplicated once; the checkpointed result
     feeds both writes, so the archive is scanned and shuffled only once.
     """
-    decoded = D.decode_records(records).checkpoint()
+    decoded = materialize(D.decode_records(records))
     decoded.where("valid").select(*D.ORDER_OUTPUT).write.mode("overwrite").parquet(valid_path)
     decoded.where(~F.col("valid")).select(*D.REJECT_OUTPUT).write.mode("overwrite") \
            .parquet(rejected_path)

@@ -35,9 +35,9 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_orders(events: DataFrame, batch_seconds: int) -> DataFrame:
-    """Orders rendered from events that carry a ``k`` in props."""
+    """Orders rendered from events that carry a ``k`` in props and a time."""
     k = F.get_json_object(F.col("props"), "$.k")
-    return events.where(k.isNotNull()).select(
+    return events.where(k.isNotNull() & F.col("ts").isNotNull()).select(
         floor_to_seconds(_instant(events, "ts"), batch_seconds).alias("batch_ts"),
         F.concat(F.lit("P"), k).alias("product_id"),
         (F.lit(1) + F.col("event_id") % 5).cast("long").alias("quantity"))

@@ -3,7 +3,7 @@ WITH orders AS (
   SELECT date_trunc('hour', ts) AS batch_ts,
          'P' || json_extract_string(props, '$.k') AS product_id,
          1 + event_id % 5 AS quantity
-  FROM events WHERE json_extract_string(props, '$.k') IS NOT NULL),
+  FROM events WHERE json_extract_string(props, '$.k') IS NOT NULL AND ts IS NOT NULL),
 sums AS (SELECT batch_ts, product_id, sum(quantity) AS quantity FROM orders GROUP BY ALL),
 run AS (
   SELECT batch_ts, product_id,

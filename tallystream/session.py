@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,17 +12,32 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stores and streaming checkpoints below
-    it, so that lineage is cut on storage every executor can reach.
+    it, so that lineage is cut on storage every executor can reach. In local
+    mode without a setting, a fresh folder on this machine is used (in local
+    mode every executor runs on it); on a cluster the setting is required.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder every executor can reach")
-    return path.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="tallystream-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a frame to the shared folder and continue from the written copy.
+
+    Used where a plan would otherwise compute the same input twice; the copy
+    keeps the frame's partitioning, so joins on it need no new shuffle.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -37,6 +37,24 @@ def _rows(df):
     return sorted((r.batch_ts, r.product_id, r.total_count) for r in df.collect())
 
 
+@pytest.mark.parametrize("bucket", [3600, 7200, 86_400, 10 * 86_400])
+def test_bucket_width_does_not_change_results(spark, bucket):
+    rows = [(T0 + dt.timedelta(hours=h), p, q) for h, p, q in [
+        (0, "a", 1), (1, "a", 2), (3, "a", -5), (30, "a", 4), (31, "b", 1), (56, "a", 1),
+        (57, "a", 0), (80, "a", 2), (105, "b", 3), (106, "b", 1), (130, "a", 9)]]
+    seeds = [("a", 100), ("b", 7), ("z", 1)]
+    got = TT.carry_totals(_sums(spark, rows), idle_seconds=86_400, seeds=_seeds(spark, seeds),
+                          bucket_seconds=bucket, diagnostics=True)
+    secs = [(int((b - T0).total_seconds()), p, q) for b, p, q in rows]
+    want, drops = carry_totals(secs, dict(seeds), idle=86_400, start=0)
+    assert sorted((int((r.batch_ts - T0).total_seconds()), r.product_id, r.total_count)
+                  for r in got.collect()) == sorted(want)
+    got_drops = sorted((r.product_id, int((r.batch_ts - T0).total_seconds()),
+                        int((r.idle_since - T0).total_seconds()), r.dropped_total)
+                       for r in got.where("idle_since is not null").collect())
+    assert got_drops == sorted(drops)
+
+
 def test_running_totals_never_reset(spark):
     got = _rows(TT.running_totals(_sums(spark, SCENARIO)))
     assert [(p, t) for _, p, t in got] == [("a", 5), ("b", 1), ("a", 9), ("a", 8), ("b", 8)]
