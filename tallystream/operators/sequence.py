@@ -35,3 +35,25 @@ def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
     out = numbered.join(prior, [*group_cols, "_bucket"], "inner")
     return out.withColumn(name, F.col("_prior") + F.col("_local") + F.lit(base)) \
               .drop("_bucket", "_prior", "_local")
+
+
+def running_sum_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                         bucket: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows up to this one.
+
+    Rows are ordered by ``order_cols`` (which must not tie within a group);
+    ``bucket`` must not decrease along that order. Each bucket is summed on
+    its own, and a prefix sum over per-bucket totals adds what came before,
+    so a group with a very long history is spread over its buckets.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    totals = tagged.groupBy(*group_cols, "_bucket").agg(F.sum(value).alias("_bucket_total"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prior = totals.select(*group_cols, "_bucket",
+                          F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_prior"))
+    upto = (Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = tagged.withColumn("_local", F.sum(value).over(upto))
+    out = local.join(prior, [*group_cols, "_bucket"], "inner")
+    return out.withColumn(name, F.col("_prior") + F.col("_local")).drop("_bucket", "_prior", "_local")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import space_tokens, trimmed_space_tokens, utf8_text
-from tallystream.functions.time import floor_to_seconds
+from tallystream.functions.time import SECONDS_PER_DAY, floor_to_seconds
+from tallystream.operators.sequence import running_sum_in_order
 
 # Micro-batch length of the topic word count, in seconds.
 WORD_BATCH_SECONDS = 1
@@ -75,12 +76,15 @@ def running_word_totals(file_counts: DataFrame, files: DataFrame) -> DataFrame:
 
     ``file_counts`` has (file_path, word, word_count); ``files`` has one row
     per file with (file_path, modified_at), which fixes the order (ties by
-    path).
+    path). A common word occurs in nearly every file, so its history is
+    summed per day of arrival and the days are chained, rather than scanned
+    in one task.
     """
     ordered = file_counts.join(files, "file_path", "inner")
-    upto = (Window.partitionBy("word").orderBy("modified_at", "file_path")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return ordered.select("file_path", "word", F.sum("word_count").over(upto).alias("total_count"))
+    day = F.floor(F.unix_seconds("modified_at") / F.lit(SECONDS_PER_DAY))
+    totals = running_sum_in_order(ordered, ["word"], ["modified_at", "file_path"], day,
+                                  "word_count", "total_count")
+    return totals.select("file_path", "word", "total_count")
 
 
 def record_dump(records: DataFrame) -> DataFrame:

@@ -39,8 +39,9 @@ def new_totals_plan(spark: SparkSession, tables_dir: str, name: str) -> J.Totals
 
 
 def order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TP.select_topics(TP.read_records(spark, table_path(tables_dir, "order_log")),
-                            ORDER_TOPICS)
+    """Records of the order topics as archived (copies included)."""
+    return TP.read_records(spark, table_path(tables_dir, "order_log")).where(
+        F.col("topic").isin(TP.topic_names(ORDER_TOPICS)))
 
 
 def _totals_job(spark: SparkSession, tables_dir: str, seeded: bool) -> DataFrame:
@@ -87,7 +88,7 @@ def run_totals_backfill(spark: SparkSession, records: DataFrame, plan: J.TotalsJ
 def product_totals_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch rerun of the product totals job over the whole order archive."""
     plan = new_totals_plan(spark, tables_dir, "product-totals-backfill")
-    records = order_records(spark, tables_dir)
+    records = order_records(spark, tables_dir)  # copies are removed by the decode
     run_totals_backfill(spark, records, plan, start=J.replay_start(records))
     return J.stored_results(spark, plan)
 

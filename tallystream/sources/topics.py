@@ -37,8 +37,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); repeated copies are dropped."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset); repeated copies are dropped.
+
+    Copies of a record are identical rows, so a ``distinct`` over the row
+    removes them; it runs as a hash aggregate, where keeping the first row
+    per key would sort.
+    """
+    return records.distinct()
 
 
 def topic_names(topics: str | list[str]) -> list[str]:

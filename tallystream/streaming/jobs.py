@@ -104,12 +104,26 @@ def freeze_start(spark: SparkSession, plan: TotalsJobPlan, start: DataFrame,
     return spark.read.parquet(plan.start)
 
 
-def replay_start(records: DataFrame, batch_seconds: int = TT.ORDER_BATCH_SECONDS) -> DataFrame:
-    """Start of a replay: the first valid order's batch and the first record's date."""
-    valid = D.with_decoded_order(records).where("valid")
-    first_batch = valid.select(F.min(floor_to_seconds(F.col("timestamp"), batch_seconds)).alias("start_ts"))
+def replay_start(records: DataFrame, batch_seconds: int = TT.ORDER_BATCH_SECONDS,
+                 probe: int = 10_000) -> DataFrame:
+    """Start of a replay: the first valid order's batch and the first record's date.
+
+    The first valid order is looked for among the ``probe`` earliest records
+    (a top-k, so only those are decoded); when none of them is valid the
+    whole archive is decoded. Either way the result is exact: if any of the
+    earliest records is valid, the earliest valid record is among them.
+    """
+    def first_batch(rows: DataFrame):
+        valid = D.with_decoded_order(rows).where("valid")
+        return valid.select(F.min(floor_to_seconds(F.col("timestamp"), batch_seconds))).first()[0]
+
+    start = first_batch(records.orderBy("timestamp").limit(probe))
+    if start is None:
+        start = first_batch(records)
     first_day = records.select(utc_date_string(F.min("timestamp")).alias("seed_day"))
-    return first_batch.select("start_ts", first_day.select("seed_day").scalar().alias("seed_day"))
+    spark = records.sparkSession
+    at = spark.createDataFrame([(start,)], "start_ts timestamp")
+    return at.select("start_ts", first_day.scalar().alias("seed_day"))
 
 
 def product_totals_stream(records: DataFrame, plan: TotalsJobPlan, *, start_us: int | None,

@@ -10,12 +10,20 @@ the state of keys that have gone idle.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+# The processor runs in Python workers on the executors. Serializing this
+# module by value sends its code along, so executors need no installed copy
+# of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MICROS_PER_MILLI = 1_000
 MICROS_PER_SECOND = 1_000_000
 
@@ -52,41 +60,54 @@ class RunningTotalProcessor(StatefulProcessor):
         self.state = handle.getValueState("running_total", STATE_SCHEMA)
 
     def _renew(self, total: int, last_us: int) -> None:
+        # One state write and one timer per key per micro-batch. Earlier
+        # timers of the key are left in place: when they fire they find the
+        # key renewed since and keep its state.
         self.state.update((total, last_us))
-        if self.idle_us is None:
-            return
-        for old in list(self.handle.listTimers()):
-            self.handle.deleteTimer(old)
-        self.handle.registerTimer((last_us + self.idle_us) // MICROS_PER_MILLI + 1)
+        if self.idle_us is not None:
+            self.handle.registerTimer((last_us + self.idle_us) // MICROS_PER_MILLI + 1)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        sums = batch.groupby("batch_us", sort=True)["quantity"].sum()
-        total, last_us = self.state.get() if self.state.exists() else (None, None)
-        product = key[0]
-        out = []
-        for batch_us, quantity in sums.items():
-            batch_us = int(batch_us)
-            idle_since = dropped = None
+        frames = list(rows)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        times = batch["batch_us"].to_numpy(dtype=np.int64)
+        quantities = batch["quantity"].to_numpy(dtype=np.int64)
+        order = np.argsort(times, kind="stable")
+        batches, first = np.unique(times[order], return_index=True)
+        sums = np.add.reduceat(quantities[order], first)
+        current = self.state.get()
+        total, last_us = current if current is not None else (None, None)
+        n = len(batches)
+        totals = np.empty(n, dtype=np.int64)
+        idle_since = [None] * n
+        dropped = [None] * n
+        for i in range(n):
+            at = int(batches[i])
             if total is None:
                 total = 0
-            elif self.idle_us is not None and batch_us - last_us > self.idle_us:
-                idle_since, dropped = last_us, total
+            elif self.idle_us is not None and at - last_us > self.idle_us:
+                idle_since[i], dropped[i] = last_us, total
                 total = 0
-            total += int(quantity)
-            last_us = batch_us
-            out.append((batch_us, product, total, idle_since, dropped))
+            total += int(sums[i])
+            totals[i] = total
+            last_us = at
         self._renew(total, last_us)
-        yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields]).astype(
-            {"idle_since_us": "Int64", "dropped_total": "Int64"})
+        yield pd.DataFrame({
+            "batch_us": batches.astype(np.int64),
+            "product_id": np.full(n, key[0], dtype=object),
+            "total_count": totals,
+            "idle_since_us": pd.array(idle_since, dtype="Int64"),
+            "dropped_total": pd.array(dropped, dtype="Int64"),
+        })
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         seed = int(initialState["total_count"].iloc[0])
         self._renew(seed, self.start_us)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.state.exists():
-            _, last_us = self.state.get()
+        current = self.state.get()
+        if current is not None:
+            _, last_us = current
             if (expiredTimerInfo.getExpiryTimeInMs() * MICROS_PER_MILLI
                     > last_us + self.idle_us):
                 self.state.clear()
