@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystream.functions import orders as O
+from tallystream.functions.time import utc_date_string
 from tallystream.sources.topics import RECORD_KEY
 
 ORDER_OUTPUT = ["topic", "partition", "offset", "record_ts"] + O.ORDER_COLUMNS
@@ -43,13 +44,37 @@ def _drop_stage_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
-def with_decoded_order(records: DataFrame, value_col: str = "value") -> DataFrame:
+# Why a record is rejected, in the order the checks apply.
+REJECT_REASONS = ["tombstone", "not_utf8", "not_json_object", "unknown_name",
+                  "missing_product", "bad_quantity", "bad_fee", "bad_time"]
+
+
+def _reject_reason(value: Column) -> Column:
+    text = value.cast("string")
+    parsed_ok = (F.col("_parsed").isNotNull()
+                 & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull())
+    return (F.when(value.isNull(), F.lit("tombstone"))
+            .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
+            .when(~O.is_json_object_text(text) | ~F.coalesce(parsed_ok, F.lit(False)),
+                  F.lit("not_json_object"))
+            .when(~F.coalesce(O.only_known_names(text, O.ORDER_FIELDS), F.lit(False)),
+                  F.lit("unknown_name"))
+            .when(F.col("_raw_productId").isNull(), F.lit("missing_product"))
+            .when(~F.col("_quantity_ok"), F.lit("bad_quantity"))
+            .when(~F.col("_fee_ok"), F.lit("bad_fee"))
+            .when(~F.col("_ts_ok"), F.lit("bad_time")))
+
+
+def with_decoded_order(records: DataFrame, value_col: str = "value",
+                       reasons: bool = False) -> DataFrame:
     """Add the eight typed order columns and a ``valid`` flag to each record.
 
     A record is valid when its value is UTF-8 text holding one JSON object
     (leading white space allowed, trailing text ignored) that uses only the
     order's wire names, has a non-null productId and whose quantity, fee and
-    time all convert. A repeated name takes its last value.
+    time all convert. A repeated name takes its last value. With
+    ``reasons``, a ``reject_reason`` column names the first check a rejected
+    record fails (one of ``REJECT_REASONS``).
     """
     parsed = _parse_stage(records, value_col, O.ORDER_FIELDS)
     raw = {name: F.col("_parsed").getField(name) for name in O.ORDER_FIELDS}
@@ -75,6 +100,9 @@ def with_decoded_order(records: DataFrame, value_col: str = "value") -> DataFram
     }
     out = converted.withColumn("valid", valid)
     out = out.withColumns({name: F.when(F.col("valid"), expr) for name, expr in typed.items()})
+    if reasons:
+        out = out.withColumn("reject_reason",
+                             F.when(~F.col("valid"), _reject_reason(F.col(value_col))))
     return _drop_stage_columns(out)
 
 
@@ -143,3 +171,12 @@ def decode_with_schema(records: DataFrame, schema: T.StructType,
     out = out.withColumns({n: F.when(F.col("valid"), e) for n, e in typed.items()})
     out = out.withColumn("raw_value", F.when(~F.col("valid"), F.col(value_col)))
     return _drop_stage_columns(out)
+
+
+def rejection_reasons(records: DataFrame) -> DataFrame:
+    """Distinct rejected records per topic, arrival day and reason, for triage."""
+    decoded = with_decoded_order(records, reasons=True).where(~F.col("valid")).select(
+        *RECORD_KEY, "timestamp", "reject_reason").distinct()
+    return decoded.groupBy("topic", utc_date_string(F.col("timestamp")).alias("record_date"),
+                           "reject_reason").agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"))

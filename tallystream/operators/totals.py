@@ -240,3 +240,20 @@ def daily_product_totals(quantities: DataFrame) -> DataFrame:
     dated = quantities.withColumn("record_date", utc_date_string(F.col("batch_ts")))
     return dated.groupBy("product_id", "record_date").agg(
         F.sum("quantity").alias("total_count"), F.count(F.lit(1)).alias("orders"))
+
+
+# Payload time more than this far behind the record time marks an order late.
+LATE_AFTER_SECONDS = 3_600
+
+
+def late_orders(orders: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Valid orders whose payload time lags their arrival by more than the limit.
+
+    Totals count an order in the batch it arrives in, so a late order adds
+    to a later day than the one it was placed on; this lists such orders
+    with the lag in seconds.
+    """
+    lag = seconds_between(F.col("record_ts"), F.col("order_ts"))
+    return orders.where(F.col("order_ts").isNotNull() & (lag > F.lit(late_after_seconds))).select(
+        "topic", "partition", "offset", "product_id", "prod_num", "order_ts", "record_ts",
+        lag.alias("lag_seconds"))

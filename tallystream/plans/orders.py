@@ -48,6 +48,16 @@ def decode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.decode_audit(order_log(spark, tables_dir))
 
 
+def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected order records per topic, arrival day and first failing check."""
+    return D.rejection_reasons(order_log(spark, tables_dir))
+
+
+def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid orders whose payload time lags their arrival by more than an hour."""
+    return TT.late_orders(D.decode_orders(order_log(spark, tables_dir)))
+
+
 def product_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid order as (key, two-second batch, product, 64-bit quantity)."""
     return TT.product_quantities(D.decode_orders(order_log(spark, tables_dir)))

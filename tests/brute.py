@@ -39,15 +39,21 @@ def _number(text):
 
 def decode_order(value: bytes | None):
     """The typed order fields of a payload, or None when it is rejected."""
+    order, _ = decode_with_reason(value)
+    return order
+
+
+def decode_with_reason(value: bytes | None):
+    """(typed order fields, None) or (None, reason the payload is rejected)."""
     if value is None:
-        return None
+        return None, "tombstone"
     try:
         text = value.decode("utf-8")
     except UnicodeDecodeError:
-        return None
+        return None, "not_utf8"
     start = len(text) - len(text.lstrip(" \t\r\n"))
     if not text[start:].startswith("{"):
-        return None
+        return None, "not_json_object"
     pairs_seen = []
 
     def hook(pairs):
@@ -58,20 +64,20 @@ def decode_order(value: bytes | None):
         obj, _ = json.JSONDecoder(object_pairs_hook=hook, parse_constant=_reject_constant) \
             .raw_decode(text, start)
     except ValueError:
-        return None
+        return None, "not_json_object"
     top = pairs_seen[-1]
     if any(k not in NAMES for k, _ in top):
-        return None
+        return None, "unknown_name"
     fields = {k: _as_text(v) for k, v in top}
     if fields.get("productId") is None:
-        return None
+        return None, "missing_product"
     raw_num = fields.get("prodNum")
     if raw_num is None:
         qty = 0
     else:
         x = _number(raw_num.strip())
         if x is None or not (-2147483649 < x < 2147483648):
-            return None
+            return None, "bad_quantity"
         qty = int(x)
     raw_fee = fields.get("prodFee")
     if raw_fee is None:
@@ -79,7 +85,7 @@ def decode_order(value: bytes | None):
     else:
         fee = _number(raw_fee.strip())
         if fee is None:
-            return None
+            return None, "bad_fee"
     raw_ts = fields.get("timestamp")
     if raw_ts is None:
         ts = None
@@ -88,19 +94,19 @@ def decode_order(value: bytes | None):
         try:
             ts = dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(milliseconds=ms)
         except OverflowError:
-            return None
+            return None, "bad_time"
     elif WALL.fullmatch(raw_ts):
         try:
             ts = dt.datetime.strptime(raw_ts, "%Y-%m-%d %H:%M:%S").replace(tzinfo=MST)
         except ValueError:
-            return None
+            return None, "bad_time"
     else:
-        return None
+        return None, "bad_time"
     return {
         "store_id": fields.get("storeId"), "store_type": fields.get("storeType"),
         "staff_id": fields.get("staffId"), "customer_id": fields.get("customerId"),
         "product_id": fields["productId"], "order_ts": ts, "prod_num": qty, "prod_fee": fee,
-    }
+    }, None
 
 
 def line_tokens(line: str) -> list[str]:

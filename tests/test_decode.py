@@ -112,3 +112,37 @@ def test_whole_table_matches_brute_force(spark, data_dir, scale):
                 if x != v:
                     bad.append((k, f, x, v))
     assert not bad, bad[:10]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejection_reasons_match_brute_force(spark, data_dir, scale):
+    from collections import Counter
+
+    from brute import decode_with_reason
+    from tallystream.plans import orders
+
+    path = f"{data_dir}/{scale}/order_log.parquet"
+    seen = {}
+    for r in pq.read_table(path).to_pylist():
+        seen[(r["topic"], r["partition"], r["offset"])] = r
+    want = Counter()
+    for (topic, _, _), r in seen.items():
+        _, reason = decode_with_reason(r["value"])
+        if reason is not None:
+            day = r["timestamp"].astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
+            want[(topic, day, reason)] += 1
+    got = {(r.topic, r.record_date, r.reject_reason): r.records
+           for r in orders.rejection_reasons(spark, f"{data_dir}/{scale}").collect()}
+    assert got == dict(want)
+
+
+def test_late_orders_lag_more_than_an_hour(spark, data_dir):
+    from tallystream.plans import orders
+
+    tables = f"{data_dir}/sf0.01"
+    late = orders.late_orders(spark, tables).collect()
+    assert late and all(r.lag_seconds > 3600 for r in late)
+    valid = orders.decode_orders(spark, tables).collect()
+    want = sum(1 for r in valid if r.order_ts is not None
+               and (r.record_ts - r.order_ts).total_seconds() > 3600)
+    assert len(late) == want
