@@ -126,7 +126,7 @@ def replay_start(records: DataFrame, batch_seconds: int = TT.ORDER_BATCH_SECONDS
     return at.select("start_ts", first_day.scalar().alias("seed_day"))
 
 
-def product_totals_stream(records: DataFrame, plan: TotalsJobPlan, *, start_us: int | None,
+def product_totals_stream(records: DataFrame, *, start_us: int | None,
                           seeds: DataFrame | None, idle_seconds: int | None,
                           batch_seconds: int = TT.ORDER_BATCH_SECONDS,
                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -195,7 +195,7 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
     seeds = spark.read.parquet(plan.seed) if seeded else None
     _run(quarantine_stream(records, lateness).writeStream.format("parquet")
          .option("path", plan.quarantine), plan.checkpoint("quarantine"), trig)
-    emitted = product_totals_stream(records, plan, start_us=start_ts, seeds=seeds,
+    emitted = product_totals_stream(records, start_us=start_ts, seeds=seeds,
                                     idle_seconds=idle_seconds, lateness=lateness)
     _run(emitted.writeStream.foreachBatch(write_totals_batch(spark, plan, hook)),
          plan.checkpoint("totals"), trig)

@@ -59,3 +59,14 @@ def test_events_records_decode_to_uncut_events(spark, data_dir):
     want = as_bag(ev.where(k.isNotNull() & (F.col("event_id") % 97 != 0)).select(
         F.concat(F.lit("P"), k), (1 + F.col("event_id") % 5).cast("int"), "event_type").collect())
     assert got == want
+
+
+def test_starting_offsets_json_lists_every_partition(spark):
+    import json
+
+    starts = spark.createDataFrame([("m", 0, 2), ("m", 2, -2)],
+                                   "topic string, partition int, start_offset long")
+    parts = spark.createDataFrame([("m", p) for p in range(3)] + [("n", 0)],
+                                  "topic string, partition int")
+    text = TP.starting_offsets_json(starts, parts).first()[0]
+    assert json.loads(text) == {"m": {"0": 2, "1": -1, "2": -2}, "n": {"0": -1}}
