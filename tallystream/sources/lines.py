@@ -36,3 +36,12 @@ def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1,
     return lines.select(F.col("_metadata.file_path").alias("file_path"),
                         F.col("_metadata.file_modification_time").alias("modified_at"),
                         "value")
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines read from a TCP text server, one row per line (``value``).
+
+    Spark's socket source keeps no offsets, so it cannot replay after a
+    restart; landed files (``line_stream``) are the durable choice.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()

@@ -52,8 +52,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _run(query_builder, checkpoint: str, trigger: dict):
+    """Start a query; wait for it only when its trigger makes it finish by itself.
+
+    ``availableNow`` and ``once`` runs return after processing what is there.
+    A ``processingTime`` query keeps running and is returned to the caller,
+    who stops it with ``query.stop()``; an interrupted batch is replayed from
+    the checkpoint on the next start.
+    """
     query = query_builder.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    query.awaitTermination()
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
     return query
 
 
@@ -179,26 +187,28 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
                        start: DataFrame, seeded: bool = True,
                        idle_seconds: int | None = TT.IDLE_TIMEOUT_SECONDS,
                        trigger: dict | None = None, hook: BatchHook | None = None,
-                       lateness: str = DEFAULT_LATENESS) -> None:
-    """Run the product-totals job on a stream of order records until it stops.
+                       lateness: str = DEFAULT_LATENESS) -> list:
+    """Run the product-totals job on a stream of order records.
 
     ``records`` is a streaming DataFrame with the record schema (a Kafka
     subscription or a landed topic folder). The default trigger processes
     what is available and stops; pass ``{"processingTime": "2 seconds"}``
     for a live job. Offsets and per-product state live in the job folder's
     checkpoints, so calling this again resumes where the last run stopped.
+    Returns the two streaming queries (quarantine and totals).
     """
     _use_rocksdb(spark)
     trig = trigger or {"availableNow": True}
     fixed = freeze_start(spark, plan, start, seeded)
     start_ts = fixed.select(F.unix_micros("start_ts")).first()[0]
     seeds = spark.read.parquet(plan.seed) if seeded else None
-    _run(quarantine_stream(records, lateness).writeStream.format("parquet")
-         .option("path", plan.quarantine), plan.checkpoint("quarantine"), trig)
+    quarantine = _run(quarantine_stream(records, lateness).writeStream.format("parquet")
+                      .option("path", plan.quarantine), plan.checkpoint("quarantine"), trig)
     emitted = product_totals_stream(records, start_us=start_ts, seeds=seeds,
                                     idle_seconds=idle_seconds, lateness=lateness)
-    _run(emitted.writeStream.foreachBatch(write_totals_batch(spark, plan, hook)),
-         plan.checkpoint("totals"), trig)
+    totals = _run(emitted.writeStream.foreachBatch(write_totals_batch(spark, plan, hook)),
+                  plan.checkpoint("totals"), trig)
+    return [quarantine, totals]
 
 
 def emitted_totals(spark: SparkSession, plan: TotalsJobPlan) -> DataFrame:
@@ -240,24 +250,24 @@ def write_word_batch(spark: SparkSession, out_dir: str, batch_cols: list[str],
 
 
 def run_line_word_count(spark: SparkSession, lines: DataFrame, out_dir: str,
-                        trigger: dict | None = None) -> None:
+                        trigger: dict | None = None):
     """Count words per landed file; ``lines`` streams one file per batch."""
     def tokens_of(batch: DataFrame) -> DataFrame:
         return W.tokenize_lines(batch, keep=["file_path"])
     sink = write_word_batch(spark, out_dir, ["file_path"], tokens_of)
-    _run(lines.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint",
-         trigger or {"availableNow": True})
+    return _run(lines.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint",
+                trigger or {"availableNow": True})
 
 
 def run_topic_word_count(spark: SparkSession, records: DataFrame, out_dir: str,
                          trigger: dict | None = None,
-                         batch_seconds: int = W.WORD_BATCH_SECONDS) -> None:
+                         batch_seconds: int = W.WORD_BATCH_SECONDS):
     """Dump every record and count words per one-second batch of the topic."""
     def tokens_of(batch: DataFrame) -> DataFrame:
         return W.tokenize_trimmed(W.record_batches(batch, batch_seconds), keep=["batch_ts"])
     sink = write_word_batch(spark, out_dir, ["batch_ts"], tokens_of, W.record_dump)
-    _run(records.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint",
-         trigger or {"availableNow": True})
+    return _run(records.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint",
+                trigger or {"availableNow": True})
 
 
 def run_line_source(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
