@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import words as W
+from tallystream.operators.sequence import number_in_order
 from tallystream.plans import table_path
 from tallystream.sources import topics as TP
 from tallystream.sources.lines import read_lines
@@ -82,3 +83,19 @@ def documents_line_word_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return W.word_counts(W.tokenize_lines(lines, keep=["batch"]), ["batch"])
 
 
+
+
+def numbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line with its file's number in arrival order (table form).
+
+    The streaming line source numbers files by micro-batch; this computes the
+    same numbers from the table: files ordered by modification time, ties by
+    path, numbered 1, 2, 3...
+    """
+    lines = line_files(spark, tables_dir)
+    files = lines.groupBy("file_path").agg(F.min("modified_at").alias("modified_at"))
+    day = F.floor(F.unix_seconds("modified_at") / F.lit(86_400))
+    numbered = number_in_order(files, [], ["modified_at", "file_path"], day,
+                               ties="row", base=1, name="batch_no")
+    return lines.join(numbered.select("file_path", "batch_no"), "file_path", "inner").select(
+        "file_path", "line_no", F.col("batch_no").cast("long").alias("batch_no"), "value")

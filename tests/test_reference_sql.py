@@ -23,6 +23,9 @@ QUERIES = {
     "events_product_totals": shared.events_product_totals,
     "events_stream_totals": shared.events_stream_totals,
     "lineitem_running_totals": shared.lineitem_running_totals,
+    "line_word_count_job": words.file_word_counts,
+    "running_word_totals": words.running_word_totals,
+    "line_source": words.numbered_lines,
 }
 TABLES = ["order_log", "message_log", "line_files", "total_store", "start_offsets",
           "events", "lineitem", "documents"]
