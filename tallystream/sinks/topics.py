@@ -39,3 +39,23 @@ def publish(messages: DataFrame, target: str, options: dict[str, str] | None = N
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
     records.write.mode("errorifexists").parquet(target)
+
+
+def publish_stream(messages: DataFrame, target: str, checkpoint: str,
+                   options: dict[str, str] | None = None, trigger: dict | None = None):
+    """Publish a streaming frame of messages to Kafka or to a topic folder.
+
+    Offline, the folder receives (key, value, topic) rows through the file
+    sink, which records every written file in its log, so a replayed batch
+    is not published twice. Returns the started query.
+    """
+    writer = messages.select("key", "value", "topic").writeStream.option(
+        "checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    if target == "kafka":
+        writer = writer.format("kafka").options(**{**PUBLISH_OPTIONS, **(options or {})})
+    else:
+        writer = writer.format("parquet").option("path", target)
+    query = writer.start()
+    if not trigger:
+        query.awaitTermination()
+    return query

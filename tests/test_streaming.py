@@ -133,3 +133,22 @@ def test_line_word_count_counts_each_file_alone(spark):
     numbers = {(r.file_path, r.batch_no) for r in J.folder_table(spark, f"{work}/src/lines").collect()}
     assert numbers == {("f0", 1), ("f1", 2)}
     assert spark.read.parquet(f"{work}/out/preview").where(F.col("word_count") > 0).count() == 5
+
+
+def test_text_landing_keeps_carriage_returns(spark):
+    from tallystream.sinks.topics import as_messages, publish_stream
+
+    work = tempfile.mkdtemp(prefix="text-landing-")
+    os.makedirs(f"{work}/landing")
+    with open(f"{work}/landing/a.txt", "wb") as f:
+        f.write("x y\r\n﻿z\n\n".encode())
+    lines = line_stream(spark, f"{work}/landing", landed_as="text")
+    J.run_line_word_count(spark, lines, f"{work}/out")
+    counts = {(r.word, r.word_count) for r in J.folder_table(spark, f"{work}/out/counts").collect()}
+    assert counts == {("x", 1), ("y\r", 1), ("﻿z", 1), ("", 1)}
+    stream = line_stream(spark, f"{work}/landing", landed_as="text")
+    publish_stream(as_messages(stream, F.col("value"), "message"), f"{work}/topic", f"{work}/ck")
+    published = spark.read.parquet(f"{work}/topic").collect()
+    assert sorted(bytes(r.value) for r in published) == sorted(
+        [b"x y\r", "﻿z".encode(), b""])
+    assert all(r.key is None and r.topic == "message" for r in published)
