@@ -32,11 +32,22 @@ def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
     local_order = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     local = F.rank() if ties == "rank" else F.row_number()
     numbered = tagged.withColumn("_local", local.over(local_order) - 1)
-    out = numbered.join(prior, [*group_cols, "_bucket"], "inner")
+    out = join_on_groups(numbered, prior, [*group_cols, "_bucket"])
     return out.withColumn(name, F.col("_prior") + F.col("_local") + F.lit(base)) \
               .drop("_bucket", "_prior", "_local")
 
 
+def join_on_groups(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach per-group values to rows; a null group value is a group of its own."""
+    right = per_group.select(*[F.col(k).alias(f"_g_{k}") for k in keys],
+                             *[c for c in per_group.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = rows[k].eqNullSafe(right[f"_g_{k}"])
+        cond = term if cond is None else cond & term
+    return rows.join(right, cond, "inner").drop(*[f"_g_{k}" for k in keys])
+
+
 def running_sum_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
                          bucket: Column, value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to this one.
@@ -55,5 +66,5 @@ def running_sum_in_order(df: DataFrame, group_cols: list[str], order_cols: list[
     upto = (Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = tagged.withColumn("_local", F.sum(value).over(upto))
-    out = local.join(prior, [*group_cols, "_bucket"], "inner")
+    out = join_on_groups(local, prior, [*group_cols, "_bucket"])
     return out.withColumn(name, F.col("_prior") + F.col("_local")).drop("_bucket", "_prior", "_local")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.time import floor_to_seconds, seconds_between, utc_date_string
 from tallystream.operators.decode import with_decoded_order
+from tallystream.operators.sequence import join_on_groups
 from tallystream.session import materialize
 from tallystream.sources.topics import RECORD_KEY
 
@@ -167,7 +168,7 @@ def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
          .alias("_entry_dropped"))
 
     # Level 3: add each bucket's carry-in to the rows before its first restart.
-    out = step.join(carry, [key, "_bucket"], "inner")
+    out = join_on_groups(step, carry, [key, "_bucket"])
     carried = F.coalesce(F.col("_carry_in"), F.lit(0))
     out = out.withColumn("total_count",
                          F.col("_local") + F.when(F.col("_open"), carried).otherwise(F.lit(0)))

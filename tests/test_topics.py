@@ -70,3 +70,10 @@ def test_starting_offsets_json_lists_every_partition(spark):
                                   "topic string, partition int")
     text = TP.starting_offsets_json(starts, parts).first()[0]
     assert json.loads(text) == {"m": {"0": 2, "1": -1, "2": -2}, "n": {"0": -1}}
+
+
+def test_every_event_becomes_a_record(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    records = shared.events_order_records(spark, tables)
+    assert records.count() == spark.read.parquet(f"{tables}/events.parquet").count()
+    assert records.where(F.col("topic").isNull()).count() > 0
