@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tallystream.functions import orders as O
 from tallystream.functions.time import utc_date_string
-from tallystream.sources.topics import RECORD_KEY
+from tallystream.sources.topics import RECORD_KEY, distinct_records
 
 ORDER_OUTPUT = ["topic", "partition", "offset", "record_ts"] + O.ORDER_COLUMNS
 REJECT_OUTPUT = ["topic", "partition", "offset", "record_ts", "raw_value"]
@@ -111,16 +111,17 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     Output: the record key, ``record_ts``, ``valid``, the typed order columns
     (null when rejected), ``raw_value`` (null when valid) and ``tombstone``.
-    Copies of a record are identical rows, so they decode identically and a
-    ``distinct`` over the decoded row removes them. That runs as a hash
-    aggregate on the narrow decoded row; keeping one row per key with
-    ``dropDuplicates`` would need ``first`` over strings, which sorts.
+    Copies of a record are identical rows, so a ``distinct`` over the raw
+    row removes them (a hash aggregate; keeping one row per key would sort).
+    The decoded row carries every payload field, so it is no narrower than
+    the raw one: removing copies first costs the same shuffle and lets the
+    decode run after it, spread over all shuffle partitions.
     """
-    decoded = with_decoded_order(records)
+    decoded = with_decoded_order(distinct_records(records))
     return decoded.select(
         *RECORD_KEY, F.col("timestamp").alias("record_ts"), "valid", *O.ORDER_COLUMNS,
         F.when(~F.col("valid"), F.col("value")).alias("raw_value"),
-        F.col("value").isNull().alias("tombstone")).distinct()
+        F.col("value").isNull().alias("tombstone"))
 
 
 def decode_orders(records: DataFrame) -> DataFrame:
@@ -175,8 +176,8 @@ def decode_with_schema(records: DataFrame, schema: T.StructType,
 
 def rejection_reasons(records: DataFrame) -> DataFrame:
     """Distinct rejected records per topic, arrival day and reason, for triage."""
-    decoded = with_decoded_order(records, reasons=True).where(~F.col("valid")).select(
-        *RECORD_KEY, "timestamp", "reject_reason").distinct()
+    decoded = with_decoded_order(distinct_records(records), reasons=True).where(
+        ~F.col("valid")).select(*RECORD_KEY, "timestamp", "reject_reason")
     return decoded.groupBy("topic", utc_date_string(F.col("timestamp")).alias("record_date"),
                            "reject_reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"))
