@@ -27,8 +27,15 @@ from tallystream.sources.topics import RECORD_KEY
 ORDER_BATCH_SECONDS = 2
 # Idle time after which a product's running total restarts from zero.
 IDLE_TIMEOUT_SECONDS = 86_400
-# Time span of the buckets a key's history is cut into for the running scan.
-SECONDS_PER_BUCKET = 86_400
+# Batches per time bucket when a key's history is cut for the running scan:
+# a day of two-second batches.
+BATCHES_PER_BUCKET = 43_200
+SECONDS_PER_BUCKET = ORDER_BATCH_SECONDS * BATCHES_PER_BUCKET
+
+
+def bucket_seconds_for(batch_seconds: int) -> int:
+    """Bucket width that holds at most ``BATCHES_PER_BUCKET`` batches of a key."""
+    return batch_seconds * BATCHES_PER_BUCKET
 
 
 

@@ -75,7 +75,8 @@ def events_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly batches of event orders through the running totals; last per day."""
     orders = events_orders(_events(spark, tables_dir), 3600)
     sums = TT.batch_product_sums(orders)
-    return TT.last_total_per_date(TT.running_totals(sums)).select(
+    totals = TT.carry_totals(sums, bucket_seconds=TT.bucket_seconds_for(3600))
+    return TT.last_total_per_date(totals).select(
         "product_id", "record_date", "total_count")
 
 
@@ -85,7 +86,8 @@ def events_stream_totals(spark: SparkSession, tables_dir: str,
     ev = _events(spark, tables_dir)
     cutoff = F.lit(before).cast(ev.schema["ts"].dataType.simpleString())
     orders = events_orders(ev.where(F.col("ts") < cutoff), 12 * 3600)
-    return TT.expiring_totals(TT.batch_product_sums(orders))
+    return TT.carry_totals(TT.batch_product_sums(orders), idle_seconds=TT.IDLE_TIMEOUT_SECONDS,
+                           bucket_seconds=TT.bucket_seconds_for(12 * 3600))
 
 
 def lineitem_orders(lineitem: DataFrame) -> DataFrame:
@@ -102,4 +104,6 @@ def lineitem_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipped quantity per part as daily batches through the expiring totals."""
     lineitem = spark.read.parquet(table_path(tables_dir, "lineitem")).select(
         "l_partkey", "l_quantity", "l_shipdate")
-    return TT.expiring_totals(TT.batch_product_sums(lineitem_orders(lineitem)))
+    return TT.carry_totals(TT.batch_product_sums(lineitem_orders(lineitem)),
+                           idle_seconds=TT.IDLE_TIMEOUT_SECONDS,
+                           bucket_seconds=TT.bucket_seconds_for(86_400))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators.store import new_documents, upsert_documents
+from tallystream.session import materialize
 from tallystream.sources.store import STORE_COLUMNS, read_store
 
 
@@ -35,7 +36,10 @@ def upsert_store(spark: SparkSession, path: str, updates: DataFrame,
 
     The merged partitions are first written to ``staging`` (a folder this
     call owns), which cuts the read-modify-write cycle on the store itself.
+    The updates are materialized once, since both the list of touched dates
+    and the merge read them.
     """
+    updates = materialize(updates)
     dates = touched_dates(updates)
     if not dates:
         return
