@@ -25,21 +25,29 @@ def _parse_stage(records: DataFrame, value_col: str, names: list[str]) -> DataFr
     The parse is kept in its own projection: an expensive expression that
     is referenced many times is not inlined into the next projection, so
     the JSON is parsed once per record even though conditional branches
-    read its fields several times. The projection also carries the task's
-    partition id, which is non-deterministic, so filters on decoded columns
-    (such as ``valid``) stay above it instead of being pushed below it with
-    a second copy of the parse.
+    read its fields several times.
     """
     value = F.col(value_col)
     text = value.cast("string")
     return records.withColumns({
-        "_task": F.spark_partition_id(),
         "_parsed": F.from_json(text, O.text_schema(names), O.JSON_OPTIONS),
         "_shape_ok": (value.isNotNull() & F.is_valid_utf8(text)
                       & O.is_json_object_text(text) & O.only_known_names(text, names)),
     })
 
 
+def _filter_fence() -> Column:
+    """An always-true, non-deterministic term for the ``valid`` flag.
+
+    A filter on ``valid`` would otherwise be pushed below the projections
+    (and below a preceding ``distinct``), carrying a second copy of the
+    parse with it. The optimizer does not push filters through a projection
+    that holds a non-deterministic expression, so this term keeps the filter
+    above the single parse.
+    """
+    return F.spark_partition_id() >= F.lit(0)
+
+
 def _drop_stage_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
@@ -91,7 +99,8 @@ def with_decoded_order(records: DataFrame, value_col: str = "value",
         "_quantity": quantity, "_quantity_ok": quantity_ok,
         "_fee": fee, "_fee_ok": fee_ok, "_order_ts": order_ts, "_ts_ok": ts_ok,
     })
-    valid = (F.col("_ok") & F.col("_quantity_ok") & F.col("_fee_ok") & F.col("_ts_ok"))
+    valid = (F.col("_ok") & F.col("_quantity_ok") & F.col("_fee_ok") & F.col("_ts_ok")
+             & _filter_fence())
     typed = {
         "store_id": F.col("_raw_storeId"), "store_type": F.col("_raw_storeType"),
         "staff_id": F.col("_raw_staffId"), "customer_id": F.col("_raw_customerId"),
@@ -168,7 +177,7 @@ def decode_with_schema(records: DataFrame, schema: T.StructType,
         ok = ok & (raw.isNull() | cast.isNotNull())
         if required and f.name in required:
             ok = ok & raw.isNotNull()
-    out = fields.withColumn("valid", F.coalesce(ok, F.lit(False)))
+    out = fields.withColumn("valid", F.coalesce(ok, F.lit(False)) & _filter_fence())
     out = out.withColumns({n: F.when(F.col("valid"), e) for n, e in typed.items()})
     out = out.withColumn("raw_value", F.when(~F.col("valid"), F.col(value_col)))
     return _drop_stage_columns(out)
