@@ -138,12 +138,16 @@ def product_totals_stream(records: DataFrame, *, start_us: int | None,
                           seeds: DataFrame | None, idle_seconds: int | None,
                           batch_seconds: int = TT.ORDER_BATCH_SECONDS,
                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The emitted totals of a stream of order records (a streaming DataFrame)."""
-    orders = D.with_decoded_order(records).where("valid").select(
-        *RECORD_KEY, floor_to_seconds(F.col("timestamp"), batch_seconds).alias("batch_ts"),
+    """The emitted totals of a stream of order records (a streaming DataFrame).
+
+    Copies of a record are removed first, on the raw record (a keyed shuffle
+    with state bounded by the watermark); decoding then runs after that
+    shuffle, spread over its partitions.
+    """
+    orders = D.with_decoded_order(_single_records(records, lateness)).where("valid").select(
+        floor_to_seconds(F.col("timestamp"), batch_seconds).alias("batch_ts"),
         "product_id", F.col("prod_num").cast("long").alias("quantity"))
-    single = orders.withWatermark("batch_ts", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
-    keyed = single.select("product_id", "batch_ts", F.unix_micros("batch_ts").alias("batch_us"),
+    keyed = orders.select("product_id", "batch_ts", F.unix_micros("batch_ts").alias("batch_us"),
                           "quantity").groupBy("product_id")
     processor = RunningTotalProcessor(idle_seconds, start_us)
     kwargs = {}
@@ -157,11 +161,15 @@ def product_totals_stream(records: DataFrame, *, start_us: int | None,
         F.timestamp_micros("idle_since_us").alias("idle_since"), "dropped_total")
 
 
+def _single_records(records: DataFrame, lateness: str) -> DataFrame:
+    """Each record of a stream once: copies at the same position are dropped."""
+    return records.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+
+
 def quarantine_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Rejected records of a stream, each kept once."""
-    rejected = D.with_decoded_order(records).where(~F.col("valid")).select(
+    return D.with_decoded_order(_single_records(records, lateness)).where(~F.col("valid")).select(
         *RECORD_KEY, F.col("timestamp").alias("record_ts"), F.col("value").alias("raw_value"))
-    return rejected.withWatermark("record_ts", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
 def write_totals_batch(spark: SparkSession, plan: TotalsJobPlan, hook: BatchHook | None = None):
