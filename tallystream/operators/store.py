@@ -124,3 +124,31 @@ def new_documents(rows: DataFrame, run_id: str | None = None) -> DataFrame:
     return rows.select(
         key_doc_id(F.lit(run), F.col("product_id"), F.col("record_date")).alias("doc_id"),
         "product_id", count_text.alias("total_count"), "updated_at", "record_date")
+
+
+def totals_diff(typed: DataFrame, implied: DataFrame) -> DataFrame:
+    """Stored totals next to the totals the order archive implies, per key.
+
+    ``typed`` are coerced store rows; ``implied`` has one row per
+    (product_id, record_date) with ``total_count`` and ``updated_at``.
+    Only dates the implied totals cover are compared. ``status`` is
+    ``match``, ``differs``, ``missing`` (no stored row), ``extra`` (stored
+    but not implied) or ``ambiguous`` (two or more stored rows).
+    """
+    dates = implied.select("record_date").distinct()
+    stored = typed.join(dates, "record_date", "left_semi").groupBy(*STORE_KEY).agg(
+        F.count(F.lit(1)).alias("stored_docs"), F.max("total_count").alias("_stored_max"))
+    wanted = implied.select(*STORE_KEY, F.col("total_count").alias("implied_total"),
+                            F.col("updated_at").alias("implied_at"))
+    both = stored.join(wanted, STORE_KEY, "full_outer")
+    stored_total = F.when(F.col("stored_docs") == 1, F.col("_stored_max"))
+    status = (F.when(F.col("stored_docs") >= 2, F.lit("ambiguous"))
+              .when(F.col("stored_docs").isNull(), F.lit("missing"))
+              .when(F.col("implied_total").isNull(), F.lit("extra"))
+              .when(stored_total == F.col("implied_total"), F.lit("match"))
+              .otherwise(F.lit("differs")))
+    return both.select(
+        *STORE_KEY, F.coalesce(F.col("stored_docs"), F.lit(0)).alias("stored_docs"),
+        stored_total.alias("stored_total"), "implied_total",
+        (F.col("implied_total") - stored_total).alias("difference"), "implied_at",
+        status.alias("status"))

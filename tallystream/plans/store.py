@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallystream.operators import store as S
 from tallystream.plans import table_path
-from tallystream.plans.orders import first_record_date, order_log, product_totals
+from tallystream.operators.totals import last_total_per_date
+from tallystream.plans.orders import (first_record_date, order_log, product_totals,
+                                      seeded_expiring_totals)
 from tallystream.session import new_run_dir
 from tallystream.sinks.store import append_store, upsert_store, write_store
 from tallystream.sources.store import read_store, store_filter
@@ -67,3 +69,9 @@ def store_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     init_store(spark, table_path(tables_dir, "total_store"), f"{run}/store")
     append_store(f"{run}/store", product_totals(spark, tables_dir))
     return read_store(spark, f"{run}/store")
+
+
+def store_totals_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored totals compared with the seeded, expiring totals the archive implies."""
+    implied = last_total_per_date(seeded_expiring_totals(spark, tables_dir))
+    return S.totals_diff(S.coerce_store_rows(total_store(spark, tables_dir)), implied)

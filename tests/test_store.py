@@ -84,3 +84,21 @@ def test_append_adds_new_documents(spark):
     rows = read_store(spark, path).collect()
     assert len(rows) == len(DOCS) + 2 * len(UPDATES)
     assert len({r.doc_id for r in rows}) == len(rows)
+
+
+def test_totals_diff_statuses(spark):
+    typed = S.coerce_store_rows(spark.createDataFrame(DOCS + [
+        ("d10", "c", "5", T1, "2018-11-26"), ("d11", "k", "3", T1, "2018-11-26"),
+        ("d12", "m", "1", T1, "2018-11-20")], STORE_SCHEMA))
+    implied = spark.createDataFrame(
+        [("a", "2018-11-26", 10, T2), ("c", "2018-11-26", 5, T2), ("k", "2018-11-26", 4, T2),
+         ("n", "2018-11-26", 2, T2)],
+        "product_id string, record_date string, total_count long, updated_at timestamp")
+    got = {(r.product_id, r.record_date): (r.status, r.stored_total, r.difference)
+           for r in S.totals_diff(typed, implied).collect()}
+    assert got == {
+        ("a", "2018-11-26"): ("match", 10, 0),
+        ("c", "2018-11-26"): ("ambiguous", None, None),
+        ("k", "2018-11-26"): ("differs", 3, 1),
+        ("n", "2018-11-26"): ("missing", None, None),
+    }
