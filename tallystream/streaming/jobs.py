@@ -137,14 +137,16 @@ def replay_start(records: DataFrame, batch_seconds: int = TT.ORDER_BATCH_SECONDS
 def product_totals_stream(records: DataFrame, *, start_us: int | None,
                           seeds: DataFrame | None, idle_seconds: int | None,
                           batch_seconds: int = TT.ORDER_BATCH_SECONDS,
-                          lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                          lateness: str = DEFAULT_LATENESS,
+                          dedupe_copies: bool = True) -> DataFrame:
     """The emitted totals of a stream of order records (a streaming DataFrame).
 
     Copies of a record are removed first, on the raw record (a keyed shuffle
     with state bounded by the watermark); decoding then runs after that
     shuffle, spread over its partitions.
     """
-    orders = D.with_decoded_order(_single_records(records, lateness)).where("valid").select(
+    single = _single_records(records, lateness, dedupe_copies)
+    orders = D.with_decoded_order(single).where("valid").select(
         floor_to_seconds(F.col("timestamp"), batch_seconds).alias("batch_ts"),
         "product_id", F.col("prod_num").cast("long").alias("quantity"))
     keyed = orders.select("product_id", "batch_ts", F.unix_micros("batch_ts").alias("batch_us"),
@@ -161,14 +163,23 @@ def product_totals_stream(records: DataFrame, *, start_us: int | None,
         F.timestamp_micros("idle_since_us").alias("idle_since"), "dropped_total")
 
 
-def _single_records(records: DataFrame, lateness: str) -> DataFrame:
-    """Each record of a stream once: copies at the same position are dropped."""
-    return records.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+def _single_records(records: DataFrame, lateness: str, dedupe_copies: bool = True) -> DataFrame:
+    """Each record of a stream once: copies at the same position are dropped.
+
+    Exported archives can hold copies of a record; a live subscription never
+    delivers a position twice within one query, so ``dedupe_copies=False``
+    skips the keyed state (every position of the last ``lateness``) that
+    removing copies needs.
+    """
+    timed = records.withWatermark("timestamp", lateness)
+    return timed.dropDuplicatesWithinWatermark(RECORD_KEY) if dedupe_copies else timed
 
 
-def quarantine_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def quarantine_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS,
+                      dedupe_copies: bool = True) -> DataFrame:
     """Rejected records of a stream, each kept once."""
-    return D.with_decoded_order(_single_records(records, lateness)).where(~F.col("valid")).select(
+    single = _single_records(records, lateness, dedupe_copies)
+    return D.with_decoded_order(single).where(~F.col("valid")).select(
         *RECORD_KEY, F.col("timestamp").alias("record_ts"), F.col("value").alias("raw_value"))
 
 
@@ -195,7 +206,7 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
                        start: DataFrame, seeded: bool = True,
                        idle_seconds: int | None = TT.IDLE_TIMEOUT_SECONDS,
                        trigger: dict | None = None, hook: BatchHook | None = None,
-                       lateness: str = DEFAULT_LATENESS) -> list:
+                       lateness: str = DEFAULT_LATENESS, dedupe_copies: bool = True) -> list:
     """Run the product-totals job on a stream of order records.
 
     ``records`` is a streaming DataFrame with the record schema (a Kafka
@@ -210,10 +221,12 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
     fixed = freeze_start(spark, plan, start, seeded)
     start_ts = fixed.select(F.unix_micros("start_ts")).first()[0]
     seeds = spark.read.parquet(plan.seed) if seeded else None
-    quarantine = _run(quarantine_stream(records, lateness).writeStream.format("parquet")
-                      .option("path", plan.quarantine), plan.checkpoint("quarantine"), trig)
+    rejected = quarantine_stream(records, lateness, dedupe_copies)
+    quarantine = _run(rejected.writeStream.format("parquet").option("path", plan.quarantine),
+                      plan.checkpoint("quarantine"), trig)
     emitted = product_totals_stream(records, start_us=start_ts, seeds=seeds,
-                                    idle_seconds=idle_seconds, lateness=lateness)
+                                    idle_seconds=idle_seconds, lateness=lateness,
+                                    dedupe_copies=dedupe_copies)
     totals = _run(emitted.writeStream.foreachBatch(write_totals_batch(spark, plan, hook)),
                   plan.checkpoint("totals"), trig)
     return [quarantine, totals]
