@@ -38,7 +38,6 @@ def bucket_seconds_for(batch_seconds: int) -> int:
     return batch_seconds * BATCHES_PER_BUCKET
 
 
-
 def product_quantities(orders: DataFrame, batch_seconds: int = ORDER_BATCH_SECONDS) -> DataFrame:
     """Project decoded orders to (key, batch_ts, product_id, 64-bit quantity)."""
     return orders.select(
@@ -56,21 +55,20 @@ def batch_product_sums(quantities: DataFrame) -> DataFrame:
 
 def batch_sums_from_records(records: DataFrame,
                             batch_seconds: int = ORDER_BATCH_SECONDS) -> DataFrame:
-    """Batch sums straight from raw records with a single shuffle.
-
-    Records are decoded where they are read. Repeated copies of a record
-    share their batch and product, so copies are removed on
-    (batch_ts, product_id, topic, partition, offset) after distributing by
-    (batch_ts, product_id): removing copies and summing then need no further
-    exchange.
+    """Batch sums straight from raw records.
+
+    Records are decoded where they are read and narrowed to
+    (key, batch, product, quantity) before any shuffle. Copies of a record
+    are identical, so a ``distinct`` over that narrow row removes them; it
+    hashes on the record position, which spreads evenly however hot a
+    product or a batch is. The sum then combines map-side, so its shuffle
+    carries at most one partial sum per (batch, product) per task.
     """
     decoded = with_decoded_order(records).where("valid").select(
         *RECORD_KEY,
         floor_to_seconds(F.col("timestamp"), batch_seconds).alias("batch_ts"),
         "product_id", F.col("prod_num").cast("long").alias("quantity"))
-    single = (decoded.repartition("batch_ts", "product_id")
-              .dropDuplicates(["batch_ts", "product_id", *RECORD_KEY]))
-    return batch_product_sums(single)
+    return batch_product_sums(decoded.distinct())
 
 
 def job_start(sums: DataFrame) -> Column:
