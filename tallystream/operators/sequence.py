@@ -22,7 +22,16 @@ def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
     ``ties="rank"`` gives equal rows the same number (the count of rows that
     sort strictly before); ``ties="row"`` numbers rows consecutively.
     Numbers start at ``base``.
+
+    For ``ties="rank"`` rows are first counted per distinct order value, so
+    many copies of one value cost one row in the numbering, not one each.
     """
+    if ties == "rank":
+        values = df.groupBy(*group_cols, *order_cols).agg(F.count(F.lit(1)).alias("_n"))
+        upto = running_sum_in_order(values, group_cols, order_cols, bucket, "_n", "_upto")
+        ranked = upto.select(*group_cols, *order_cols,
+                             (F.col("_upto") - F.col("_n") + F.lit(base)).alias(name))
+        return join_on_groups(df, ranked, [*group_cols, *order_cols])
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
@@ -30,8 +39,7 @@ def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
     prior = counts.select(*group_cols, "_bucket",
                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_prior"))
     local_order = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
-    local = F.rank() if ties == "rank" else F.row_number()
-    numbered = tagged.withColumn("_local", local.over(local_order) - 1)
+    numbered = tagged.withColumn("_local", F.row_number().over(local_order) - 1)
     out = join_on_groups(numbered, prior, [*group_cols, "_bucket"])
     return out.withColumn(name, F.col("_prior") + F.col("_local") + F.lit(base)) \
               .drop("_bucket", "_prior", "_local")

@@ -94,6 +94,11 @@ def upsert_documents(store: DataFrame, updates: DataFrame) -> DataFrame:
     no document adds one, whose id is derived from the key, so applying the
     same updates again changes nothing. Documents with a null key never
     match. ``updates`` must hold one row per key.
+
+    Documents meet updates in a left join (updates are the small side, and
+    adaptive execution can split a key held by very many documents); keys
+    with no document are found with an anti join against the distinct
+    stored keys.
     """
     u = updates.select(
         F.col("product_id").alias("_u_product_id"), F.col("record_date").alias("_u_record_date"),
@@ -101,16 +106,21 @@ def upsert_documents(store: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("updated_at").alias("_u_updated_at"))
     on = ((F.col("product_id") == F.col("_u_product_id"))
           & (F.col("record_date") == F.col("_u_record_date")))
-    joined = store.join(u, on, "full_outer")
     has_update = F.col("_u_product_id").isNotNull()
-    has_doc = F.col("doc_id").isNotNull()
-    return joined.select(
-        F.when(has_doc, F.col("doc_id"))
-         .otherwise(key_doc_id(F.col("_u_product_id"), F.col("_u_record_date"))).alias("doc_id"),
-        F.when(has_doc, F.col("product_id")).otherwise(F.col("_u_product_id")).alias("product_id"),
+    documents = store.join(u, on, "left").select(
+        "doc_id", "product_id",
         F.when(has_update, F.col("_u_count")).otherwise(F.col("total_count")).alias("total_count"),
         F.when(has_update, F.col("_u_updated_at")).otherwise(F.col("updated_at")).alias("updated_at"),
-        F.when(has_doc, F.col("record_date")).otherwise(F.col("_u_record_date")).alias("record_date"))
+        "record_date")
+    stored_keys = store.where(F.col("product_id").isNotNull() & F.col("record_date").isNotNull()) \
+                       .select(*STORE_KEY).distinct()
+    unmatched = u.join(stored_keys, (F.col("_u_product_id") == F.col("product_id"))
+                       & (F.col("_u_record_date") == F.col("record_date")), "left_anti")
+    inserted = unmatched.select(
+        key_doc_id(F.col("_u_product_id"), F.col("_u_record_date")).alias("doc_id"),
+        F.col("_u_product_id").alias("product_id"), F.col("_u_count").alias("total_count"),
+        F.col("_u_updated_at").alias("updated_at"), F.col("_u_record_date").alias("record_date"))
+    return documents.unionByName(inserted)
 
 
 def new_documents(rows: DataFrame, run_id: str | None = None) -> DataFrame:
