@@ -98,10 +98,11 @@ def run_order_ingest(records: DataFrame, valid_path: str, rejected_path: str) ->
 
     Records are decoded and de-duplicated once; the checkpointed result
     feeds both writes, so the archive is scanned and shuffled only once.
+    Both paths must not exist yet.
     """
     decoded = materialize(D.decode_records(records))
-    decoded.where("valid").select(*D.ORDER_OUTPUT).write.mode("overwrite").parquet(valid_path)
-    decoded.where(~F.col("valid")).select(*D.REJECT_OUTPUT).write.mode("overwrite") \
+    decoded.where("valid").select(*D.ORDER_OUTPUT).write.mode("errorifexists").parquet(valid_path)
+    decoded.where(~F.col("valid")).select(*D.REJECT_OUTPUT).write.mode("errorifexists") \
            .parquet(rejected_path)
 
 

@@ -19,8 +19,8 @@ from tallystream.session import materialize
 from tallystream.sources.store import STORE_COLUMNS, read_store
 
 
-def write_store(documents: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write documents as a store partitioned by record_date."""
+def write_store(documents: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write documents as a new store partitioned by record_date."""
     (documents.select(*STORE_COLUMNS).write.mode(mode)
      .partitionBy("record_date").parquet(path))
 
@@ -34,8 +34,9 @@ def upsert_store(spark: SparkSession, path: str, updates: DataFrame,
                  staging: str) -> None:
     """Upsert totals into the store at ``path`` on (product_id, record_date).
 
-    The merged partitions are first written to ``staging`` (a folder this
-    call owns), which cuts the read-modify-write cycle on the store itself.
+    The merged partitions are first written to ``staging`` (a new folder
+    for this call), which cuts the read-modify-write cycle on the store
+    itself. Only the touched date partitions of the store are replaced.
     The updates are materialized once, since both the list of touched dates
     and the merge read them.
     """
@@ -45,7 +46,7 @@ def upsert_store(spark: SparkSession, path: str, updates: DataFrame,
         return
     current = read_store(spark, path).where(F.col("record_date").isin(dates))
     merged = upsert_documents(current, updates)
-    merged.write.mode("overwrite").partitionBy("record_date").parquet(staging)
+    merged.write.mode("errorifexists").partitionBy("record_date").parquet(staging)
     (read_store(spark, staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("record_date").parquet(path))

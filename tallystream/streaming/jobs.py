@@ -9,12 +9,14 @@ counts per file and a ten-row preview.
 
 Every job keeps its checkpoints and the tables it writes under one job
 folder. Sinks are written per micro-batch into a folder named by the batch
-id, or upserted by key, so a batch replayed after a failure rewrites the
-same rows.
+id inside that job folder (a replayed batch replaces what its failed
+attempt left there), or upserted by key, so a batch replayed after a
+failure rewrites the same rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -91,7 +93,8 @@ class TotalsJobPlan:
         return f"{self.job_dir}/checkpoints/{name}"
 
     def staging(self, batch_id: int) -> str:
-        return f"{self.job_dir}/staging/batch={batch_id}"
+        """A new staging folder for one attempt at one batch's upsert."""
+        return f"{self.job_dir}/staging/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
 
 
 def freeze_start(spark: SparkSession, plan: TotalsJobPlan, start: DataFrame,
@@ -104,11 +107,12 @@ def freeze_start(spark: SparkSession, plan: TotalsJobPlan, start: DataFrame,
     seeds again from rows the job itself has written.
     """
     if not _exists(spark, plan.start):
-        start.select("start_ts", "seed_day").coalesce(1).write.mode("overwrite").parquet(plan.start)
+        start.select("start_ts", "seed_day").coalesce(1).write.mode("errorifexists") \
+             .parquet(plan.start)
     if seeded and not _exists(spark, plan.seed):
         day = spark.read.parquet(plan.start).select("seed_day").first()[0]
         typed = S.coerce_store_rows(read_store(spark, plan.store))
-        S.seed_for_day(typed, day).write.mode("overwrite").parquet(plan.seed)
+        S.seed_for_day(typed, day).write.mode("errorifexists").parquet(plan.seed)
     return spark.read.parquet(plan.start)
 
 
