@@ -146,3 +146,19 @@ def test_late_orders_lag_more_than_an_hour(spark, data_dir):
     want = sum(1 for r in valid if r.order_ts is not None
                and (r.record_ts - r.order_ts).total_seconds() > 3600)
     assert len(late) == want
+
+
+def test_decode_with_a_caller_schema(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    values = [b'{"id": 7, "name": "x", "score": "2.5"}', b'{"id": "8"}', b'{"id": 1.5}',
+              b'{"name": "y"}', b'{"id": 1, "extra": 0}', b"not json", None]
+    out = D.decode_with_schema(_records(spark, values), schema, required=["id"]).collect()
+    got = {r.offset: (r.valid, r.id, r.name, r.score) for r in out}
+    assert got[0] == (True, 7, "x", 2.5)
+    assert got[1] == (True, 8, None, None)
+    assert [got[i][0] for i in range(2, 7)] == [False] * 5
+    assert [bytes(r.raw_value) if r.raw_value is not None else None
+            for r in sorted(out, key=lambda r: r.offset)][2:6] == values[2:6]
