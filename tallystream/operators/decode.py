@@ -172,7 +172,8 @@ def decode_with_schema(records: DataFrame, schema: T.StructType,
     typed = {}
     for f in schema.fields:
         raw = F.col(f"_raw_{f.name}")
-        cast = raw if isinstance(f.dataType, T.StringType) else raw.try_cast(f.dataType.simpleString())
+        is_text = isinstance(f.dataType, T.StringType)
+        cast = raw if is_text else raw.try_cast(f.dataType.simpleString())
         typed[f.name] = cast
         ok = ok & (raw.isNull() | cast.isNotNull())
         if required and f.name in required:

@@ -70,9 +70,11 @@ def running_sum_in_order(df: DataFrame, group_cols: list[str], order_cols: list[
     earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     prior = totals.select(*group_cols, "_bucket",
-                          F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("_prior"))
+                          F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0))
+                          .alias("_prior"))
     upto = (Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = tagged.withColumn("_local", F.sum(value).over(upto))
     out = join_on_groups(local, prior, [*group_cols, "_bucket"])
-    return out.withColumn(name, F.col("_prior") + F.col("_local")).drop("_bucket", "_prior", "_local")
+    total = F.col("_prior") + F.col("_local")
+    return out.withColumn(name, total).drop("_bucket", "_prior", "_local")

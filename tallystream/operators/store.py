@@ -110,7 +110,8 @@ def upsert_documents(store: DataFrame, updates: DataFrame) -> DataFrame:
     documents = store.join(u, on, "left").select(
         "doc_id", "product_id",
         F.when(has_update, F.col("_u_count")).otherwise(F.col("total_count")).alias("total_count"),
-        F.when(has_update, F.col("_u_updated_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(has_update, F.col("_u_updated_at")).otherwise(F.col("updated_at"))
+         .alias("updated_at"),
         "record_date")
     stored_keys = store.where(F.col("product_id").isNotNull() & F.col("record_date").isNotNull()) \
                        .select(*STORE_KEY).distinct()

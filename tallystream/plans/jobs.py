@@ -114,7 +114,8 @@ def order_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/valid_orders")
 
 
-def topic_word_count_job(spark: SparkSession, tables_dir: str, topics: str = "message") -> DataFrame:
+def topic_word_count_job(spark: SparkSession, tables_dir: str,
+                         topics: str = "message") -> DataFrame:
     """Streaming word count of the text topic from the requested start offsets."""
     run = new_run_dir(spark, "topic-word-count")
     starts = spark.read.parquet(table_path(tables_dir, "start_offsets"))
@@ -128,6 +129,7 @@ def topic_publish(spark: SparkSession, tables_dir: str, topic: str = "message")
     run = new_run_dir(spark, "topic-publish")
     lines = read_lines(spark, table_path(tables_dir, "line_files"))
     publish(as_messages(lines, F.col("value"), topic), f"{run}/topic")
-    return spark.read.schema(TP.RECORD_SCHEMA).parquet(f"{run}/topic").select("topic", "key", "value")
+    published = spark.read.schema(TP.RECORD_SCHEMA).parquet(f"{run}/topic")
+    return published.select("topic", "key", "value")
 
 

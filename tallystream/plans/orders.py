@@ -144,6 +144,7 @@ def decode_with_schema(spark: SparkSession, tables_dir: str,
     """Decode every record of both archives into ``schema``; flag valid rows."""
     both = order_log(spark, tables_dir).unionByName(
         TP.read_records(spark, table_path(tables_dir, "message_log")))
-    decoded = D.decode_with_schema(both, schema, required if required is not None else ["productId"])
+    needed = required if required is not None else ["productId"]
+    decoded = D.decode_with_schema(both, schema, needed)
     return decoded.select("topic", "partition", "offset", "valid",
                           *[f.name for f in schema.fields], "raw_value")

@@ -95,7 +95,8 @@ def offset_ranges(records: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_ts"))
     return out.select(
         "topic", "partition", "first_offset", "last_offset", "records",
-        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing_offsets"),
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
+        .alias("missing_offsets"),
         "first_ts", "last_ts")
 
 

@@ -298,8 +298,9 @@ def run_topic_word_count(spark: SparkSession, records: DataFrame, out_dir: str,
 def run_line_source(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
     """Land each streamed file's lines with its batch number (1, 2, 3...)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select("file_path", "line_no", F.lit(batch_id + 1).cast("long").alias("batch_no"),
-                     "value").write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
+        numbered = batch.select("file_path", "line_no",
+                                F.lit(batch_id + 1).cast("long").alias("batch_no"), "value")
+        numbered.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
     _run(lines.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", {"availableNow": True})
 
 

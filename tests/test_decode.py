@@ -73,8 +73,10 @@ def test_edge_payloads_match_the_rules(spark):
         if want is not None:
             for k, v in want.items():
                 assert row[k] == _naive_utc(v), (payload, k, row[k], v)
+        elif payload is None:
+            assert row["raw_value"] is None
         else:
-            assert bytes(row["raw_value"]) == payload if payload is not None else row["raw_value"] is None
+            assert bytes(row["raw_value"]) == payload
 
 
 def test_fixed_cases(spark):
