@@ -152,3 +152,40 @@ def test_text_landing_keeps_carriage_returns(spark):
     assert sorted(bytes(r.value) for r in published) == sorted(
         [b"x y\r", "﻿z".encode(), b""])
     assert all(r.key is None and r.topic == "message" for r in published)
+
+
+def test_event_batches_streamed_one_by_one_match_the_table_form(spark, data_dir):
+    from tallystream.functions.time import floor_to_seconds
+    from tallystream.plans import shared
+
+    tables = f"{data_dir}/sf0.01"
+    events = spark.read.parquet(f"{tables}/events.parquet")
+    k = F.get_json_object("props", "$.k")
+    early = events.where(k.isNotNull() & (F.col("ts") < F.lit("2024-01-04 00:00:00").cast(
+        "timestamp_ntz")))
+    records = early.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(F.to_json(F.struct(F.concat(F.lit("P"), k).alias("productId"),
+                                    (F.lit(1) + F.col("event_id") % 5).alias("prodNum"))),
+                 "UTF-8").alias("value"),
+        F.lit("orders").alias("topic"), F.lit(0).alias("partition"),
+        F.col("event_id").alias("offset"),
+        F.to_utc_timestamp(F.col("ts").cast("timestamp"), "UTC").alias("timestamp"),
+        F.lit(1).alias("timestampType"))
+    batches = records.withColumn("batch", floor_to_seconds(F.col("timestamp"), 43_200))
+    work = tempfile.mkdtemp(prefix="event-stream-")
+    starts = sorted(r.batch for r in batches.select("batch").distinct().collect())
+    for i, b in enumerate(starts):
+        rows = [tuple(r) for r in batches.where(F.col("batch") == b).drop("batch").collect()]
+        _land(spark, f"{work}/landing", i, rows, RECORD_SCHEMA)
+    stream = topic_stream(spark, f"{work}/landing", max_files_per_trigger=1)
+    emitted = J.product_totals_stream(stream, start_us=None, seeds=None, idle_seconds=86_400,
+                                      batch_seconds=43_200)
+    seen = []
+    query = (emitted.writeStream.foreachBatch(lambda df, i: seen.extend(
+        (r.batch_ts, r.product_id, r.total_count) for r in df.collect()))
+        .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    table = {tuple(r) for r in shared.events_stream_totals(spark, tables).collect()}
+    assert len(starts) == 6 and len(table) == 490
+    assert sorted(seen) == sorted(table)
