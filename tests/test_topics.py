@@ -77,3 +77,26 @@ def test_every_event_becomes_a_record(spark, data_dir):
     records = shared.events_order_records(spark, tables)
     assert records.count() == spark.read.parquet(f"{tables}/events.parquet").count()
     assert records.where(F.col("topic").isNull()).count() > 0
+
+
+def test_event_offsets_are_ranks_of_event_ids(spark, data_dir):
+    import pyarrow.parquet as pq
+    from collections import defaultdict
+
+    tables = f"{data_dir}/odd"
+    ids = defaultdict(list)
+    for r in pq.read_table(f"{tables}/events.parquet").to_pylist():
+        ids[(r["event_type"], r["event_id"] % 3)].append(r["event_id"])
+    want = defaultdict(int)
+    for group, values in ids.items():
+        ordered = sorted(values)
+        for v in values:
+            want[(group, v, ordered.index(v))] += 1
+    got = defaultdict(int)
+    for r in shared.events_order_records(spark, tables).collect():
+        got[(r.topic, r.partition, r.offset)] += 1
+    assert sum(got.values()) == sum(want.values())
+    want_keys = defaultdict(int)
+    for (group, _, rank), n in want.items():
+        want_keys[(group[0], group[1], rank)] += n
+    assert dict(got) == dict(want_keys)
