@@ -62,14 +62,18 @@ def seed_for_day(typed: DataFrame, day: Column | str) -> DataFrame:
 def store_key_conflicts(store: DataFrame) -> DataFrame:
     """(product_id, record_date) keys held by two or more documents.
 
-    ``counts`` lists the documents' count texts ascending, nulls last.
+    ``counts`` lists the documents' count texts ascending, nulls last. Keys
+    are counted first (combining map-side); lists are built only for the
+    keys held more than once.
     """
     keyed = store.where(F.col("product_id").isNotNull() & F.col("record_date").isNotNull())
-    grouped = keyed.groupBy(*STORE_KEY).agg(
+    shared_keys = keyed.groupBy(*STORE_KEY).agg(F.count(F.lit(1)).alias("copies")) \
+                       .where(F.col("copies") >= 2)
+    held = keyed.join(shared_keys.select(*STORE_KEY), STORE_KEY, "left_semi")
+    grouped = held.groupBy(*STORE_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.flatten(F.collect_list(F.array("total_count"))).alias("counts"))
-    return grouped.where(F.col("copies") >= 2).select(
-        *STORE_KEY, "copies", F.array_sort("counts").alias("counts"))
+    return grouped.select(*STORE_KEY, "copies", F.array_sort("counts").alias("counts"))
 
 
 def key_doc_id(*parts: Column) -> Column:
