@@ -191,3 +191,40 @@ def rejection_reasons(records: DataFrame) -> DataFrame:
     return decoded.groupBy("topic", utc_date_string(F.col("timestamp")).alias("record_date"),
                            "reject_reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"))
+
+
+def payload_field_quality(records: DataFrame) -> DataFrame:
+    """Per topic, arrival day and wire field: how often it is present, null or unusable.
+
+    Counts distinct records whose value is a JSON object. ``present`` counts
+    records naming the field, ``null_values`` those giving it JSON null, and
+    ``unconvertible`` those whose non-null value fails its conversion
+    (quantity, fee and time; text fields always convert).
+    """
+    single = distinct_records(records)
+    parsed = _parse_stage(single, "value", O.ORDER_FIELDS)
+    text = F.col("value").cast("string")
+    objects = parsed.where(F.col("_parsed").isNotNull()
+                           & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull()
+                           & F.is_valid_utf8(text) & O.is_json_object_text(text)
+                           & _filter_fence())
+    keys = F.json_object_keys(text)
+    checks = {"prodNum": O.to_quantity, "prodFee": O.to_fee, "timestamp": O.to_order_time}
+    entries = []
+    for name in O.ORDER_FIELDS:
+        raw = F.col("_parsed").getField(name)
+        present = F.array_contains(keys, F.lit(name))
+        if name in checks:
+            _, ok = checks[name](raw)
+            bad = raw.isNotNull() & ~ok
+        else:
+            bad = F.lit(False)
+        entries.append(F.struct(F.lit(name).alias("field"), present.alias("present"),
+                                (present & raw.isNull()).alias("is_null"), bad.alias("bad")))
+    per_field = objects.select("topic", utc_date_string(F.col("timestamp")).alias("record_date"),
+                               F.explode(F.array(*entries)).alias("f"))
+    return per_field.groupBy("topic", "record_date", F.col("f.field").alias("field")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("f.present")).alias("present"),
+        F.count_if(F.col("f.is_null")).alias("null_values"),
+        F.count_if(F.col("f.bad")).alias("unconvertible"))

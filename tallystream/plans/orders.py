@@ -53,6 +53,11 @@ def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.rejection_reasons(order_log(spark, tables_dir))
 
 
+def order_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, day and payload field: presence, JSON nulls and unusable values."""
+    return D.payload_field_quality(order_log(spark, tables_dir))
+
+
 def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid orders whose payload time lags their arrival by more than an hour."""
     return TT.late_orders(D.decode_orders(order_log(spark, tables_dir)))

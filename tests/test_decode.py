@@ -164,3 +164,51 @@ def test_decode_with_a_caller_schema(spark):
     assert [got[i][0] for i in range(2, 7)] == [False] * 5
     assert [bytes(r.raw_value) if r.raw_value is not None else None
             for r in sorted(out, key=lambda r: r.offset)][2:6] == values[2:6]
+
+
+def test_payload_field_quality_matches_brute_force(spark, data_dir):
+    import json
+    from collections import Counter
+
+    from brute import NAMES, decode_with_reason
+    from tallystream.plans import orders
+
+    tables = f"{data_dir}/odd"
+    seen = {}
+    for r in pq.read_table(f"{tables}/order_log.parquet").to_pylist():
+        seen[(r["topic"], r["partition"], r["offset"])] = r
+    want = Counter()
+    for (topic, _, _), r in seen.items():
+        value = r["value"]
+        if value is None:
+            continue
+        try:
+            text = value.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        _, reason = decode_with_reason(value)
+        if reason in ("tombstone", "not_utf8", "not_json_object"):
+            continue
+        pairs = []
+        start = len(text) - len(text.lstrip(" \t\r\n"))
+        json.JSONDecoder(object_pairs_hook=lambda p: pairs.append(p) or dict(p)).raw_decode(
+            text, start)
+        top = dict(pairs[-1])
+        day = r["timestamp"].astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
+        for name in NAMES:
+            key = (topic, day, name)
+            want[key + ("records",)] += 1
+            if name in top:
+                want[key + ("present",)] += 1
+                if top[name] is None:
+                    want[key + ("null_values",)] += 1
+                elif name in ("prodNum", "prodFee", "timestamp"):
+                    probe = json.dumps({"productId": "p", name: top[name]}).encode()
+                    if decode_with_reason(probe)[0] is None:
+                        want[key + ("unconvertible",)] += 1
+    got = Counter()
+    for r in orders.order_payload_fields(spark, tables).collect():
+        for col in ("records", "present", "null_values", "unconvertible"):
+            if r[col]:
+                got[(r.topic, r.record_date, r.field, col)] = r[col]
+    assert got == want
