@@ -1,8 +1,8 @@
 """The streaming jobs.
 
-Product totals: order records → decode → (valid) two-second batches →
-seeded running total with the idle reset → keyed upsert into the store;
-rejected records go to a quarantine table. Topic word count: text records
+Product totals: order records → copies removed → decode → (valid)
+two-second batches → seeded running total with the idle reset → keyed
+upsert into the store; rejected records go to a quarantine table. Topic word count: text records
 from requested offsets → record dump, word counts per one-second batch and
 a ten-row preview. Line word count: landed files, one per batch → word
 counts per file and a ten-row preview.
