@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.balanced_ring import assign_shards
+from tallystream.llm.cover_tree import largest_products
 from tallystream.llm.language import fit_languages, label_languages
 from tallystream.llm.mixing import form_of, sample_mixture, word_count
+from tallystream.llm.near_copies import near_copy_groups
+from tallystream.llm.permutation_index import nearest_vectors
 from tallystream.llm.quality import QualityModel, fit_quality, score_quality
 from tallystream.llm.subwords import decode_pieces, encode_sampled
 from tallystream.llm.token_counts import count_tokens
 from tallystream.llm.token_shards import read_documents, write_shards
+from tallystream.llm.vector_blocks import finite
 from tallystream.session import new_run_dir
 
 CONTEXT_TOKENS = 4096
@@ -31,6 +35,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles and the smallest id among its near copies."""
+    return near_copy_groups(_table(spark, tables_dir, "documents"))
+
+
 def _held_out(parts: int, part: int):
     """Whether the document's id puts it into one part of several, for tests on unseen documents."""
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
@@ -110,3 +119,17 @@ def token_shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     write_shards(docs, tokenizer_file("byte_bpe_50k.json").decode(), folder)
     return read_documents(spark, folder).withColumnRenamed("key", "doc_id")
+
+
+def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every 50th vector, in steps of 1/256, the five others of largest inner product."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    vectors = _table(spark, tables_dir, "embeddings").where(finite(F.col("embedding"))).select(
+        "vec_id", steps.alias("embedding"))
+    found = largest_products(vectors, F.col("vec_id") % 50 == 0, 5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every 100th vector, its ten nearest others as the permutation index finds them."""
+    return nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
