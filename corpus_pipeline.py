@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystream.llm import queries
 from tallystream.llm.language import UNDETERMINED, fit_languages, label_languages
+from tallystream.llm.near_copies import near_copy_groups
 from tallystream.llm.quality import score_quality
 from tallystream.llm.subwords import encode_sampled
 from tallystream.session import new_run_dir
@@ -34,6 +35,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return kept.withColumn("lang", F.col("_language")).select(docs.columns)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document of smallest id of every group of near copies."""
+    kept = near_copy_groups(docs).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents to the target shares of sources, languages and forms."""
     return queries.mixed_documents(docs).select(docs.columns)
@@ -48,6 +55,7 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality classifier", good_quality),
     ("language ID", known_language),
+    ("n-gram Jaccard join", without_near_copies),
     ("mixing sources to target weights", mixed_sources),
     ("SentencePiece encoding", encoded),
 ]
