@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallystream.llm.perfect_hash import PerfectHash, mix
 from tallystream.llm.text_batches import cut_words, quoted, slices
@@ -192,10 +193,11 @@ def read_documents(spark: SparkSession, folder: str, with_ids: bool = False) ->
     bases = shards.select("file", F.coalesce(before, F.lit(0)).alias("base"))
     wanted = directory.select("key", F.xxhash64("key").alias("hash"), "nth", "file").join(bases, "file")
     wanted = wanted.select("key", "hash", "nth", "file", "base")
-    types = "start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     schema = wanted.select("key").schema
-    for part in types.split(", "):
-        schema = schema.add(*part.split(" "))
+    for name in ("start", "n_tokens", "ids_crc32"):
+        schema = schema.add(name, T.LongType())
+    if with_ids:
+        schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, reader = None, None
