@@ -20,6 +20,8 @@ from tallystream.llm.text_batches import append_columns, cut_words, quoted
 from tallystream.llm.token_counts import SPACE, normal_pieces
 
 KEY = "_row_key"
+#: Distinct words whose lattices are in memory together.
+WORDS_AT_ONCE = 25_000
 
 
 def piece_weights(processor: sentencepiece.SentencePieceProcessor, sharpness: float) -> dict[str, tuple[int, float]]:
@@ -192,9 +194,18 @@ def encode_sampled(
             lengths = np.array([len(w.encode()) for w in words])[codes]
             before = np.cumsum(lengths) - lengths
             places = before - np.repeat(before[starts[:-1]], sizes)
-            counts, ids = _draw(build(words), codes, np.repeat(keys, sizes), places, build.bytes)
-            ends = np.concatenate(([0], np.cumsum(counts)))[starts]
-            return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))]
+            keys, counts, drawn = np.repeat(keys, sizes), np.zeros(len(codes), np.int64), []
+            for low in range(0, len(words), WORDS_AT_ONCE):
+                mine = np.flatnonzero((codes >= low) & (codes < low + WORDS_AT_ONCE))
+                lattice = build(words[low : low + WORDS_AT_ONCE])
+                counts[mine], ids = _draw(lattice, codes[mine] - low, keys[mine], places[mine], build.bytes)
+                drawn.append((mine, ids))
+            stops = np.concatenate(([0], np.cumsum(counts)))
+            every = np.empty(stops[-1], np.int32)
+            for mine, ids in drawn:
+                own = counts[mine]
+                every[np.repeat(stops[mine] - np.cumsum(own) + own, own) + np.arange(len(ids))] = ids
+            return [pa.ListArray.from_arrays(pa.array(stops[starts].astype(np.int32)), pa.array(every))]
 
         return compute
 
