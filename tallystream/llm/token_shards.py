@@ -11,6 +11,7 @@ table, so lost or repeated tasks leave no trace in what readers see.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ MAGIC = b"IDSHARD1"
 DIRECTORY = "directory"
 #: Places of the hash levels that give a fingerprint; far from those a hash is built with.
 PRINT_LEVEL = 1000
+#: Text bytes whose distinct words are encoded once, words in a row, and such rows encoded together.
+TEXT_BYTES, JOINED, TEXTS_AT_ONCE = 16 << 20, 100, 100
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -109,16 +112,54 @@ class ShardReader:
         return np.frombuffer(data, f"<u{self.width}")
 
 
-def _encoded(tokenizer, texts: pa.StringArray, end_id: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+class WordEncoder:
+    """Encodes words of a byte-level BPE tokenizer, many as one text.
+
+    Words that start with a space and have none elsewhere are encoded alike alone and in a row. Where
+    one ends follows from the number of bytes that each token stands for.
+    """
+
+    def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.size = self.tokenizer.get_vocab_size()
+        self.bytes = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.bytes[i] = len(token)  # in the tokenizer's alphabet a byte is a character
+        for i, added in self.tokenizer.get_added_tokens_decoder().items():
+            self.bytes[i] = len(added.content.encode())
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids by word, and all ids in order."""
+        alone = [w[:1] != " " or w[1:2].isspace() or w[-1:].isspace() for w in words]
+        texts, sizes = [], []
+        start = 0
+        while start < len(words):
+            stop = start + 1
+            while not alone[start] and stop < min(len(words), start + JOINED) and not alone[stop]:
+                stop += 1
+            texts.append("".join(words[start:stop]))
+            sizes.append(stop - start)
+            start = stop
+        parts = []
+        for low in range(0, len(texts), TEXTS_AT_ONCE):
+            found = self.tokenizer.encode_batch_fast(texts[low : low + TEXTS_AT_ONCE], add_special_tokens=False)
+            parts += [np.array(e.ids, np.uint32) for e in found]
+        ids = np.concatenate(parts) if parts else np.zeros(0, np.uint32)
+        ends = np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
+        stops = np.searchsorted(np.cumsum(self.bytes[ids]), ends, side="right")
+        return np.diff(stops, prepend=0), ids
+
+
+def _encoded(encode: WordEncoder, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Number of ids by text and all ids in order, the end id after each text. Equal words are encoded once."""
     starts, codes, words = cut_words(texts)
-    found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    kind = pa.uint16() if width == 2 else pa.uint32()
-    flat = pa.array(np.fromiter((i for ids in found for i in ids), f"u{width}"), kind)
-    bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))))
-    lengths = np.diff(bounds)[codes]
-    ends = np.concatenate(([0], np.cumsum(lengths)))[starts]
-    lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), flat)
+    sizes, flat = encode(words)
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    ends = np.concatenate(([0], np.cumsum(sizes[codes])))[starts]
+    lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat))
     ids = lists.take(pa.array(codes)).flatten().to_numpy()
     return np.diff(ends) + 1, np.insert(ids, ends[1:], end_id)
 
@@ -139,8 +180,7 @@ def write_shards(
 ) -> None:
     """Encode every whole text and write the shards and their directory into ``folder``, which must be new.
 
-    ``tokenizer_json`` is the content of a tokenizer file for the tokenizers library, of a kind that cuts
-    texts at spaces, as byte-level BPE does. The end id follows each document; null and empty texts have
+    ``tokenizer_json`` is the content of a byte-level BPE tokenizer's file for the tokenizers library. The end id follows each document; null and empty texts have
     only that. Null keys come first. Rows with equal keys all stay, told apart by a running number.
     An empty table gives an empty directory.
     """
@@ -153,20 +193,19 @@ def write_shards(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        tokenizer, writer, name, last, keys, nths = Tokenizer.from_str(tokenizer_json), None, "", None, [], []
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        encode, writer, name, last, keys, nths = WordEncoder(tokenizer_json), None, "", None, [], []
+        width = 2 if max(encode.size, end_id + 1) <= 1 << 16 else 4
         shard = TaskContext.get().partitionId()
         for batch in batches:
-            for part in slices(batch, 2):
+            for part in slices(batch, 2, TEXT_BYTES):
                 if writer is None:
                     name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}.ids"
                     writer = ShardWriter(f"{folder}/{name}", width)
                 hashes = part.column(1).to_numpy()
                 nth = _numbered(hashes, last)
                 last = int(hashes[-1]), int(nth[-1])
-                counts, ids = _encoded(tokenizer, pc.fill_null(part.column(2).cast(pa.string()), ""), end_id, width)
+                counts, ids = _encoded(encode, pc.fill_null(part.column(2).cast(pa.string()), ""), end_id)
                 writer.add(mix(hashes.view(np.uint64), 0) + nth.astype(np.uint64), counts, ids)
                 keys.append(part.column(0))
                 nths.append(nth)
