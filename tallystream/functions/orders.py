@@ -24,7 +24,11 @@ ORDER_COLUMNS = ["store_id", "store_type", "staff_id", "customer_id", "product_i
 
 # Payload times are wall-clock text at a fixed UTC-7 offset (no daylight saving).
 ORDER_TIME_OFFSET = "-07:00"
-ORDER_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ORDER_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+# A decimal number as JSON writes it, or the looser ".5", "5." and "+5" of numeric strings. Casts
+# alone also take Java's "3d" and "0x1p3".
+NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -58,9 +62,14 @@ def only_known_names(text: Column, names: list[str]) -> Column:
     return F.size(F.array_except(F.json_object_keys(text), allowed)) == F.lit(0)
 
 
+def to_number(raw: Column) -> Column:
+    """The number that a text writes in full, else null."""
+    return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
+
+
 def to_quantity(raw: Column) -> tuple[Column, Column]:
     """Quantity: absent is 0, else a number truncated toward zero within 32 bits."""
-    number = raw.try_cast("double")
+    number = to_number(raw)
     fits = (number > F.lit(INT_MIN - 1.0)) & (number < F.lit(INT_MAX + 1.0))
     ok = raw.isNull() | (number.isNotNull() & fits)
     value = F.when(raw.isNull(), F.lit(0)).when(ok, number.cast("int"))
@@ -69,16 +78,19 @@ def to_quantity(raw: Column) -> tuple[Column, Column]:
 
 def to_fee(raw: Column) -> tuple[Column, Column]:
     """Fee: absent is 0.0, else any finite number or numeric string."""
-    number = raw.try_cast("double")
+    number = to_number(raw)
     finite = ~F.isnan(number) & (F.abs(number) < F.lit(float("inf")))
     ok = raw.isNull() | (number.isNotNull() & finite)
     value = F.when(raw.isNull(), F.lit(0.0)).when(ok, number)
     return value.cast("double"), F.coalesce(ok, F.lit(False))
 
 
-def to_order_time(raw: Column) -> tuple[Column, Column]:
-    """Order time: epoch milliseconds when integral, else exact UTC-7 wall time."""
-    is_millis = raw.rlike(r"^-?[0-9]+$")
+def to_order_time(raw: Column, is_number: Column) -> tuple[Column, Column]:
+    """Order time: epoch milliseconds when integral, else exact UTC-7 wall time.
+
+    ``is_number`` tells the JSON number -5, a time, from the string "-5", which is none.
+    """
+    is_millis = raw.rlike(r"\A[0-9]+\z") | (raw.rlike(r"\A-[0-9]+\z") & is_number)
     millis = raw.try_cast("long")
     millis_ok = millis.isNotNull() & millis.between(MILLIS_MIN, MILLIS_MAX)
     from_millis = F.when(millis_ok, F.timestamp_millis(F.when(millis_ok, millis)))
@@ -89,3 +101,24 @@ def to_order_time(raw: Column) -> tuple[Column, Column]:
              .when(is_millis, from_millis).otherwise(from_wall)
     ok = raw.isNull() | value.isNotNull()
     return value, F.coalesce(ok, F.lit(False))
+
+
+def json_types(text: Column, names: list[str]) -> Column:
+    """For each name, the type of its last value in a JSON object, or null if it is absent.
+
+    One of string, number, boolean, object, array and null, as the value is written.
+    """
+    schema = T.StructType([T.StructField(n, T.VariantType()) for n in names])
+    parsed = F.from_json(text, schema, JSON_OPTIONS)
+    keys = F.json_object_keys(text)
+    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+    def kind(name: str) -> Column:
+        declared = F.schema_of_variant(parsed.getField(name))
+        first = F.regexp_extract(declared, r"\A[A-Z]+", 0)
+        named = F.when(declared.isNull(), F.lit("null"))
+        for variant, json in kinds.items():
+            named = named.when(first == variant, F.lit(json))
+        return F.when(F.array_contains(keys, F.lit(name)), named.otherwise(F.lit("number")))
+
+    return F.struct(*[kind(n).alias(n) for n in names])

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tallystream.functions import orders as O
 from tallystream.functions.time import utc_date_string
-from tallystream.sources.topics import RECORD_KEY, distinct_records
+from tallystream.sources.topics import RECORD_KEY
 
 ORDER_OUTPUT = ["topic", "partition", "offset", "record_ts"] + O.ORDER_COLUMNS
 REJECT_OUTPUT = ["topic", "partition", "offset", "record_ts", "raw_value"]
@@ -48,6 +48,12 @@ def _filter_fence() -> Column:
     return F.spark_partition_id() >= F.lit(0)
 
 
+def _is_whole_number(value_col: str, name: str) -> Column:
+    """Whether the payload writes a field as a JSON integer, not as a string of digits."""
+    parsed = F.from_json(F.col(value_col).cast("string"), f"`{name}` long", O.JSON_OPTIONS)
+    return F.coalesce(parsed.getField(name).isNotNull(), F.lit(False))
+
+
 def _drop_stage_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
@@ -94,7 +100,7 @@ def with_decoded_order(records: DataFrame, value_col: str = "value",
     })
     quantity, quantity_ok = O.to_quantity(F.col("_raw_prodNum"))
     fee, fee_ok = O.to_fee(F.col("_raw_prodFee"))
-    order_ts, ts_ok = O.to_order_time(F.col("_raw_timestamp"))
+    order_ts, ts_ok = O.to_order_time(F.col("_raw_timestamp"), _is_whole_number(value_col, "timestamp"))
     converted = fields.withColumns({
         "_quantity": quantity, "_quantity_ok": quantity_ok,
         "_fee": fee, "_fee_ok": fee_ok, "_order_ts": order_ts, "_ts_ok": ts_ok,
@@ -120,14 +126,17 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     Output: the record key, ``record_ts``, ``valid``, the typed order columns
     (null when rejected), ``raw_value`` (null when valid) and ``tombstone``.
-    Copies of a record are identical rows, so a ``distinct`` over the raw
-    row removes them (a hash aggregate; keeping one row per key would sort).
-    The decoded row carries every payload field, so it is no narrower than
-    the raw one: removing copies first costs the same shuffle and lets the
-    decode run after it, spread over all shuffle partitions.
+    Records are decoded where they are read. Copies of a record decode alike, so a
+    ``distinct`` over the decoded row removes them, and of the payloads only the rejected
+    ones are shuffled. Queries that drop columns drop them before that shuffle, if they select
+    them from ``decoded_rows``.
     """
-    decoded = with_decoded_order(distinct_records(records))
-    return decoded.select(
+    return decoded_rows(records).distinct()
+
+
+def decoded_rows(records: DataFrame) -> DataFrame:
+    """The rows of ``decode_records`` with copies of records still in them."""
+    return with_decoded_order(records).select(
         *RECORD_KEY, F.col("timestamp").alias("record_ts"), "valid", *O.ORDER_COLUMNS,
         F.when(~F.col("valid"), F.col("value")).alias("raw_value"),
         F.col("value").isNull().alias("tombstone"))
@@ -135,17 +144,17 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def decode_orders(records: DataFrame) -> DataFrame:
     """Typed orders of the valid distinct records."""
-    return decode_records(records).where("valid").select(*ORDER_OUTPUT)
+    return decoded_rows(records).where("valid").select(*ORDER_OUTPUT).distinct()
 
 
 def rejected_orders(records: DataFrame) -> DataFrame:
     """Distinct records that are not valid orders, with their raw bytes."""
-    return decode_records(records).where(~F.col("valid")).select(*REJECT_OUTPUT)
+    return decoded_rows(records).where(~F.col("valid")).select(*REJECT_OUTPUT).distinct()
 
 
 def decode_audit(records: DataFrame) -> DataFrame:
     """Per topic partition: distinct records, valid orders, rejected, tombstones."""
-    decoded = decode_records(records)
+    decoded = decoded_rows(records).select(*RECORD_KEY, "valid", "tombstone").distinct()
     return decoded.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("valid")).alias("valid_orders"),
@@ -158,36 +167,49 @@ def decode_with_schema(records: DataFrame, schema: T.StructType,
                        value_col: str = "value") -> DataFrame:
     """Decode JSON payloads into a caller-supplied schema.
 
-    Each field is parsed as text and then cast to its declared type with
-    ``try_cast``; a record is valid when its value is UTF-8 text holding one
-    JSON object, uses only the schema's names, has every ``required`` field
-    and every present field converts. Adds the schema's columns (null when
-    rejected), ``valid`` and ``raw_value`` (the bytes of rejected records).
+    Adds three columns to the records: ``decoded``, a struct of the schema's fields (null when
+    rejected), ``valid``, and ``raw_value``, the bytes of rejected records. A record is valid when
+    its value is UTF-8 text holding one JSON object, uses only the schema's names, has every
+    ``required`` field, and every field that is not null converts. Plain fields are read as text and
+    cast, numbers only from text that writes a number in full. Arrays, maps and structs are parsed
+    as JSON of their type. Field names may be any, as they stay inside the struct.
     """
     names = [f.name for f in schema.fields]
     parsed = _parse_stage(records, value_col, names)
     ok = (F.col("_shape_ok") & F.col("_parsed").isNotNull()
           & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull())
-    fields = parsed.withColumns({f"_raw_{n}": F.col("_parsed").getField(n) for n in names})
-    typed = {}
+    fields = []
     for f in schema.fields:
-        raw = F.col(f"_raw_{f.name}")
-        is_text = isinstance(f.dataType, T.StringType)
-        cast = raw if is_text else raw.try_cast(f.dataType.simpleString())
-        typed[f.name] = cast
-        ok = ok & (raw.isNull() | cast.isNotNull())
+        raw = F.col("_parsed").getField(f.name)
+        value = _converted(raw, f.dataType)
+        fields.append(value.alias(f.name))
+        ok = ok & (raw.isNull() | value.isNotNull())
         if required and f.name in required:
             ok = ok & raw.isNotNull()
-    out = fields.withColumn("valid", F.coalesce(ok, F.lit(False)) & _filter_fence())
-    out = out.withColumns({n: F.when(F.col("valid"), e) for n, e in typed.items()})
-    out = out.withColumn("raw_value", F.when(~F.col("valid"), F.col(value_col)))
-    return _drop_stage_columns(out)
+    staged = parsed.withColumn("_fields", F.struct(*fields)).withColumn(
+        "_valid", F.coalesce(ok, F.lit(False)) & _filter_fence())
+    kept = [F.col(c) for c in records.columns if c not in ("decoded", "valid", "raw_value")]
+    return staged.select(*kept, F.when(F.col("_valid"), F.col("_fields")).alias("decoded"),
+                         F.col("_valid").alias("valid"),
+                         F.when(~F.col("_valid"), F.col(value_col)).alias("raw_value"))
+
+
+def _converted(raw: Column, kind: T.DataType) -> Column:
+    """A field's text as its declared type, or null if it does not convert."""
+    if isinstance(kind, T.StringType):
+        return raw
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        wrapped = T.StructType([T.StructField("v", kind), T.StructField(O.CORRUPT_COLUMN, T.StringType())])
+        parsed = F.from_json(F.concat(F.lit('{"v":'), raw, F.lit("}")), wrapped, O.JSON_OPTIONS)
+        return F.when(parsed.getField(O.CORRUPT_COLUMN).isNull(), parsed.getField("v"))
+    cast = raw.try_cast(kind)
+    return F.when(raw.rlike(O.NUMBER_PATTERN), cast) if isinstance(kind, T.NumericType) else cast
 
 
 def rejection_reasons(records: DataFrame) -> DataFrame:
     """Distinct rejected records per topic, arrival day and reason, for triage."""
-    decoded = with_decoded_order(distinct_records(records), reasons=True).where(
-        ~F.col("valid")).select(*RECORD_KEY, "timestamp", "reject_reason")
+    decoded = with_decoded_order(records, reasons=True).where(
+        ~F.col("valid")).select(*RECORD_KEY, "timestamp", "reject_reason").distinct()
     return decoded.groupBy("topic", utc_date_string(F.col("timestamp")).alias("record_date"),
                            "reject_reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"))
@@ -201,15 +223,15 @@ def payload_field_quality(records: DataFrame) -> DataFrame:
     ``unconvertible`` those whose non-null value fails its conversion
     (quantity, fee and time; text fields always convert).
     """
-    single = distinct_records(records)
-    parsed = _parse_stage(single, "value", O.ORDER_FIELDS)
+    parsed = _parse_stage(records, "value", O.ORDER_FIELDS)
     text = F.col("value").cast("string")
     objects = parsed.where(F.col("_parsed").isNotNull()
                            & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull()
                            & F.is_valid_utf8(text) & O.is_json_object_text(text)
                            & _filter_fence())
     keys = F.json_object_keys(text)
-    checks = {"prodNum": O.to_quantity, "prodFee": O.to_fee, "timestamp": O.to_order_time}
+    checks = {"prodNum": O.to_quantity, "prodFee": O.to_fee,
+              "timestamp": lambda raw: O.to_order_time(raw, _is_whole_number("value", "timestamp"))}
     entries = []
     for name in O.ORDER_FIELDS:
         raw = F.col("_parsed").getField(name)
@@ -221,10 +243,47 @@ def payload_field_quality(records: DataFrame) -> DataFrame:
             bad = F.lit(False)
         entries.append(F.struct(F.lit(name).alias("field"), present.alias("present"),
                                 (present & raw.isNull()).alias("is_null"), bad.alias("bad")))
-    per_field = objects.select("topic", utc_date_string(F.col("timestamp")).alias("record_date"),
-                               F.explode(F.array(*entries)).alias("f"))
+    checked = objects.select(*RECORD_KEY, utc_date_string(F.col("timestamp")).alias("record_date"),
+                             F.array(*entries).alias("fields")).distinct()
+    per_field = checked.select("topic", "record_date", F.explode("fields").alias("f"))
     return per_field.groupBy("topic", "record_date", F.col("f.field").alias("field")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("f.present")).alias("present"),
         F.count_if(F.col("f.is_null")).alias("null_values"),
         F.count_if(F.col("f.bad")).alias("unconvertible"))
+
+
+def payload_types(records: DataFrame) -> DataFrame:
+    """Per topic, arrival day, wire field and JSON type: distinct records, and whether the type is wrong.
+
+    Counts records whose value is one JSON object, valid order or not. Quantity and fee are declared as
+    numbers, the other fields as strings; null is never wrong.
+    """
+    text = F.col("value").cast("string")
+    objects = _parse_stage(records, "value", O.ORDER_FIELDS).where(
+        F.col("_parsed").isNotNull() & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull()
+        & F.is_valid_utf8(text) & O.is_json_object_text(text) & _filter_fence())
+    typed = objects.select(*RECORD_KEY, utc_date_string(F.col("timestamp")).alias("arrival_date"),
+                           O.json_types(text, O.ORDER_FIELDS).alias("types")).distinct()
+    pairs = F.array(*[F.struct(F.lit(n).alias("field"), F.col("types").getField(n).alias("json_type"))
+                      for n in O.ORDER_FIELDS])
+    each = typed.select("topic", "arrival_date", F.inline(pairs)).where("json_type IS NOT NULL")
+    counted = each.groupBy("topic", "arrival_date", "field", "json_type").agg(F.count(F.lit(1)).alias("records"))
+    declared = F.when(F.col("field").isin("prodNum", "prodFee"), F.lit("number")).otherwise(F.lit("string"))
+    return counted.withColumn("wrong_type", ~F.col("json_type").isin("null") & (F.col("json_type") != declared))
+
+
+def resent_orders(records: DataFrame) -> DataFrame:
+    """Orders that a producer sent more than once: equal bytes at several offsets of a partition.
+
+    ``extra_quantity`` is what the repeats add to totals that count every arrival. Payloads are compared
+    by a digest, so their bytes are not shuffled.
+    """
+    sent = with_decoded_order(records).where("valid").select(
+        *RECORD_KEY, F.sha2("value", 256).alias("digest"), "product_id", "prod_num").distinct()
+    grouped = sent.groupBy("topic", "partition", "digest").agg(
+        F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("times_sent"),
+        F.first("product_id").alias("product_id"), F.first("prod_num").cast("long").alias("prod_num"))
+    return grouped.where("times_sent > 1").select(
+        "topic", "partition", "first_offset", "times_sent", "product_id",
+        (F.col("prod_num") * (F.col("times_sent") - 1)).alias("extra_quantity"))

@@ -234,10 +234,15 @@ def stamp_totals(totals: DataFrame, clock: Column | None = None) -> DataFrame:
 
 
 def last_total_per_date(totals: DataFrame) -> DataFrame:
-    """What the keyed store ends up holding: the last total of each product and date."""
+    """What the keyed store ends up holding: the last total of each product and date.
+
+    Of totals with the same batch time, as a batch that arrived in parts has, the one with the
+    highest ``batch_id`` counts, if there is such a column.
+    """
     stamped = totals.withColumn("record_date", utc_date_string(F.col("batch_ts")))
+    order = [c for c in ("batch_ts", "batch_id") if c in totals.columns]
     return stamped.groupBy("product_id", "record_date").agg(
-        F.max_by("total_count", "batch_ts").alias("total_count"),
+        F.max_by("total_count", F.struct(*order)).alias("total_count"),
         F.max("batch_ts").alias("updated_at"))
 
 
@@ -263,3 +268,18 @@ def late_orders(orders: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
     return orders.where(F.col("order_ts").isNotNull() & (lag > F.lit(late_after_seconds))).select(
         "topic", "partition", "offset", "product_id", "prod_num", "order_ts", "record_ts",
         lag.alias("lag_seconds"))
+
+
+def order_day_close(orders: DataFrame) -> DataFrame:
+    """Quantity per product by the order's own UTC day: known when the day closed, and later.
+
+    An order is late if it arrived on a later day than the one it was placed on. Orders without a time
+    of their own belong to no day.
+    """
+    quantity = F.col("prod_num").cast("long")
+    dated = orders.where("order_ts IS NOT NULL").withColumn("order_date", utc_date_string(F.col("order_ts")))
+    late = utc_date_string(F.col("record_ts")) > F.col("order_date")
+    return dated.groupBy("product_id", "order_date").agg(
+        F.sum(F.when(~late, quantity).otherwise(F.lit(0))).alias("closed_quantity"),
+        F.sum(F.when(late, quantity).otherwise(F.lit(0))).alias("late_quantity"),
+        F.count_if(late).alias("late_orders"))

@@ -60,12 +60,30 @@ def order_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid orders whose payload time lags their arrival by more than an hour."""
-    return TT.late_orders(D.decode_orders(order_log(spark, tables_dir)))
+    return TT.late_orders(D.decoded_rows(order_log(spark, tables_dir)).where("valid")).distinct()
+
+
+def order_day_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity per product and order day: known at the day's close, and arrived afterwards."""
+    orders = D.decoded_rows(order_log(spark, tables_dir)).where("valid")
+    return TT.order_day_close(orders.select(*TP.RECORD_KEY, "record_ts", "order_ts", "product_id",
+                                            "prod_num").distinct())
+
+
+def order_payload_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, arrival day and payload field: the JSON types sent, and which are wrong."""
+    return D.payload_types(order_log(spark, tables_dir))
+
+
+def resent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that arrived more than once, with the quantity that the repeats add."""
+    return D.resent_orders(order_log(spark, tables_dir))
 
 
 def product_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid order as (key, two-second batch, product, 64-bit quantity)."""
-    return TT.product_quantities(D.decode_orders(order_log(spark, tables_dir)))
+    orders = D.decoded_rows(order_log(spark, tables_dir)).where("valid")
+    return TT.product_quantities(orders).distinct()
 
 
 def batch_product_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,5 +169,4 @@ def decode_with_schema(spark: SparkSession, tables_dir: str,
         TP.read_records(spark, table_path(tables_dir, "message_log")))
     needed = required if required is not None else ["productId"]
     decoded = D.decode_with_schema(both, schema, needed)
-    return decoded.select("topic", "partition", "offset", "valid",
-                          *[f.name for f in schema.fields], "raw_value")
+    return decoded.select("topic", "partition", "offset", "valid", "decoded.*", "raw_value")

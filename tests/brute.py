@@ -27,11 +27,13 @@ def _as_text(v):
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
+NUMBER = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", re.ASCII)
+
+
 def _number(text):
-    try:
-        x = float(text)
-    except (TypeError, ValueError):
+    if not NUMBER.fullmatch(text):
         return None
+    x = float(text)
     if x != x or x in (float("inf"), float("-inf")):
         return None
     return x
@@ -75,7 +77,7 @@ def decode_with_reason(value: bytes | None):
     if raw_num is None:
         qty = 0
     else:
-        x = _number(raw_num.strip())
+        x = _number(raw_num)
         if x is None or not (-2147483649 < x < 2147483648):
             return None, "bad_quantity"
         qty = int(x)
@@ -83,13 +85,13 @@ def decode_with_reason(value: bytes | None):
     if raw_fee is None:
         fee = 0.0
     else:
-        fee = _number(raw_fee.strip())
+        fee = _number(raw_fee)
         if fee is None:
             return None, "bad_fee"
     raw_ts = fields.get("timestamp")
     if raw_ts is None:
         ts = None
-    elif re.fullmatch(r"-?[0-9]+", raw_ts):
+    elif re.fullmatch(r"[0-9]+", raw_ts) or isinstance(dict(top)["timestamp"], int):
         ms = int(raw_ts)
         try:
             ts = dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(milliseconds=ms)

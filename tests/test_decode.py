@@ -158,7 +158,7 @@ def test_decode_with_a_caller_schema(spark):
     values = [b'{"id": 7, "name": "x", "score": "2.5"}', b'{"id": "8"}', b'{"id": 1.5}',
               b'{"name": "y"}', b'{"id": 1, "extra": 0}', b"not json", None]
     out = D.decode_with_schema(_records(spark, values), schema, required=["id"]).collect()
-    got = {r.offset: (r.valid, r.id, r.name, r.score) for r in out}
+    got = {r.offset: (r.valid, *(r.decoded or ())) for r in out}
     assert got[0] == (True, 7, "x", 2.5)
     assert got[1] == (True, 8, None, None)
     assert [got[i][0] for i in range(2, 7)] == [False] * 5
@@ -166,6 +166,86 @@ def test_decode_with_a_caller_schema(spark):
             for r in sorted(out, key=lambda r: r.offset)][2:6] == values[2:6]
 
 
+def test_caller_schema_with_any_names_and_nested_fields(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType.fromDDL("value string, timestamp long, _id string, lines array<struct<sku: string, n: int>>")
+    values = [b'{"value": "v", "timestamp": 5, "_id": "k", "lines": [{"sku": "a", "n": 2}, {"sku": "b"}]}',
+              b'{"lines": "no list"}', b'{"timestamp": "3d"}']
+    out = sorted(D.decode_with_schema(_records(spark, values), schema).collect(), key=lambda r: r.offset)
+    assert (out[0].decoded.value, out[0].decoded.timestamp, out[0].decoded._id) == ("v", 5, "k")
+    assert [tuple(x) for x in out[0].decoded.lines] == [("a", 2), ("b", None)]
+    assert [(r.valid, bytes(r.raw_value)) for r in out[1:]] == [(False, v) for v in values[1:]]
+    assert out[0].timestamp is not None  # the broker's time stays
+
+
+@pytest.mark.parametrize("field, value, ok", [
+    ("prodNum", '"3d"', False), ("prodNum", '"0x1p3"', False), ("prodNum", '"1e1"', True), ("prodNum", '"7\\n"', False),
+    ("prodFee", '"1f"', False), ("prodFee", '"NaN"', False), ("prodFee", '".5"', True), ("timestamp", '"-5"', False),
+    ("timestamp", "-5", True), ("timestamp", '"1543190400000\\n"', False), ("timestamp", '"2018-11-26 00:00:00\\n"', False),
+])
+def test_only_numbers_and_times_are_accepted(spark, field, value, ok):
+    payload = f'{{"productId": "p", "{field}": {value}}}'.encode()
+    assert _spark_rows(spark, [payload])[0]["valid"] == ok == (decode_order(payload) is not None)
+
+
+def test_audit_shuffles_no_payloads(spark, data_dir):
+    plan = D.decode_audit(spark.read.parquet(f"{data_dir}/sf0.001/order_log.parquet"))._jdf.queryExecution().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("value#" in line for line in exchanges)
+
+
+def test_resent_orders_and_day_close_add_up(spark, data_dir):
+    from tallystream.plans import orders
+
+    tables = f"{data_dir}/odd"
+    valid = orders.decode_orders(spark, tables).collect()
+    payloads = {(r.topic, r.partition, r.offset): bytes(r.value) for r in spark.read.parquet(
+        f"{tables}/order_log.parquet").where("value IS NOT NULL").collect()}
+    sent = {}
+    for r in valid:
+        sent.setdefault((r.topic, r.partition, payloads[r.topic, r.partition, r.offset]), []).append(r)
+    want = {(t, p, min(r.offset for r in rows), len(rows), rows[0].product_id, rows[0].prod_num * (len(rows) - 1))
+            for (t, p, _), rows in sent.items() if len(rows) > 1}
+    assert {tuple(r) for r in orders.resent_orders(spark, tables).collect()} == want and want
+    closed = {}
+    for r in valid:
+        if r.order_ts is not None:
+            row = closed.setdefault((r.product_id, r.order_ts.strftime("%Y-%m-%d")), [0, 0, 0])
+            late = r.record_ts.date() > r.order_ts.date()
+            row[late] += r.prod_num
+            row[2] += late
+    assert {tuple(r[:2]): list(r[2:]) for r in orders.order_day_close(spark, tables).collect()} == closed
+
+
+def test_payload_types_match_brute_force(spark, data_dir):
+    import json
+    from collections import Counter
+
+    from brute import NAMES
+    from tallystream.plans import orders
+
+    kinds = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+    want, seen = Counter(), set()
+    for r in pq.read_table(f"{data_dir}/odd/order_log.parquet").to_pylist():
+        key = (r["topic"], r["partition"], r["offset"])
+        if key in seen or r["value"] is None:
+            continue
+        seen.add(key)
+        try:
+            text = r["value"].decode()
+            found, _ = json.JSONDecoder().raw_decode(text.lstrip(" \t\r\n"))
+        except ValueError:
+            continue
+        if isinstance(found, dict):
+            day = r["timestamp"].astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
+            want.update((r["topic"], day, n, kinds[type(v)]) for n, v in found.items() if n in NAMES)
+    rows = orders.order_payload_types(spark, f"{data_dir}/odd").collect()
+    assert {tuple(r[:4]): r.records for r in rows} == dict(want)
+    assert all(r.wrong_type == (r.json_type not in ("null", "number" if r.field in ("prodNum", "prodFee") else "string"))
+               for r in rows)
+
+
 def test_payload_field_quality_matches_brute_force(spark, data_dir):
     import json
     from collections import Counter
