@@ -9,13 +9,14 @@ count only when it is an optionally signed run of ASCII digits that fits
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.sources.store import STORE_COLUMNS, STORE_KEY
+from tallystream.sources.store import STORE_COLUMNS, STORE_KEY, TOTALS, StoreLayout
 
-COUNT_PATTERN = r"^[+-]?[0-9]+$"
+COUNT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _count_value(text: Column) -> Column:
@@ -90,42 +91,38 @@ def key_doc_id(*parts: Column) -> Column:
     return F.substring(F.sha2(F.concat(*pieces), 256), 1, 24)
 
 
-def upsert_documents(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge (product_id, record_date, total_count, updated_at) into documents.
+def upsert_documents(store: DataFrame, updates: DataFrame, layout: StoreLayout = TOTALS) -> DataFrame:
+    """Merge updates into documents by the layout's keys.
 
-    Every document whose key equals an update's gets the update's count (as
-    decimal text) and time; its doc_id and other fields stay. An update with
-    no document adds one, whose id is derived from the key, so applying the
-    same updates again changes nothing. Documents with a null key never
-    match. ``updates`` must hold one row per key.
+    Every document whose keys equal an update's gets the update's fields, in the types of the store;
+    all its other fields stay. An update with no document adds one, whose id is derived from the
+    keys, so applying the same updates again changes nothing. Documents with a null key never match.
+    ``updates`` must hold one row per key.
 
-    Documents meet updates in a left join (updates are the small side, and
-    adaptive execution can split a key held by very many documents); keys
-    with no document are found with an anti join against the distinct
-    stored keys.
+    Documents meet updates in a left join (updates are the small side, and adaptive execution can
+    split a key held by very many documents); keys with no document are found with an anti join
+    against the distinct stored keys.
     """
-    u = updates.select(
-        F.col("product_id").alias("_u_product_id"), F.col("record_date").alias("_u_record_date"),
-        F.col("total_count").cast("long").cast("string").alias("_u_count"),
-        F.col("updated_at").alias("_u_updated_at"))
-    on = ((F.col("product_id") == F.col("_u_product_id"))
-          & (F.col("record_date") == F.col("_u_record_date")))
-    has_update = F.col("_u_product_id").isNotNull()
-    documents = store.join(u, on, "left").select(
-        "doc_id", "product_id",
-        F.when(has_update, F.col("_u_count")).otherwise(F.col("total_count")).alias("total_count"),
-        F.when(has_update, F.col("_u_updated_at")).otherwise(F.col("updated_at"))
-         .alias("updated_at"),
-        "record_date")
-    stored_keys = store.where(F.col("product_id").isNotNull() & F.col("record_date").isNotNull()) \
-                       .select(*STORE_KEY).distinct()
-    unmatched = u.join(stored_keys, (F.col("_u_product_id") == F.col("product_id"))
-                       & (F.col("_u_record_date") == F.col("record_date")), "left_anti")
-    inserted = unmatched.select(
-        key_doc_id(F.col("_u_product_id"), F.col("_u_record_date")).alias("doc_id"),
-        F.col("_u_product_id").alias("product_id"), F.col("_u_count").alias("total_count"),
-        F.col("_u_updated_at").alias("updated_at"), F.col("_u_record_date").alias("record_date"))
-    return documents.unionByName(inserted)
+    kinds = {f.name: f.dataType for f in layout.schema.fields}
+    u = updates.select(*[F.col(c).cast(kinds[c]).alias(f"_u_{c}") for c in layout.keys + layout.updates])
+
+    def same_keys(documents: DataFrame) -> Column:
+        terms = [documents[k] == u[f"_u_{k}"] for k in layout.keys]
+        return reduce(lambda a, b: a & b, terms)
+
+    has_update = F.col(f"_u_{layout.keys[0]}").isNotNull()
+    documents = store.join(u, same_keys(store), "left").select(*[
+        F.when(has_update, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) if c in layout.updates else F.col(c)
+        for c in layout.columns])
+    stored_keys = store.select(*layout.keys).dropna().distinct()
+    unmatched = u.join(stored_keys, same_keys(stored_keys), "left_anti")
+
+    def new_field(name: str) -> Column:
+        if name == layout.doc_id:
+            return key_doc_id(*[F.col(f"_u_{k}") for k in layout.keys])
+        return F.col(f"_u_{name}") if name in layout.keys + layout.updates else F.lit(None).cast(kinds[name])
+
+    return documents.unionByName(unmatched.select(*[new_field(c).alias(c) for c in layout.columns]))
 
 
 def new_documents(rows: DataFrame, run_id: str | None = None) -> DataFrame:

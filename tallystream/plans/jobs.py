@@ -7,6 +7,9 @@ quarantine and outputs stay beside it.
 
 from __future__ import annotations
 
+import contextlib
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +18,27 @@ from tallystream.operators import totals as TT
 from tallystream.plans import table_path
 from tallystream.plans.orders import ORDER_TOPICS
 from tallystream.plans.store import init_store
-from tallystream.session import materialize, new_run_dir
+from tallystream.plans.words import with_file_numbers
+from tallystream.session import new_run_dir
 from tallystream.sinks.store import upsert_store
 from tallystream.sinks.topics import as_messages, publish
 from tallystream.sources import topics as TP
-from tallystream.sources.lines import read_lines
+from tallystream.sources.lines import line_stream, read_lines
 from tallystream.streaming import jobs as J
 
 
+def landed_table(tables_dir: str, name: str) -> str:
+    """A path for streams of a table, be it one file or a folder of part files.
+
+    File streams take no plain path of a single file, but a pattern that only this table matches.
+    """
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def archived_topic_stream(spark: SparkSession, tables_dir: str, table: str,
                           topics: str | None = None) -> DataFrame:
     """An archived topic table replayed as a stream of its landed file(s)."""
-    return TP.topic_stream(spark, tables_dir, topics=topics,
-                           options={"pathGlobFilter": f"{table}.parquet"})
+    return TP.topic_stream(spark, landed_table(tables_dir, table), topics=topics)
 
 
 def new_totals_plan(spark: SparkSession, tables_dir: str, name: str) -> J.TotalsJobPlan:
@@ -62,6 +73,35 @@ def unseeded_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _totals_job(spark, tables_dir, seeded=False)
 
 
+class _Stop(RuntimeError):
+    """Ends a streaming query in the middle of a batch."""
+
+
+def product_totals_restart(spark: SparkSession, tables_dir: str, slice_days: int = 7) -> DataFrame:
+    """The totals job over an archive that arrives week by week, stopped after each and once within.
+
+    The job is started anew for every slice and goes on from its checkpoint. In the third slice it is
+    stopped after its totals are written and before the store has them, and then resumed.
+    """
+    plan = new_totals_plan(spark, tables_dir, "product-totals-restart")
+    landing, records = f"{plan.job_dir}/landing", order_records(spark, tables_dir)
+    start = J.replay_start(records)
+    week = F.floor(F.unix_seconds("timestamp") / (slice_days * 86_400))
+    first, last = records.select(F.min(week), F.max(week)).first()
+
+    def stop(batch_id: int, stage: str) -> None:
+        if stage == "emitted":
+            raise _Stop(f"stopped inside batch {batch_id}")
+
+    for number in range(first, last + 1):
+        records.where(week == number).write.mode("append").parquet(landing)
+        if number == first + 2:
+            with contextlib.suppress(StreamingQueryException):
+                J.run_product_totals(spark, TP.topic_stream(spark, landing), plan, start=start, hook=stop)
+        J.run_product_totals(spark, TP.topic_stream(spark, landing), plan, start=start)
+    return J.stored_results(spark, plan)
+
+
 def run_totals_backfill(spark: SparkSession, records: DataFrame, plan: J.TotalsJobPlan, *,
                         start: DataFrame, seeded: bool = True,
                         idle_seconds: int | None = TT.IDLE_TIMEOUT_SECONDS) -> None:
@@ -73,16 +113,14 @@ def run_totals_backfill(spark: SparkSession, records: DataFrame, plan: J.TotalsJ
     rerun on the same records rewrites the same store.
     """
     fixed = J.freeze_start(spark, plan, start, seeded)
-    decoded = materialize(D.decode_records(records))
-    decoded.where(~F.col("valid")).select(*D.REJECT_OUTPUT).write.mode("overwrite") \
-           .parquet(plan.quarantine)
-    sums = TT.batch_product_sums(TT.product_quantities(decoded.where("valid")))
-    seeds = spark.read.parquet(plan.seed) if seeded else None
-    start_ts = F.lit(fixed.select("start_ts").first()[0]).cast("timestamp")
-    totals = TT.carry_totals(sums, idle_seconds=idle_seconds, seeds=seeds, start=start_ts)
+    D.rejected_orders(records).write.mode("overwrite").parquet(plan.quarantine)
+    sums = TT.batch_sums_from_records(records)
+    seeds = spark.read.parquet(fixed.seed) if fixed.seed else None
+    totals = TT.carry_totals(sums, idle_seconds=idle_seconds, seeds=seeds,
+                             start=F.lit(fixed.start_ts).cast("timestamp"))
     totals.write.mode("overwrite").parquet(f"{plan.emitted}/batch_id=0")
     updates = TT.last_total_per_date(spark.read.parquet(f"{plan.emitted}/batch_id=0"))
-    upsert_store(spark, plan.store, updates, plan.staging(0))
+    upsert_store(spark, plan.store, updates, new_run_dir(spark, "backfill-staging"))
 
 
 def product_totals_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,14 +134,11 @@ def product_totals_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_order_ingest(records: DataFrame, valid_path: str, rejected_path: str) -> None:
     """Split every distinct record into a valid-orders and a rejected table.
 
-    Records are decoded and de-duplicated once; the checkpointed result
-    feeds both writes, so the archive is scanned and shuffled only once.
-    Both paths must not exist yet.
+    Each table has its own pass over the archive, which moves only what that
+    table keeps. Both paths must not exist yet.
     """
-    decoded = materialize(D.decode_records(records))
-    decoded.where("valid").select(*D.ORDER_OUTPUT).write.mode("errorifexists").parquet(valid_path)
-    decoded.where(~F.col("valid")).select(*D.REJECT_OUTPUT).write.mode("errorifexists") \
-           .parquet(rejected_path)
+    D.decode_orders(records).write.mode("errorifexists").parquet(valid_path)
+    D.rejected_orders(records).write.mode("errorifexists").parquet(rejected_path)
 
 
 def order_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +155,22 @@ def topic_word_count_job(spark: SparkSession, tables_dir: str,
     run = new_run_dir(spark, "topic-word-count")
     starts = spark.read.parquet(table_path(tables_dir, "start_offsets"))
     stream = archived_topic_stream(spark, tables_dir, "message_log")
-    J.run_topic_word_count(spark, TP.from_offsets(stream, starts, topics), run)
-    return J.folder_table(spark, f"{run}/counts")
+    J.run_topic_word_count(TP.from_offsets(stream, starts, topics), run)
+    return J.counted_words(spark, run, "batch_ts")
+
+
+def line_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming word count of the landed lines, one batch per file."""
+    run = new_run_dir(spark, "line-word-count")
+    J.run_line_word_count(line_stream(spark, landed_table(tables_dir, "line_files"), files_per_batch=None), run)
+    return J.counted_words(spark, run, "file_path")
+
+
+def line_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed lines, read as a stream, with the number of their file in arrival order."""
+    run = new_run_dir(spark, "line-source")
+    J.run_line_source(line_stream(spark, landed_table(tables_dir, "line_files"), files_per_batch=None), run)
+    return with_file_numbers(spark.read.parquet(f"{run}/lines"))
 
 
 def topic_publish(spark: SparkSession, tables_dir: str, topic: str = "message") -> DataFrame:

@@ -84,18 +84,19 @@ def documents_line_word_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 
+def with_file_numbers(lines: DataFrame) -> DataFrame:
+    """Every landed line with its file's number in arrival order.
 
-def numbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed line with its file's number in arrival order (table form).
-
-    The streaming line source numbers files by micro-batch; this computes the
-    same numbers from the table: files ordered by modification time, ties by
-    path, numbered 1, 2, 3...
+    Files are ordered by modification time, ties by path, and numbered 1, 2, 3...
     """
-    lines = line_files(spark, tables_dir)
     files = lines.groupBy("file_path").agg(F.min("modified_at").alias("modified_at"))
     day = F.floor(F.unix_seconds("modified_at") / F.lit(86_400))
     numbered = number_in_order(files, [], ["modified_at", "file_path"], day,
                                ties="row", base=1, name="batch_no")
     return lines.join(numbered.select("file_path", "batch_no"), "file_path", "inner").select(
         "file_path", "line_no", F.col("batch_no").cast("long").alias("batch_no"), "value")
+
+
+def numbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed lines with their files' numbers, from the table."""
+    return with_file_numbers(line_files(spark, tables_dir))

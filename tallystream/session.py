@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +42,22 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def commit_row(row: DataFrame, folder: str) -> None:
+    """Record that a step is complete, with one row of what a later run needs to know.
+
+    The row is a single file, which appears at once or not at all. Every attempt writes to a folder
+    of its own, so one that was interrupted is not in the way of the next.
+    """
+    row.coalesce(1).write.parquet(f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
+def committed_row(spark: SparkSession, folder: str, schema: str):
+    """The row that ``commit_row`` left in ``folder``, or None if the step was never completed."""
+    try:
+        return spark.read.schema(schema).parquet(f"{folder}/*").first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -1,57 +1,67 @@
-"""Writing the stored totals as a Parquet table partitioned by record_date.
-
-An upsert reads only the dates the updates touch, merges on
-(product_id, record_date) and replaces just those date partitions with a
-dynamic partition overwrite. Other dates, and documents of other keys on
-the touched dates, are rewritten unchanged, and replaying the same updates
-leaves the store as it was. The overwrite replaces whole date partitions
-and assumes a single writer; a store with native upserts (a MongoDB or
-MERGE-capable table connector) is the production alternative.
+"""Writing a keyed store as a Parquet table with a folder for each day.
+
+An upsert reads only the days that the updates touch, merges on the keys and
+replaces just those folders with a dynamic partition overwrite. Other days,
+and documents of other keys on the touched days, are rewritten unchanged, and
+replaying the same updates leaves the store as it was. The merged folders are
+complete in a staging folder before the first one is replaced, and a replay
+takes them from there, so a stop at any point loses no document. It assumes a
+single writer; a connector with native upserts is the alternative.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators.store import new_documents, upsert_documents
-from tallystream.session import materialize
-from tallystream.sources.store import STORE_COLUMNS, read_store
+from tallystream.session import commit_row, committed_row, materialize
+from tallystream.sources.store import FOLDER, TOTALS, StoreLayout, read_store
+
+
+def _foldered(documents: DataFrame, layout: StoreLayout) -> DataFrame:
+    return documents.select(*layout.columns).withColumn(FOLDER, F.concat(F.lit("d"), F.col(layout.day)))
 
 
-def write_store(documents: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write documents as a new store partitioned by record_date."""
-    (documents.select(*STORE_COLUMNS).write.mode(mode)
-     .partitionBy("record_date").parquet(path))
+def write_store(documents: DataFrame, path: str, mode: str = "errorifexists",
+                layout: StoreLayout = TOTALS) -> None:
+    """Write documents as a new store."""
+    _foldered(documents, layout).write.mode(mode).partitionBy(FOLDER).parquet(path)
 
 
-def touched_dates(updates: DataFrame) -> list[str]:
-    """The distinct record dates of a set of updates (one micro-batch's worth)."""
-    return [r[0] for r in updates.select("record_date").distinct().collect() if r[0] is not None]
+def touched_days(updates: DataFrame, layout: StoreLayout = TOTALS) -> list[str]:
+    """The distinct days of a set of updates (one micro-batch's worth)."""
+    return [r[0] for r in updates.select(layout.day).distinct().collect() if r[0] is not None]
 
 
-def upsert_store(spark: SparkSession, path: str, updates: DataFrame,
-                 staging: str) -> None:
-    """Upsert totals into the store at ``path`` on (product_id, record_date).
+def upsert_store(spark: SparkSession, path: str, updates: DataFrame, staging: str,
+                 layout: StoreLayout = TOTALS) -> None:
+    """Upsert rows into the store at ``path`` on the layout's keys.
 
-    The merged partitions are first written to ``staging`` (a new folder
-    for this call), which cuts the read-modify-write cycle on the store
-    itself. Only the touched date partitions of the store are replaced.
-    The updates are materialized once, since both the list of touched dates
-    and the merge read them.
+    ``staging`` belongs to this set of updates: a second call with it finishes what the first one
+    began. The updates are materialized once, since both the list of touched days and the merge read
+    them.
     """
-    updates = materialize(updates)
-    dates = touched_dates(updates)
-    if not dates:
+    if layout.format != "parquet":
+        updates.write.format(layout.format).options(**layout.options).mode("append").save()
         return
-    current = read_store(spark, path).where(F.col("record_date").isin(dates))
-    merged = upsert_documents(current, updates)
-    merged.write.mode("errorifexists").partitionBy("record_date").parquet(staging)
-    (read_store(spark, staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("record_date").parquet(path))
+    ready = committed_row(spark, f"{staging}/ready", "merged string")
+    if ready is None:
+        updates = materialize(updates)
+        days = touched_days(updates, layout)
+        if not days:
+            return
+        merged = f"{staging}/{uuid.uuid4().hex[:12]}"
+        write_store(upsert_documents(read_store(spark, path, layout, days), updates, layout), merged, layout=layout)
+        commit_row(spark.range(1).select(F.lit(merged).alias("merged")), f"{staging}/ready")
+    else:
+        merged = ready.merged
+    (_foldered(read_store(spark, merged, layout), layout).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(path))
 
 
 def append_store(path: str, rows: DataFrame, run_id: str | None = None) -> None:
-    """Append rows to the store as new documents, without matching keys."""
-    new_documents(rows, run_id).write.mode("append").partitionBy("record_date").parquet(path)
+    """Append stored totals as new documents, without matching keys."""
+    write_store(new_documents(rows, run_id), path, "append")

@@ -7,6 +7,7 @@ topic is a folder of Parquet files with the record schema, appended to.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +26,26 @@ def publish(messages: DataFrame, target: str, options: dict[str, str] | None = N
 
     A topic folder plays the broker: each writing task is a partition, and
     records get increasing offsets within it, the write time (create time,
-    type 0) and the record schema. Every call writes a new folder of its
-    own under ``target``, so offsets are unique within one publish.
+    type 0) and the record schema. A further call adds its records to the
+    topic, behind the offsets that are there.
     """
     if target == "kafka":
         opts = {**PUBLISH_OPTIONS, **(options or {})}
         messages.select("key", "value", "topic").write.format("kafka").options(**opts).save()
         return
+    try:
+        last = messages.sparkSession.read.parquet(target).select(F.max("offset")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
     records = messages.select(
         "key", "value", "topic",
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
-    records.write.mode("errorifexists").parquet(target)
+    records.write.mode("append").parquet(target)
 
 
 def publish_stream(messages: DataFrame, target: str, checkpoint: str,

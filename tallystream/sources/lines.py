@@ -19,17 +19,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
-def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1,
+def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int | None = 1,
                 landed_as: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """Stream landed files from ``folder``, ``files_per_batch`` files per batch.
+    """Stream landed files from ``folder``, ``files_per_batch`` files per trigger (None: all there are).
 
     Files are taken in modification-time order, each exactly once. Landed
     line tables keep their own file_path and line_no. Raw text files are split
     only at line feeds (a carriage return stays part of the line) and carry
     their path from the file metadata.
     """
-    reader = spark.readStream.options(**(options or {})).option(
-        "maxFilesPerTrigger", str(files_per_batch))
+    reader = spark.readStream.options(**(options or {}))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     if landed_as == "parquet":
         return reader.schema(LINE_SCHEMA).parquet(folder)
     lines = reader.option("lineSep", "\n").text(folder)

@@ -1,12 +1,15 @@
 """The stored totals: one document per (product, date), exported as found.
 
 Every field is read as text or timestamp exactly as stored; coercion into
-typed totals happens in ``operators.store``. A store written by the jobs is
-partitioned by ``record_date`` so that a scan for one day prunes the rest.
+typed totals happens in ``operators.store``. A ``StoreLayout`` describes other
+stores: their fields, keys, and the fields that an upsert sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,13 +25,47 @@ STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
 STORE_KEY = ["product_id", "record_date"]
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored totals with an explicit schema.
+# Folder column of a Parquet store: the day field behind a letter, so that empty and odd texts keep
+# folders of their own. The field itself stays in the files, exactly as stored.
+FOLDER = "stored_day"
+
 
-    The schema keeps ``record_date`` a string even when the store is
-    partitioned by it, so values like ``2025/03/01`` survive unchanged.
+@dataclass(frozen=True)
+class StoreLayout:
+    """What a keyed store holds and how it is reached.
+
+    ``updates`` are the fields that an upsert sets, ``day`` is the key field that cuts a Parquet store
+    into folders, and ``doc_id`` the field, if any, that gets an id made from the keys in new documents.
+    With another format than Parquet, the format's connector does the upsert, as ``options`` tell it.
     """
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
+    schema: T.StructType
+    keys: tuple[str, ...]
+    updates: tuple[str, ...]
+    day: str
+    doc_id: str | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
+
+
+TOTALS = StoreLayout(STORE_SCHEMA, ("product_id", "record_date"), ("total_count", "updated_at"),
+                     day="record_date", doc_id="doc_id")
+
+
+def read_store(spark: SparkSession, path: str, layout: StoreLayout = TOTALS,
+               days: list[str] | None = None) -> DataFrame:
+    """The documents of a store, or only those of some days, whose folders alone are read then."""
+    if layout.format != "parquet":
+        found = spark.read.format(layout.format).options(**layout.options).schema(layout.schema).load()
+        return found if days is None else found.where(F.col(layout.day).isin(days))
+    if days is None:
+        return spark.read.schema(layout.schema).parquet(path).select(*layout.columns)
+    cut = T.StructType([*layout.schema.fields, T.StructField(FOLDER, T.StringType())])
+    return spark.read.schema(cut).parquet(path).where(
+        F.col(FOLDER).isin([f"d{day}" for day in days])).select(*layout.columns)
 
 
 def store_filter(field: str, value: str) -> Column:

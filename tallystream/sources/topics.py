@@ -70,16 +70,14 @@ def from_offsets(records: DataFrame, starts: DataFrame,
 
     ``starts`` has (topic, partition, start_offset) with at most one row per
     topic partition; -2 keeps every record, -1 keeps none, and a partition
-    without a row keeps none (the reset policy is ``latest``). The start
-    table has one row per topic partition, so its size is bounded by the
-    partition count and it is broadcast.
+    without a row keeps none (the reset policy is ``latest``).
     """
     names = topic_names(topics)
     wanted = (starts.where(F.col("topic").isin(names))
               .where(F.col("start_offset") != F.lit(LATEST))
               .select("topic", "partition", "start_offset"))
     kept = records.where(F.col("topic").isin(names)).join(
-        F.broadcast(wanted), ["topic", "partition"], "inner")
+        wanted, ["topic", "partition"], "inner")
     kept = kept.where((F.col("start_offset") == F.lit(EARLIEST))
                       | (F.col("offset") >= F.col("start_offset")))
     return kept.select(*RECORD_COLUMNS)
@@ -120,14 +118,14 @@ def starting_offsets_json(starts: DataFrame, topic_partitions: DataFrame) -> Dat
 
 
 def topic_stream(spark: SparkSession, source: str, *, topics: str | None = None,
-                 options: dict[str, str] | None = None,
+                 options: dict[str, str] | None = None, starts: DataFrame | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of topic records.
 
     ``source`` is either ``kafka`` (``options`` carries
     ``kafka.bootstrap.servers`` and friends, ``topics`` is the comma-separated
-    subscription) or a folder into which topic records land as Parquet files
-    with the record schema. A landed folder is read file by file in arrival
+    subscription, and ``starts`` one start offset for every partition of it) or a folder, or
+    glob path, where topic records land as Parquet files with the record schema. A landed folder is read file by file in arrival
     order, which is how archived topics are replayed.
     """
     opts = dict(options or {})
@@ -135,6 +133,8 @@ def topic_stream(spark: SparkSession, source: str, *, topics: str | None = None,
         reader = spark.readStream.format("kafka").options(**opts)
         if topics is not None:
             reader = reader.option("subscribe", topics)
+        if starts is not None:
+            reader = reader.option("startingOffsets", starting_offsets_json(starts, starts).first()[0])
         return reader.load().select(*RECORD_COLUMNS)
     reader = spark.readStream.schema(RECORD_SCHEMA).options(**opts)
     if max_files_per_trigger is not None:

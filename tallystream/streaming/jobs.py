@@ -1,11 +1,13 @@
 """The streaming jobs.
 
-Product totals: order records → copies removed → decode → (valid)
+Product totals: order records → decode → copies removed → (valid)
 two-second batches → seeded running total with the idle reset → keyed
 upsert into the store; rejected records go to a quarantine table. Topic word count: text records
-from requested offsets → record dump, word counts per one-second batch and
-a ten-row preview. Line word count: landed files, one per batch → word
-counts per file and a ten-row preview.
+from requested offsets → record dump and word counts per one-second batch.
+Line word count: landed files → word counts per file. Previews show ten
+counts of each batch.
+
+No job drops a late record: whatever arrives is counted or set aside.
 
 Every job keeps its checkpoints and the tables it writes under one job
 folder. Sinks are written per micro-batch into a folder named by the batch
@@ -19,9 +21,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.functions.time import floor_to_seconds, utc_date_string
@@ -29,14 +31,13 @@ from tallystream.operators import decode as D
 from tallystream.operators import store as S
 from tallystream.operators import totals as TT
 from tallystream.operators import words as W
+from tallystream.session import commit_row, committed_row
 from tallystream.sinks.store import upsert_store
 from tallystream.sources.store import read_store
 from tallystream.sources.topics import RECORD_KEY
 from tallystream.streaming.state import OUTPUT_SCHEMA, RunningTotalProcessor
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# How late (in event time) a record may arrive and still be counted.
-DEFAULT_LATENESS = "24 hours"
 
 BatchHook = Callable[[int, str], None]
 
@@ -45,14 +46,6 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def _run(query_builder, checkpoint: str, trigger: dict):
     """Start a query; wait for it only when its trigger makes it finish by itself.
 
@@ -73,10 +66,6 @@ class TotalsJobPlan:
     job_dir: str
     store: str
 
-    @property
-    def seed(self) -> str:
-        return f"{self.job_dir}/seed"
-
     @property
     def start(self) -> str:
         return f"{self.job_dir}/start"
@@ -93,27 +82,30 @@ class TotalsJobPlan:
         return f"{self.job_dir}/checkpoints/{name}"
 
     def staging(self, batch_id: int) -> str:
-        """A new staging folder for one attempt at one batch's upsert."""
-        return f"{self.job_dir}/staging/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        """The staging folder of one batch's upsert, where a replay finds what was complete."""
+        return f"{self.job_dir}/staging/batch={batch_id}"
 
 
-def freeze_start(spark: SparkSession, plan: TotalsJobPlan, start: DataFrame,
-                 seeded: bool) -> DataFrame:
+def freeze_start(spark: SparkSession, plan: TotalsJobPlan, start: DataFrame, seeded: bool) -> Row:
     """Fix the job start and the seed once, at the first run of a job.
 
     ``start`` is a one-row frame with ``start_ts`` (the first batch) and
     ``seed_day``. The seed is copied from the store's valid rows of that day
-    beside the checkpoints; later runs reuse the copy, so a restart never
-    seeds again from rows the job itself has written.
+    into the job folder; later runs reuse the copy, so a restart never
+    seeds again from rows the job itself has written. The start, with the
+    place of the seed, is committed last: a run that was stopped before that
+    leaves nothing that a later one would take for complete.
     """
-    if not _exists(spark, plan.start):
-        start.select("start_ts", "seed_day").coalesce(1).write.mode("errorifexists") \
-             .parquet(plan.start)
-    if seeded and not _exists(spark, plan.seed):
-        day = spark.read.parquet(plan.start).select("seed_day").first()[0]
-        typed = S.coerce_store_rows(read_store(spark, plan.store))
-        S.seed_for_day(typed, day).write.mode("errorifexists").parquet(plan.seed)
-    return spark.read.parquet(plan.start)
+    schema = "start_ts timestamp, seed_day string, seed string"
+    fixed = committed_row(spark, plan.start, schema)
+    if fixed is None:
+        start_ts, day = start.select("start_ts", "seed_day").first()
+        seed = f"{plan.job_dir}/seed/{uuid.uuid4().hex[:12]}" if seeded else None
+        if seeded:
+            S.seed_for_day(S.coerce_store_rows(read_store(spark, plan.store)), day).write.parquet(seed)
+        commit_row(spark.createDataFrame([(start_ts, day, seed)], schema), plan.start)
+        fixed = committed_row(spark, plan.start, schema)
+    return fixed
 
 
 def replay_start(records: DataFrame, batch_seconds: int = TT.ORDER_BATCH_SECONDS,
@@ -141,50 +133,39 @@ def replay_start(records: DataFrame, batch_seconds: int = TT.ORDER_BATCH_SECONDS
 def product_totals_stream(records: DataFrame, *, start_us: int | None,
                           seeds: DataFrame | None, idle_seconds: int | None,
                           batch_seconds: int = TT.ORDER_BATCH_SECONDS,
-                          lateness: str = DEFAULT_LATENESS,
                           dedupe_copies: bool = True) -> DataFrame:
     """The emitted totals of a stream of order records (a streaming DataFrame).
 
-    Copies of a record are removed first, on the raw record (a keyed shuffle
-    with state bounded by the watermark); decoding then runs after that
-    shuffle, spread over its partitions.
+    Records are decoded where they are read; only position, batch, product and quantity of valid
+    orders reach the shuffles. Exported archives can hold copies of a record, which are dropped by the
+    positions seen so far, a state that grows with the archive. A live subscription never delivers a
+    position twice within one query: ``dedupe_copies=False`` spares it that state.
     """
-    single = _single_records(records, lateness, dedupe_copies)
-    orders = D.with_decoded_order(single).where("valid").select(
-        floor_to_seconds(F.col("timestamp"), batch_seconds).alias("batch_ts"),
-        "product_id", F.col("prod_num").cast("long").alias("quantity"))
-    keyed = orders.select("product_id", "batch_ts", F.unix_micros("batch_ts").alias("batch_us"),
-                          "quantity").groupBy("product_id")
+    orders = D.with_decoded_order(records).where("valid").select(
+        *RECORD_KEY, "product_id", F.col("prod_num").cast("long").alias("quantity"),
+        F.unix_micros(floor_to_seconds(F.col("timestamp"), batch_seconds)).alias("batch_us"))
+    single = orders.dropDuplicates(RECORD_KEY) if dedupe_copies else orders
     processor = RunningTotalProcessor(idle_seconds, start_us)
     kwargs = {}
     if seeds is not None:
         kwargs["initialState"] = seeds.select("product_id", "total_count").groupBy("product_id")
-    emitted = keyed.transformWithStateInPandas(
-        processor, outputStructType=OUTPUT_SCHEMA, outputMode="Append",
-        timeMode="EventTime" if idle_seconds is not None else "None", **kwargs)
+    emitted = single.select("product_id", "batch_us", "quantity").groupBy("product_id").transformWithStateInPandas(
+        processor, outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None", **kwargs)
     return emitted.select(
         F.timestamp_micros("batch_us").alias("batch_ts"), "product_id", "total_count",
         F.timestamp_micros("idle_since_us").alias("idle_since"), "dropped_total")
 
 
-def _single_records(records: DataFrame, lateness: str, dedupe_copies: bool = True) -> DataFrame:
-    """Each record of a stream once: copies at the same position are dropped.
-
-    Exported archives can hold copies of a record; a live subscription never
-    delivers a position twice within one query, so ``dedupe_copies=False``
-    skips the keyed state (every position of the last ``lateness``) that
-    removing copies needs.
-    """
-    timed = records.withWatermark("timestamp", lateness)
-    return timed.dropDuplicatesWithinWatermark(RECORD_KEY) if dedupe_copies else timed
-
-
-def quarantine_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS,
-                      dedupe_copies: bool = True) -> DataFrame:
+def quarantine_stream(records: DataFrame, dedupe_copies: bool = True) -> DataFrame:
     """Rejected records of a stream, each kept once."""
-    single = _single_records(records, lateness, dedupe_copies)
-    return D.with_decoded_order(single).where(~F.col("valid")).select(
+    rejected = D.with_decoded_order(records).where(~F.col("valid")).select(
         *RECORD_KEY, F.col("timestamp").alias("record_ts"), F.col("value").alias("raw_value"))
+    return rejected.dropDuplicates(RECORD_KEY) if dedupe_copies else rejected
+
+
+def micros(spark: SparkSession, at: datetime | None) -> int | None:
+    """A collected timestamp as epoch microseconds, whatever the zone of this machine."""
+    return spark.range(1).select(F.unix_micros(F.lit(at).cast("timestamp"))).first()[0]
 
 
 def write_totals_batch(spark: SparkSession, plan: TotalsJobPlan, hook: BatchHook | None = None):
@@ -210,7 +191,7 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
                        start: DataFrame, seeded: bool = True,
                        idle_seconds: int | None = TT.IDLE_TIMEOUT_SECONDS,
                        trigger: dict | None = None, hook: BatchHook | None = None,
-                       lateness: str = DEFAULT_LATENESS, dedupe_copies: bool = True) -> list:
+                       dedupe_copies: bool = True) -> list:
     """Run the product-totals job on a stream of order records.
 
     ``records`` is a streaming DataFrame with the record schema (a Kafka
@@ -223,85 +204,87 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
     _use_rocksdb(spark)
     trig = trigger or {"availableNow": True}
     fixed = freeze_start(spark, plan, start, seeded)
-    start_ts = fixed.select(F.unix_micros("start_ts")).first()[0]
-    seeds = spark.read.parquet(plan.seed) if seeded else None
-    rejected = quarantine_stream(records, lateness, dedupe_copies)
+    seeds = spark.read.parquet(fixed.seed) if fixed.seed else None
+    rejected = quarantine_stream(records, dedupe_copies)
     quarantine = _run(rejected.writeStream.format("parquet").option("path", plan.quarantine),
                       plan.checkpoint("quarantine"), trig)
-    emitted = product_totals_stream(records, start_us=start_ts, seeds=seeds,
-                                    idle_seconds=idle_seconds, lateness=lateness,
-                                    dedupe_copies=dedupe_copies)
+    emitted = product_totals_stream(records, start_us=micros(spark, fixed.start_ts), seeds=seeds,
+                                    idle_seconds=idle_seconds, dedupe_copies=dedupe_copies)
     totals = _run(emitted.writeStream.foreachBatch(write_totals_batch(spark, plan, hook)),
                   plan.checkpoint("totals"), trig)
     return [quarantine, totals]
 
 
 def emitted_totals(spark: SparkSession, plan: TotalsJobPlan) -> DataFrame:
-    """Every total the job has emitted, over all its micro-batches."""
-    return spark.read.parquet(plan.emitted).drop("batch_id")
+    """The totals that the job has emitted, one for each product and batch.
+
+    A batch that arrived over several triggers was emitted several times; the last total has it all.
+    """
+    return spark.read.parquet(plan.emitted).groupBy("product_id", "batch_ts").agg(
+        F.max_by("total_count", "batch_id").alias("total_count"))
 
 
 def stored_results(spark: SparkSession, plan: TotalsJobPlan) -> DataFrame:
-    """Per (product, date) touched by the job: the total and time it stored."""
-    return TT.last_total_per_date(
-        emitted_totals(spark, plan).select("batch_ts", "product_id", "total_count")).select(
-        "product_id", "record_date", "total_count", "updated_at")
+    """The stored total and time of each (product, date) that the job has written, read from the store."""
+    touched = emitted_totals(spark, plan).select(
+        "product_id", utc_date_string(F.col("batch_ts")).alias("record_date")).distinct()
+    stored = S.coerce_store_rows(read_store(spark, plan.store)).join(touched, ["product_id", "record_date"], "left_semi")
+    return stored.select("product_id", "record_date", "total_count", "updated_at").distinct()
 
 
 # ---------------------------------------------------------------- word counts
 
-def write_word_batch(spark: SparkSession, out_dir: str, batch_cols: list[str],
-                     tokens_of: Callable[[DataFrame], DataFrame],
+def write_word_batch(out_dir: str, batch_cols: list[str], tokens_of: Callable[[DataFrame], DataFrame],
                      dump_of: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch sink of a word count: counts, preview and optional dump.
+    """foreachBatch sink of a word count: what this trigger adds to the counts, and the optional dump.
 
-    The micro-batch is persisted because it feeds two or three outputs;
-    each output is written to a folder named by the batch id.
+    Each output goes to a folder named by the trigger's id, which a replay replaces.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if dump_of is not None:
-                dump_of(batch).write.mode("overwrite").parquet(
-                    f"{out_dir}/dump/batch_id={batch_id}")
-            counts = W.word_counts(tokens_of(batch), batch_cols)
-            counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
-            written = spark.read.parquet(f"{out_dir}/counts/batch_id={batch_id}")
-            W.preview(written, batch_cols[0]).write.mode("overwrite").parquet(
-                f"{out_dir}/preview/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        if dump_of is not None:
+            dump_of(batch).write.mode("overwrite").parquet(f"{out_dir}/dump/batch_id={batch_id}")
+        counts = W.word_counts(tokens_of(batch), batch_cols)
+        counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
     return sink
 
 
-def run_line_word_count(spark: SparkSession, lines: DataFrame, out_dir: str,
-                        trigger: dict | None = None):
-    """Count words per landed file; ``lines`` streams one file per batch."""
+def counted_words(spark: SparkSession, out_dir: str, batch_col: str) -> DataFrame:
+    """The counts of a word count job so far, one row per batch and word.
+
+    A batch whose records came over several triggers has a part of its counts in each.
+    """
+    return folder_table(spark, f"{out_dir}/counts").groupBy(batch_col, "word").agg(
+        F.sum("word_count").alias("word_count"))
+
+
+def word_preview(spark: SparkSession, out_dir: str, batch_col: str) -> DataFrame:
+    """Up to ten counts of each batch so far, for watching a job."""
+    return W.preview(counted_words(spark, out_dir, batch_col), batch_col)
+
+
+def run_line_word_count(lines: DataFrame, out_dir: str, trigger: dict | None = None):
+    """Count words per landed file, the batch of this job, however the stream is cut."""
     def tokens_of(batch: DataFrame) -> DataFrame:
         return W.tokenize_lines(batch, keep=["file_path"])
-    sink = write_word_batch(spark, out_dir, ["file_path"], tokens_of)
+    sink = write_word_batch(out_dir, ["file_path"], tokens_of)
     return _run(lines.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint",
                 trigger or {"availableNow": True})
 
 
-def run_topic_word_count(spark: SparkSession, records: DataFrame, out_dir: str,
-                         trigger: dict | None = None,
+def run_topic_word_count(records: DataFrame, out_dir: str, trigger: dict | None = None,
                          batch_seconds: int = W.WORD_BATCH_SECONDS):
     """Dump every record and count words per one-second batch of the topic."""
     def tokens_of(batch: DataFrame) -> DataFrame:
         return W.tokenize_trimmed(W.record_batches(batch, batch_seconds), keep=["batch_ts"])
-    sink = write_word_batch(spark, out_dir, ["batch_ts"], tokens_of, W.record_dump)
+    sink = write_word_batch(out_dir, ["batch_ts"], tokens_of, W.record_dump)
     return _run(records.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint",
                 trigger or {"availableNow": True})
 
 
-def run_line_source(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
-    """Land each streamed file's lines with its batch number (1, 2, 3...)."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.select("file_path", "line_no",
-                                F.lit(batch_id + 1).cast("long").alias("batch_no"), "value")
-        numbered.write.mode("overwrite").parquet(f"{out_dir}/lines/batch_id={batch_id}")
-    _run(lines.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint", {"availableNow": True})
+def run_line_source(lines: DataFrame, out_dir: str, trigger: dict | None = None):
+    """Land every streamed line once, with its file and the file's time."""
+    landed = lines.writeStream.format("parquet").option("path", f"{out_dir}/lines")
+    return _run(landed, f"{out_dir}/checkpoint", trigger or {"availableNow": True})
 
 
 def folder_table(spark: SparkSession, path: str) -> DataFrame:

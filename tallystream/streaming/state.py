@@ -4,8 +4,9 @@ Built-in streaming aggregates cannot drop a key's total after it has been
 idle, and ``applyInPandasWithState`` takes no initial state, so the running
 total is a ``transformWithStateInPandas`` processor. Each key keeps one
 value: its total and the batch time it was last renewed. The idle rule is
-checked when a key's next batch arrives; an event-time timer only frees
-the state of keys that have gone idle.
+checked when a key's next batch arrives. No watermark and no timer is set, as
+either would drop orders that arrive late; the state grows with the number of
+keys, by two numbers each.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 # of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MICROS_PER_MILLI = 1_000
 MICROS_PER_SECOND = 1_000_000
 
 STATE_SCHEMA = T.StructType([
@@ -45,9 +45,11 @@ class RunningTotalProcessor(StatefulProcessor):
     """Emit carried + batch sum for every (key, batch) of the input.
 
     Input rows carry ``batch_us`` (the batch time in epoch microseconds) and
-    ``quantity``; rows of one batch are summed first. A carried total is
+    ``quantity``; rows of one batch are summed as they are read, so memory
+    grows with a key's batches, not with its rows. A carried total is
     dropped when the key's previous batch lies more than ``idle_seconds``
-    earlier. Seeds arrive as initial state (``total_count``) and count as
+    earlier. Totals count arrivals: a row of a batch before the key's last
+    one joins that last batch, whose total is emitted again. Seeds arrive as initial state (``total_count``) and count as
     renewed at ``start_us``.
     """
 
@@ -56,44 +58,38 @@ class RunningTotalProcessor(StatefulProcessor):
         self.start_us = start_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
         self.state = handle.getValueState("running_total", STATE_SCHEMA)
 
-    def _renew(self, total: int, last_us: int) -> None:
-        # One state write and one timer per key per micro-batch. Earlier
-        # timers of the key are left in place: when they fire they find the
-        # key renewed since and keep its state.
-        self.state.update((total, last_us))
-        if self.idle_us is not None:
-            self.handle.registerTimer((last_us + self.idle_us) // MICROS_PER_MILLI + 1)
-
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = list(rows)
-        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        times = batch["batch_us"].to_numpy(dtype=np.int64)
-        quantities = batch["quantity"].to_numpy(dtype=np.int64)
-        order = np.argsort(times, kind="stable")
-        batches, first = np.unique(times[order], return_index=True)
-        sums = np.add.reduceat(quantities[order], first)
         current = self.state.get()
         total, last_us = current if current is not None else (None, None)
+        sums: dict[int, int] = {}
+        for frame in rows:
+            times = frame["batch_us"].to_numpy(dtype=np.int64)
+            if last_us is not None:
+                times = np.maximum(times, last_us)
+            found, place = np.unique(times, return_inverse=True)
+            added = np.zeros(len(found), dtype=np.int64)
+            np.add.at(added, place, frame["quantity"].to_numpy(dtype=np.int64))
+            for at, quantity in zip(found.tolist(), added.tolist()):
+                sums[at] = sums.get(at, 0) + quantity
+        batches = sorted(sums)
         n = len(batches)
         totals = np.empty(n, dtype=np.int64)
         idle_since = [None] * n
         dropped = [None] * n
-        for i in range(n):
-            at = int(batches[i])
+        for i, at in enumerate(batches):
             if total is None:
                 total = 0
             elif self.idle_us is not None and at - last_us > self.idle_us:
                 idle_since[i], dropped[i] = last_us, total
                 total = 0
-            total += int(sums[i])
+            total += sums[at]
             totals[i] = total
             last_us = at
-        self._renew(total, last_us)
+        self.state.update((total, last_us))
         yield pd.DataFrame({
-            "batch_us": batches.astype(np.int64),
+            "batch_us": np.array(batches, dtype=np.int64),
             "product_id": np.full(n, key[0], dtype=object),
             "total_count": totals,
             "idle_since_us": pd.array(idle_since, dtype="Int64"),
@@ -101,17 +97,7 @@ class RunningTotalProcessor(StatefulProcessor):
         })
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        seed = int(initialState["total_count"].iloc[0])
-        self._renew(seed, self.start_us)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        current = self.state.get()
-        if current is not None:
-            _, last_us = current
-            if (expiredTimerInfo.getExpiryTimeInMs() * MICROS_PER_MILLI
-                    > last_us + self.idle_us):
-                self.state.clear()
-        return iter([])
+        self.state.update((int(initialState["total_count"].iloc[0]), self.start_us))
 
     def close(self) -> None:
         pass

@@ -24,9 +24,10 @@ def test_table_plans_stay_in_the_jvm(spark, data_dir):
 def test_store_scan_for_one_day_prunes_partitions(spark, data_dir):
     work = tempfile.mkdtemp(prefix="plan-", dir=os.environ.get("TMPDIR", "/tmp"))
     write_store(read_store(spark, f"{data_dir}/sf0.001/total_store.parquet"), f"{work}/store")
-    scan = S.scan_store(read_store(spark, f"{work}/store"), store_filter("record_date", "2025-03-03"))
+    one_day = read_store(spark, f"{work}/store", days=["2025-03-03"])
+    scan = S.scan_store(one_day, store_filter("record_date", "2025-03-03"))
     text = _plan(scan)
-    assert "PartitionFilters: [(record_date#" in text and "= 2025-03-03)" in text
+    assert "PartitionFilters: [isnotnull(stored_day#" in text and "= d2025-03-03)" in text
     assert scan.count() > 0
 
 

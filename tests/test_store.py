@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from tallystream.operators import store as S
 from tallystream.sinks.store import append_store, upsert_store, write_store
 from tallystream.sources.store import STORE_SCHEMA, read_store
@@ -102,3 +104,54 @@ def test_totals_diff_statuses(spark):
         ("k", "2018-11-26"): ("differs", 3, 1),
         ("n", "2018-11-26"): ("missing", None, None),
     }
+
+
+def test_empty_and_odd_dates_stay_as_they_are(spark):
+    work = tempfile.mkdtemp(prefix="odd-dates-")
+    odd = [(f"o{i}", "p", "1", None, day) for i, day in enumerate(["", " ", "2025/03/01", None, "a=b"])]
+    store = _store(spark).union(spark.createDataFrame(odd, _store(spark).schema))
+    write_store(store, f"{work}/store")
+    upsert_store(spark, f"{work}/store", _updates(spark), f"{work}/staging")
+    kept = read_store(spark, f"{work}/store").where("doc_id LIKE 'o%'").collect()
+    assert sorted(map(tuple, kept)) == odd
+
+
+def test_upsert_stopped_while_it_replaces_days_loses_nothing(spark, monkeypatch):
+    from tallystream.sinks import store as sink
+
+    work = tempfile.mkdtemp(prefix="stopped-upsert-")
+    write_store(_store(spark), f"{work}/store")
+    write_store(_store(spark), f"{work}/expected")
+    upsert_store(spark, f"{work}/expected", _updates(spark), f"{work}/staging1")
+
+    real = sink.commit_row
+
+    def stop(*args):
+        real(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sink, "commit_row", stop)
+    with pytest.raises(RuntimeError):
+        upsert_store(spark, f"{work}/store", _updates(spark), f"{work}/staging2")
+    monkeypatch.undo()
+    # The stop came when a day that the updates touch was gone already.
+    os.rename(f"{work}/store/stored_day=d2018-11-26", f"{work}/taken-away")
+    upsert_store(spark, f"{work}/store", _updates(spark), f"{work}/staging2")
+    stored, expected = (sorted(map(tuple, read_store(spark, f"{work}/{n}").collect()), key=str) for n in ("store", "expected"))
+    assert stored == expected
+
+
+def test_upsert_by_other_keys_and_fields(spark):
+    from pyspark.sql import types as T
+
+    from tallystream.sources.store import StoreLayout
+
+    layout = StoreLayout(T.StructType.fromDDL("shop string, day string, orders long, note string"), ("shop", "day"),
+                         ("orders",), day="day")
+    work = tempfile.mkdtemp(prefix="own-store-")
+    write_store(spark.createDataFrame([("s", "d1", 1, "kept"), ("t", "d1", 2, "same")], layout.schema), f"{work}/store",
+                layout=layout)
+    updates = spark.createDataFrame([("s", "d1", 5), ("s", "d2", 7)], "shop string, day string, orders int")
+    upsert_store(spark, f"{work}/store", updates, f"{work}/staging", layout)
+    assert sorted(map(tuple, read_store(spark, f"{work}/store", layout).collect())) == [
+        ("s", "d1", 5, "kept"), ("s", "d2", 7, None), ("t", "d1", 2, "same")]

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallystream.plans.words import with_file_numbers
 from tallystream.sinks.store import write_store
 from tallystream.sources.lines import LINE_SCHEMA, line_stream
 from tallystream.sources.store import STORE_SCHEMA, read_store
@@ -125,14 +126,14 @@ def test_line_word_count_counts_each_file_alone(spark):
     for i, lines in enumerate(files):
         rows = [(f"f{i}", n + 1, dt.datetime(2025, 3, 3, i), v) for n, v in enumerate(lines)]
         _land(spark, f"{work}/landing", i, rows, LINE_SCHEMA)
-    J.run_line_word_count(spark, line_stream(spark, f"{work}/landing"), f"{work}/out")
-    counts = sorted(map(tuple, J.folder_table(spark, f"{work}/out/counts").collect()))
+    J.run_line_word_count(line_stream(spark, f"{work}/landing"), f"{work}/out")
+    counts = sorted(map(tuple, J.counted_words(spark, f"{work}/out", "file_path").collect()))
     assert counts == [("f0", "", 1), ("f0", "a", 2), ("f0", "b", 1), ("f0", "b\r", 1),
                       ("f1", "a", 1)]
-    J.run_line_source(spark, line_stream(spark, f"{work}/landing"), f"{work}/src")
-    numbers = {(r.file_path, r.batch_no) for r in J.folder_table(spark, f"{work}/src/lines").collect()}
-    assert numbers == {("f0", 1), ("f1", 2)}
-    assert spark.read.parquet(f"{work}/out/preview").where(F.col("word_count") > 0).count() == 5
+    J.run_line_source(line_stream(spark, f"{work}/landing"), f"{work}/src")
+    landed = with_file_numbers(spark.read.parquet(f"{work}/src/lines"))
+    assert {(r.file_path, r.batch_no) for r in landed.collect()} == {("f0", 1), ("f1", 2)}
+    assert J.word_preview(spark, f"{work}/out", "file_path").count() == 5
 
 
 def test_text_landing_keeps_carriage_returns(spark):
@@ -143,8 +144,8 @@ def test_text_landing_keeps_carriage_returns(spark):
     with open(f"{work}/landing/a.txt", "wb") as f:
         f.write("x y\r\n﻿z\n\n".encode())
     lines = line_stream(spark, f"{work}/landing", landed_as="text")
-    J.run_line_word_count(spark, lines, f"{work}/out")
-    counts = {(r.word, r.word_count) for r in J.folder_table(spark, f"{work}/out/counts").collect()}
+    J.run_line_word_count(lines, f"{work}/out")
+    counts = {(r.word, r.word_count) for r in J.counted_words(spark, f"{work}/out", "file_path").collect()}
     assert counts == {("x", 1), ("y\r", 1), ("﻿z", 1), ("", 1)}
     stream = line_stream(spark, f"{work}/landing", landed_as="text")
     publish_stream(as_messages(stream, F.col("value"), "message"), f"{work}/topic", f"{work}/ck")
@@ -189,3 +190,51 @@ def test_event_batches_streamed_one_by_one_match_the_table_form(spark, data_dir)
     table = {tuple(r) for r in shared.events_stream_totals(spark, tables).collect()}
     assert len(starts) == 6 and len(table) == 490
     assert sorted(seen) == sorted(table)
+
+
+def _run_in_parts(spark, parts):
+    """The store's totals after orders, as (time, product, quantity), arrived in these parts."""
+    work, plan = _plan(spark)
+    start = spark.createDataFrame([(dt.datetime(2018, 11, 26, 8), "2018-11-26")], "start_ts timestamp, seed_day string")
+    offset = 0
+    for i, part in enumerate(parts):
+        rows = []
+        for at, product, quantity in part:
+            value = b"{bad" if product is None else json.dumps({"productId": product, "prodNum": quantity}).encode()
+            rows.append((None, value, "orders", 0, offset, at.replace(tzinfo=UTC), 1))
+            offset += 1
+        _land(spark, f"{work}/landing", i, rows, RECORD_SCHEMA)
+    J.run_product_totals(spark, topic_stream(spark, f"{work}/landing", max_files_per_trigger=1), plan, start=start)
+    totals = {(r.product_id, r.record_date): r.total_count for r in J.stored_results(spark, plan).collect()}
+    return totals, spark.read.schema("offset long").parquet(plan.quarantine).count()
+
+
+def test_totals_do_not_depend_on_the_triggers(spark):
+    day = dt.datetime(2018, 11, 26, 10)
+    orders = [(day + dt.timedelta(seconds=s), p, q) for s, p, q in [
+        (0, "a", 1), (0.5, "b", 2), (1, "a", 4), (1.5, "a", 8), (3, None, 0), (50_000, "a", 16), (90_000, "b", 3), (140_000, "a", 5)]]
+    whole = _run_in_parts(spark, [orders])
+    assert whole == ({("a", "2018-11-26"): 39, ("b", "2018-11-26"): 2, ("a", "2018-11-28"): 5, ("b", "2018-11-27"): 3}, 1)
+    assert _run_in_parts(spark, [orders[:3], orders[3:4], orders[4:6], orders[6:]]) == whole
+
+
+def test_late_records_count_and_never_reset_a_total(spark):
+    at = dt.datetime(2018, 11, 27, 10)
+    late = at - dt.timedelta(hours=30)
+    totals, rejected = _run_in_parts(spark, [[(at, "x", 5)], [(at + dt.timedelta(hours=9), "y", 1)],
+                                             [(late, "x", 1), (late, None, 0), (late, "z", 2)],
+                                             [(at + dt.timedelta(hours=10), "x", 1)]])
+    assert totals[("x", "2018-11-27")] == 7 and totals[("z", "2018-11-26")] == 2
+    assert rejected == 1
+
+
+def test_tables_of_part_files_stream_like_single_files(spark, data_dir):
+    from tallystream.plans import jobs
+
+    work = tempfile.mkdtemp(prefix="part-files-")
+    for name in ("order_log", "message_log", "line_files", "total_store", "start_offsets"):
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        table.repartition(3).write.parquet(f"{work}/{name}.parquet")
+    for job in (jobs.product_totals_job, jobs.topic_word_count_job, jobs.line_word_count_job, jobs.line_source):
+        single, parts = (sorted(map(tuple, job(spark, d).collect())) for d in (f"{data_dir}/sf0.001", work))
+        assert single == parts and single
