@@ -287,3 +287,21 @@ def resent_orders(records: DataFrame) -> DataFrame:
     return grouped.where("times_sent > 1").select(
         "topic", "partition", "first_offset", "times_sent", "product_id",
         (F.col("prod_num") * (F.col("times_sent") - 1)).alias("extra_quantity"))
+
+
+def readable_quantities(records: DataFrame) -> DataFrame:
+    """Position, time, product and quantity of every distinct record that gives both.
+
+    Those are the valid orders and, with ``valid`` false, the rejected ones whose faults lie in fields
+    that totals do not use: any other names, a bad fee or a bad time.
+    """
+    text = F.col("value").cast("string")
+    checked = with_decoded_order(records).select(*RECORD_KEY, "timestamp", "value", "valid")
+    parsed = _parse_stage(checked, "value", O.ORDER_FIELDS)
+    quantity, fits = O.to_quantity(F.col("_parsed").getField("prodNum"))
+    product = F.col("_parsed").getField("productId")
+    readable = (F.is_valid_utf8(text) & O.is_json_object_text(text) & product.isNotNull() & fits
+                & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull() & _filter_fence())
+    return parsed.where(F.coalesce(readable, F.lit(False))).select(
+        *RECORD_KEY, F.col("timestamp").alias("record_ts"), "valid",
+        product.alias("product_id"), quantity.alias("prod_num")).distinct()

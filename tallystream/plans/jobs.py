@@ -12,19 +12,23 @@ import contextlib
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tallystream.functions.time import floor_to_seconds, utc_date_string
 from tallystream.operators import decode as D
 from tallystream.operators import totals as TT
 from tallystream.plans import table_path
 from tallystream.plans.orders import ORDER_TOPICS
 from tallystream.plans.store import init_store
 from tallystream.plans.words import with_file_numbers
-from tallystream.session import new_run_dir
-from tallystream.sinks.store import upsert_store
+from tallystream.session import materialize, new_run_dir
+from tallystream.sinks.store import upsert_store, write_store
 from tallystream.sinks.topics import as_messages, publish
 from tallystream.sources import topics as TP
 from tallystream.sources.lines import line_stream, read_lines
+from tallystream.sources.store import StoreLayout, read_store
 from tallystream.streaming import jobs as J
+from tallystream.streaming.keyed import run_keyed_sums
 
 
 def landed_table(tables_dir: str, name: str) -> str:
@@ -131,6 +135,55 @@ def product_totals_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.stored_results(spark, plan)
 
 
+def quarantine_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the quarantined orders that give product and quantity; return the totals that change.
+
+    The store first gets the totals of the valid orders and then those of all readable ones, by the same
+    rules. What stays unreadable is written beside it, with its bytes.
+    """
+    plan = new_totals_plan(spark, tables_dir, "quarantine-replay")
+    records = order_records(spark, tables_dir)
+    run_totals_backfill(spark, records, plan, start=J.replay_start(records))
+    old = J.stored_results(spark, plan).select("product_id", "record_date", F.col("total_count").alias("old_count"))
+
+    readable = materialize(D.readable_quantities(records))
+    seeds = spark.read.parquet(J.committed_start(spark, plan).seed)
+    sums = TT.batch_product_sums(TT.product_quantities(readable))
+    new = TT.last_total_per_date(TT.carry_totals(sums, idle_seconds=TT.IDLE_TIMEOUT_SECONDS, seeds=seeds))
+    compared = new.join(old, ["product_id", "record_date"], "left")
+    changed = materialize(compared.where(~F.col("total_count").eqNullSafe(F.col("old_count"))))
+    upsert_store(spark, plan.store, changed, new_run_dir(spark, "replay-staging"))
+    rejected = spark.read.parquet(plan.quarantine)
+    rejected.join(readable, TP.RECORD_KEY, "left_anti").write.parquet(f"{plan.job_dir}/unreadable")
+    return changed.select("product_id", "record_date", "old_count", F.col("total_count").alias("new_count"))
+
+
+#: Sales per store and day, kept by the store's own keys.
+SALES = StoreLayout(
+    T.StructType([T.StructField("store_id", T.StringType()), T.StructField("record_date", T.StringType()),
+                  T.StructField("orders", T.LongType()), T.StructField("quantity", T.LongType()),
+                  T.StructField("fee_total", T.DoubleType()), T.StructField("updated_at", T.TimestampType())]),
+    keys=("store_id", "record_date"), updates=("orders", "quantity", "fee_total", "updated_at"), day="record_date")
+
+
+def store_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming orders, quantity and fees per store and day, upserted into a store of their own."""
+    run = new_run_dir(spark, "store-sales")
+    write_store(spark.createDataFrame([], SALES.schema), f"{run}/store", layout=SALES)
+    decoded = D.decoded_rows(archived_topic_stream(spark, tables_dir, "order_log", ORDER_TOPICS))
+    usable = F.col("valid") & F.col("store_id").isNotNull()
+    sales = decoded.where(usable).select(
+        *TP.RECORD_KEY, "store_id", utc_date_string(F.col("record_ts")).alias("record_date"),
+        F.lit(1).alias("orders"), F.col("prod_num").cast("long").alias("quantity"), F.col("prod_fee").alias("fee_total"),
+        floor_to_seconds(F.col("record_ts"), TT.ORDER_BATCH_SECONDS).alias("updated_at")).dropDuplicates(TP.RECORD_KEY)
+    set_aside = decoded.where(~usable).select(*D.ORDER_OUTPUT, "raw_value").dropDuplicates(TP.RECORD_KEY)
+    set_aside.writeStream.format("parquet").option("path", f"{run}/quarantine").option(
+        "checkpointLocation", f"{run}/checkpoints/quarantine").trigger(availableNow=True).start().awaitTermination()
+    how = {"orders": "sum", "quantity": "sum", "fee_total": "sum", "updated_at": "max"}
+    run_keyed_sums(spark, sales, run, f"{run}/store", SALES, how)
+    return read_store(spark, f"{run}/store", SALES)
+
+
 def run_order_ingest(records: DataFrame, valid_path: str, rejected_path: str) -> None:
     """Split every distinct record into a valid-orders and a rejected table.
 

@@ -24,9 +24,10 @@ def as_messages(values: DataFrame, value: Column, topic: str) -> DataFrame:
 def publish(messages: DataFrame, target: str, options: dict[str, str] | None = None) -> None:
     """Publish messages to Kafka (``target="kafka"``) or to a topic folder.
 
+    A ``timestamp`` column gives the create times in a topic folder; Kafka's writer sets its own.
     A topic folder plays the broker: each writing task is a partition, and
     records get increasing offsets within it, the write time (create time,
-    type 0) and the record schema. A further call adds its records to the
+    type 0), if they have none, and the record schema. A further call adds its records to the
     topic, behind the offsets that are there.
     """
     if target == "kafka":
@@ -43,7 +44,7 @@ def publish(messages: DataFrame, target: str, options: dict[str, str] | None = N
         "key", "value", "topic",
         F.spark_partition_id().alias("partition"),
         (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        (F.col("timestamp") if "timestamp" in messages.columns else F.current_timestamp()).alias("timestamp"),
         F.lit(0).alias("timestampType"))
     records.write.mode("append").parquet(target)
 

@@ -39,6 +39,8 @@ from tallystream.streaming.state import OUTPUT_SCHEMA, RunningTotalProcessor
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+START_SCHEMA = "start_ts timestamp, seed_day string, seed string"
+
 BatchHook = Callable[[int, str], None]
 
 
@@ -86,6 +88,11 @@ class TotalsJobPlan:
         return f"{self.job_dir}/staging/batch={batch_id}"
 
 
+def committed_start(spark: SparkSession, plan: TotalsJobPlan) -> Row | None:
+    """The fixed start of a job: first batch, seed day and where the seed is; None before the first run."""
+    return committed_row(spark, plan.start, START_SCHEMA)
+
+
 def freeze_start(spark: SparkSession, plan: TotalsJobPlan, start: DataFrame, seeded: bool) -> Row:
     """Fix the job start and the seed once, at the first run of a job.
 
@@ -96,15 +103,14 @@ def freeze_start(spark: SparkSession, plan: TotalsJobPlan, start: DataFrame, see
     place of the seed, is committed last: a run that was stopped before that
     leaves nothing that a later one would take for complete.
     """
-    schema = "start_ts timestamp, seed_day string, seed string"
-    fixed = committed_row(spark, plan.start, schema)
+    fixed = committed_start(spark, plan)
     if fixed is None:
         start_ts, day = start.select("start_ts", "seed_day").first()
         seed = f"{plan.job_dir}/seed/{uuid.uuid4().hex[:12]}" if seeded else None
         if seeded:
             S.seed_for_day(S.coerce_store_rows(read_store(spark, plan.store)), day).write.parquet(seed)
-        commit_row(spark.createDataFrame([(start_ts, day, seed)], schema), plan.start)
-        fixed = committed_row(spark, plan.start, schema)
+        commit_row(spark.createDataFrame([(start_ts, day, seed)], START_SCHEMA), plan.start)
+        fixed = committed_start(spark, plan)
     return fixed
 
 
