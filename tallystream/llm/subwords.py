@@ -21,7 +21,7 @@ from tallystream.llm.token_counts import SPACE, normal_pieces
 
 KEY = "_row_key"
 #: Distinct words whose lattices are in memory together.
-WORDS_AT_ONCE = 25_000
+WORDS_AT_ONCE = 12_000
 
 
 def piece_weights(processor: sentencepiece.SentencePieceProcessor, sharpness: float) -> dict[str, tuple[int, float]]:
@@ -209,7 +209,7 @@ def encode_sampled(
 
         return compute
 
-    return append_columns(keyed, text, {output: T.ArrayType(T.IntegerType())}, prepare, 6 << 20).drop(KEY)
+    return append_columns(keyed, text, {output: T.ArrayType(T.IntegerType())}, prepare, 4 << 20).drop(KEY)
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids", output: str = "decoded") -> DataFrame:
