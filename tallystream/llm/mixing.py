@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallystream.llm.text_batches import quoted, unit_hash
 
 ROUNDS = 6
-#: Stands for null and for every value that has no target.
-OTHER = "other"
+#: Class of null and of every value that has no target.
+OTHER = ""
 
 #: Forms of a text by its most characters; anything longer is a long read.
 FORMS = {"note": 1000, "article": 4000}
@@ -40,16 +40,21 @@ def rake(cells: DataFrame, goals: list[str], classes: list[str], rounds: int = R
     """``cells`` with the product of their classes' fitted scales as ``scale``, 1 at most.
 
     A cell is a combination of classes with its ``tokens``; each class column has a column of goals.
+    A class whose goal is null keeps its share of the tokens, and the goals of the others share the rest.
     There are at most as many cells as combinations of the targets, so one task holds them all and no
     turn needs a shuffle.
     """
     everything = Window.partitionBy()
     raked = cells.coalesce(1).withColumn("scale", F.lit(1.0))
     for goal, name in zip(goals, classes):
-        # Targets of classes that no cell has go to the other classes.
-        share = F.sum(F.col(goal) / F.col("_cells")).over(everything)
-        raked = raked.withColumn("_cells", F.count("*").over(Window.partitionBy(name)))
-        raked = raked.withColumn(goal, F.col(goal) / share).drop("_cells")
+        own = Window.partitionBy(name)
+        raked = raked.withColumns({"_cells": F.count("*").over(own), "_tokens": F.sum("tokens").over(own)})
+        every = F.sum("tokens").over(everything)
+        # Goals of classes that no cell has go to the other classes.
+        named = F.sum(F.col(goal) / F.col("_cells")).over(everything)
+        free = F.sum(F.when(F.col(goal).isNotNull(), F.col("tokens")).otherwise(0.0)).over(everything) / every
+        share = F.coalesce(F.col(goal) / named * free, F.col("_tokens") / every)
+        raked = raked.withColumn(goal, share).drop("_cells", "_tokens")
     for _ in range(rounds):
         for goal, name in zip(goals, classes):
             now = F.sum(F.col("tokens") * F.col("scale")).over(Window.partitionBy(name))
@@ -64,7 +69,8 @@ def sample_mixture(
     """The sampled rows of ``docs``, with the chance that each had.
 
     ``targets`` gives each attribute's wanted share of tokens by class; shares are divided by their sum.
-    Null and values without a target form the class ``other``, which takes part only if it has a target.
+    Null and values without a target together keep the share of tokens that they have, and a target of 0
+    leaves a class out.
     The chances are as large as they can be while the expected shares hold exactly, so the scarcest class
     loses nothing. Classes that the documents lack are left out of the targets. Rows without tokens carry
     no weight and are never sampled. A row is drawn by a hash of its key: rows with equal keys stay or go
@@ -74,9 +80,8 @@ def sample_mixture(
     classes, goals = [f"_class{k}" for k in range(len(names))], [f"_goal{k}" for k in range(len(names))]
 
     def labelled(name: str) -> Column:
-        """The row's class, or null if it takes no part."""
-        value, known = attributes[name].cast("string"), [*map(str, targets[name])]
-        return F.when(value.isin(known), value).otherwise(F.lit(OTHER if OTHER in known else None))
+        value = attributes[name].cast("string")
+        return F.when(value.isin([*map(str, targets[name])]), value).otherwise(F.lit(OTHER))
 
     def goal(name: str, column: str) -> Column:
         shares = [F.lit(x) for label, share in targets[name].items() for x in (str(label), float(share))]
@@ -85,10 +90,10 @@ def sample_mixture(
     kept = docs.select(*(quoted(c) for c in docs.columns if c.lower() != chance.lower()))
     marked = kept.select(F.struct("*").alias("_row"), tokens.alias("tokens"),
                          *(labelled(n).alias(c) for n, c in zip(names, classes)))
-    usable = marked.where(F.col("tokens") > 0).dropna(subset=classes)
+    usable = marked.where(F.col("tokens") > 0)
     cells = usable.groupBy(classes).agg(F.sum("tokens").cast("double").alias("tokens"))
     cells = cells.withColumns({g: goal(n, c) for g, n, c in zip(goals, names, classes)})
-    wanted = cells.where(" AND ".join(f"{g} > 0" for g in goals))
+    wanted = cells.where(" AND ".join(f"coalesce({g} > 0, true)" for g in goals))
     chances = rake(wanted, goals, classes, rounds).drop("tokens").withColumnRenamed("scale", chance)
     drawn = usable.join(chances, classes)
     drawn = drawn.where(unit_hash(F.col("_row")[key], F.lit(seed), F.lit("mixture")) < F.col(chance))

@@ -61,12 +61,25 @@ def test_expected_shares_meet_the_targets(spark):
     assert drawn["a"] / sum(drawn.values()) == pytest.approx(0.5, abs=0.05)
 
 
-def test_rows_without_target_or_tokens_take_no_part(spark):
+def test_rows_without_target_keep_their_share(spark):
+    rows = mixture_rows(spark).withColumn("lang", F.when(F.col("doc_id") % 5 > 0, F.col("lang")))
+    targets = {"source": {"a": 1}, "lang": {"en": 3, "de": 1}}
+    words = word_count(F.col("text"))
+    sampled = sample_mixture(rows, attributes(), targets, words)
+    chances = sampled.groupBy("source", "lang").agg(F.first("chance").alias("w"))
+    same = [rows[c].eqNullSafe(chances[c]) for c in ("source", "lang")]
+    weighed = rows.drop("chance").join(chances, same).groupBy(rows["lang"]).agg(F.sum(words * F.col("w")), F.sum(words)).collect()
+    whole, before = sum(r[1] for r in weighed), sum(r[2] for r in weighed)
+    shares = {r[0]: (r[1] / whole, r[2] / before) for r in weighed}
+    none = shares[None][1]
+    assert shares[None][0] == pytest.approx(none, abs=1e-3)
+    assert (shares["en"][0], shares["de"][0]) == pytest.approx((0.75 * (1 - none), 0.25 * (1 - none)), abs=1e-3)
+
+
+def test_rows_without_tokens_take_no_part(spark):
     schema = "doc_id long, source string, lang string, text string"
-    rows = spark.createDataFrame([(1, None, "en", "x"), (2, "a", "en", None), (3, "a", "en", ""), (4, "a", "en", "x y"),
-                                  (4, "a", "en", "x y")], schema)
+    rows = spark.createDataFrame([(1, None, "en", None), (2, "a", "de", ""), (4, "a", "en", "x y"), (4, "a", "en", "x y")], schema)
     words = word_count(F.col("text"))
     assert [r.doc_id for r in sample_mixture(rows, attributes(), TARGETS, words).collect()] == [4, 4]
-    with_other = TARGETS | {"source": {"a": 1, "other": 1}}
-    assert {r.doc_id for r in sample_mixture(rows, attributes(), with_other, words).collect()} >= {1}
+    assert sample_mixture(rows, attributes(), {"lang": {"en": 0, "de": 1}}, words).count() == 0
     assert sample_mixture(rows.limit(0), attributes(), TARGETS, words).count() == 0
