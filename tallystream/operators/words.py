@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.text import space_tokens, trimmed_space_tokens, utf8_text
 from tallystream.functions.time import SECONDS_PER_DAY, floor_to_seconds
-from tallystream.operators.sequence import running_sum_in_order
+from tallystream.operators.sequence import number_in_order, running_sum_in_order
 
 # Micro-batch length of the topic word count, in seconds.
 WORD_BATCH_SECONDS = 1
 # Rows shown per batch by the preview of a running word count.
 PREVIEW_ROWS = 10
+# Files whose counts of one word are summed together in a running total.
+FILES_PER_BUCKET = 10_000
 
 
 def tokenize_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -77,13 +79,14 @@ def running_word_totals(file_counts: DataFrame, files: DataFrame) -> DataFrame:
     ``file_counts`` has (file_path, word, word_count); ``files`` has one row
     per file with (file_path, modified_at), which fixes the order (ties by
     path). A common word occurs in nearly every file, so its history is
-    summed per day of arrival and the days are chained, rather than scanned
-    in one task.
+    summed per run of ``FILES_PER_BUCKET`` files and the runs are chained,
+    rather than scanned in one task.
     """
-    ordered = file_counts.join(files, "file_path", "inner")
     day = F.floor(F.unix_seconds("modified_at") / F.lit(SECONDS_PER_DAY))
-    totals = running_sum_in_order(ordered, ["word"], ["modified_at", "file_path"], day,
-                                  "word_count", "total_count")
+    numbered = number_in_order(files, [], ["modified_at", "file_path"], day, ties="row", name="_file")
+    ordered = file_counts.join(numbered.select("file_path", "_file"), "file_path", "inner")
+    bucket = F.floor(F.col("_file") / F.lit(FILES_PER_BUCKET))
+    totals = running_sum_in_order(ordered, ["word"], ["_file"], bucket, "word_count", "total_count")
     return totals.select("file_path", "word", "total_count")
 
 
