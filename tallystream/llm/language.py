@@ -169,8 +169,7 @@ def label_languages(
         starts, codes, words = _words(texts)
         lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & (width > 0)
         share, top = np.zeros(n), np.full(n, width)
-        runs, run_starts = np.zeros(0, np.int64), np.zeros(n + 1, np.int64)
-        labels = np.zeros(0, np.int64)
+        run_starts = np.zeros(n + 1, np.int64)
         if width and len(codes):
             scores, letters = _word_scores(words, model, foreign)
             labels = _viterbi(scores, codes, starts, penalty).astype(np.int64)
@@ -180,10 +179,11 @@ def label_languages(
             share = np.where(lettered, weights.max(1) / np.maximum(weights.sum(1), 1e-9), 0.0)
             opens = np.ones(len(codes), bool)
             opens[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])
-            runs = np.flatnonzero(opens & lettered[owner])
+            runs = np.flatnonzero(opens)
+            ends = np.append(runs[1:], len(codes))
+            kept = lettered[owner[runs]]
+            runs, ends = runs[kept], ends[kept]
             run_starts = np.searchsorted(owner[runs], np.arange(n + 1))
-            ends = np.minimum(np.append(np.flatnonzero(opens), len(codes))[np.searchsorted(np.flatnonzero(opens), runs) + 1],
-                              starts[1:][owner[runs]])
             fields = [names.take(pa.array(labels[runs])), pa.array((runs - starts[owner[runs]]).astype(np.int32)),
                       pa.array((ends - runs).astype(np.int32))]
         else:

@@ -180,9 +180,9 @@ def write_shards(
 ) -> None:
     """Encode every whole text and write the shards and their directory into ``folder``, which must be new.
 
-    ``tokenizer_json`` is the content of a byte-level BPE tokenizer's file for the tokenizers library. The end id follows each document; null and empty texts have
-    only that. Null keys come first. Rows with equal keys all stay, told apart by a running number.
-    An empty table gives an empty directory.
+    ``tokenizer_json`` is the content of a byte-level BPE tokenizer's file for the tokenizers library.
+    The end id follows each document; null and empty texts have only that. Null keys come first. Rows
+    with equal keys all stay, told apart by a running number. An empty table gives an empty directory.
     """
     ordered = (
         docs.select(quoted(key).alias("key"), F.xxhash64(quoted(key)).alias("hash"), quoted(text).alias("text"))
