@@ -8,6 +8,7 @@ document's classes then give the chance that it is sampled.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tallystream.llm.text_batches import quoted, unit_hash
 
 ROUNDS = 6
+#: Combinations of classes up to which every task gets the whole table of chances.
+MOST_SENT = 100_000
 #: Class of null and of every value that has no target.
 OTHER = ""
 
@@ -95,6 +98,9 @@ def sample_mixture(
     cells = cells.withColumns({g: goal(n, c) for g, n, c in zip(goals, names, classes)})
     wanted = cells.where(" AND ".join(f"coalesce({g} > 0, true)" for g in goals))
     chances = rake(wanted, goals, classes, rounds).drop("tokens").withColumnRenamed("scale", chance)
+    # There is at most one chance for each combination of classes, whatever the number of rows.
+    if prod(len(t) + 1 for t in targets.values()) <= MOST_SENT:
+        chances = F.broadcast(chances)
     drawn = usable.join(chances, classes)
     drawn = drawn.where(unit_hash(F.col("_row")[key], F.lit(seed), F.lit("mixture")) < F.col(chance))
     return drawn.select("_row.*", chance)
