@@ -125,8 +125,8 @@ def topic_stream(spark: SparkSession, source: str, *, topics: str | None = None,
     ``source`` is either ``kafka`` (``options`` carries
     ``kafka.bootstrap.servers`` and friends, ``topics`` is the comma-separated
     subscription, and ``starts`` one start offset for every partition of it) or a folder, or
-    glob path, where topic records land as Parquet files with the record schema. A landed folder is read file by file in arrival
-    order, which is how archived topics are replayed.
+    glob path, where topic records land as Parquet files with the record schema. A landed
+    folder is read file by file in arrival order, which is how archived topics are replayed.
     """
     opts = dict(options or {})
     if source == "kafka":
