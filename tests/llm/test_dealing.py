@@ -61,6 +61,17 @@ def test_expected_shares_meet_the_targets(spark):
     assert drawn["a"] / sum(drawn.values()) == pytest.approx(0.5, abs=0.05)
 
 
+def test_a_rare_class_is_kept_whole_and_does_not_shrink_the_others(spark):
+    rows = spark.range(6000).selectExpr(
+        "id AS doc_id", "CASE WHEN id < 12 THEN 'rare' WHEN id % 5 < 3 THEN 'a' ELSE 'b' END AS source",
+        "CASE WHEN id % 4 = 0 THEN 'de' ELSE 'en' END AS lang", "'w w' AS text")
+    targets = {"source": {"a": 1, "b": 1, "rare": 1}, "lang": {"en": 3, "de": 1}}
+    drawn = sample_mixture(rows, attributes(), targets, word_count(F.col("text")))
+    kept = {r["source"]: r["count"] for r in drawn.groupBy("source").count().collect()}
+    assert kept["rare"] == 12 and kept["b"] > 0.99 * 2395
+    assert kept["a"] / kept["b"] == pytest.approx(1, abs=0.05)
+
+
 def test_rows_without_target_keep_their_share(spark):
     rows = mixture_rows(spark).withColumn("lang", F.when(F.col("doc_id") % 5 > 0, F.col("lang")))
     targets = {"source": {"a": 1}, "lang": {"en": 3, "de": 1}}
