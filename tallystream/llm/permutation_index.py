@@ -35,7 +35,9 @@ class PivotFiles:
 
     def __init__(self, points: np.ndarray, pivots: np.ndarray, posted: int) -> None:
         self.pivots, self.posted, self.size = pivots, min(posted, len(pivots)), len(points)
-        near = nearest_pivots(points, pivots, self.posted)
+        # Copies of a vector get the same order of pivots, however the products of their rows are rounded.
+        _, first, copy = np.unique(points, axis=0, return_index=True, return_inverse=True)
+        near = nearest_pivots(points[first], pivots, self.posted)[copy.ravel()]
         order = np.argsort(near.ravel(), kind="stable")
         self.points, self.places = np.divmod(order, self.posted)
         self.bounds = np.searchsorted(near.ravel()[order], np.arange(len(pivots) + 1))
@@ -47,6 +49,14 @@ class PivotFiles:
         return np.bincount(np.concatenate([self.points[f] for f in files]), np.concatenate(gained), self.size)
 
 
+def most_agreeing(agreement: np.ndarray, count: int) -> np.ndarray:
+    """The places, in order, of the ``count`` largest agreements; of equal ones the first places."""
+    least = np.partition(agreement, len(agreement) - count)[len(agreement) - count]
+    chosen = agreement > least
+    chosen[np.flatnonzero(agreement == least)[: count - np.count_nonzero(chosen)]] = True
+    return np.flatnonzero(chosen)
+
+
 def nearest_vectors(
     vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding",
     pivots: int = PIVOTS, posted: int = POSTED, compared: float = COMPARED,
@@ -70,8 +80,7 @@ def nearest_vectors(
         count = min(len(matrix), max(LEAST_COMPARED * k, int(compared * len(matrix))) + 1)
         places, scores = np.full((len(wanted), k), -1), np.full((len(wanted), k), np.inf)
         for i, near in enumerate(nearest_pivots(wanted, own, files.posted)):
-            agreement = files.agreement(near)
-            best = np.sort(np.argpartition(-agreement, count - 1)[:count])
+            best = most_agreeing(files.agreement(near), count)
             best = best[keys[best] != asking[i]]
             distances = np.sqrt(((matrix[best] - wanted[i]) ** 2).sum(1))
             order = np.argsort(distances, kind="stable")[:k]

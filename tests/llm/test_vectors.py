@@ -59,3 +59,14 @@ def test_few_and_no_candidates(spark):
     for search in (largest_products, nearest_vectors):
         assert search(rows.limit(0), everything, 5).count() == 0
         assert search(rows.limit(1), everything, 5).count() == 0
+
+
+def test_nearest_of_many_copies_are_those_of_smallest_key(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(3000, 16))
+    copies = np.sort(rng.permutation(3000)[:1000])
+    points[copies] = points[copies[0]]
+    rows = spark.createDataFrame([(i, p.tolist(), "") for i, p in enumerate(points)], SCHEMA)
+    asking = copies[::100].tolist()
+    found = nearest_vectors(rows, F.col("vec_id").isin(asking), 10).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(i, j) for i in asking for j in copies[copies != i][:10].tolist()]
