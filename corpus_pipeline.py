@@ -36,9 +36,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of every group of near copies."""
-    kept = near_copy_groups(docs).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document of smallest id of every group of near copies.
+
+    Rows are told apart by a number of their own: one row of a group stays even if its copies share an id,
+    and a null id, which comes after all others, is no reason to drop a row.
+    """
+    folder = new_run_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    numbered = spark.read.parquet(f"{folder}/rows")
+    groups = near_copy_groups(numbered, "_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first["_row"].alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,15 @@ def test_stages_keep_clean_documents_and_one_of_each_group(spark, data_dir):
     assert near_copy_groups(kept).where("component_id <> doc_id").count() == 0
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    texts = [f"{word} one two three four five six seven" for word in ("red", "green", "blue")]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (4, texts[1]), (6, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(None, texts[0]), (4, texts[1]), (5, texts[2]), (6, None), (6, None)], key=str)
+
+
 def test_run_returns_encoded_documents(spark, data_dir):
     found = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert found.columns == ["doc_id", "source", "lang", "piece_ids"]
