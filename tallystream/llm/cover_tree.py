@@ -92,8 +92,9 @@ def largest_products(
     """For each row that ``queries`` marks, the ``k`` other rows of largest inner product, exactly.
 
     Columns: ``query_id``, ``rank`` from 1, the key column and ``score``. Ties go to the smaller key; there
-    are fewer rows for a query if there are fewer candidates. Vectors that are null, empty or hold null or
-    non-finite components take no part. Scores of whole numbers are exact below 2 ** 53.
+    are fewer rows for a query if there are fewer candidates. Query rows that share a key each
+    get their own rows. Vectors that are null, empty or hold null or non-finite components take no part.
+    Scores of whole numbers are exact below 2 ** 53.
     """
     def search(wanted, asking, matrix, keys):
         found = _Search(wanted, asking, matrix, keys, k)

@@ -64,9 +64,10 @@ def nearest_vectors(
     """For each row that ``queries`` marks, about the ``k`` nearest other rows by Euclidean distance.
 
     Columns: ``query_id``, ``rank`` from 1, the key column and ``score``, the true distance in double
-    precision. Ties go to the smaller key. Vectors that are null, empty, zero or hold null or non-finite
-    components take no part. All vectors are indexed; ``pivots`` of them, chosen by their key's hash, are
-    the pivots. Of every block the part ``compared``, and ``20 * k`` vectors at least, are compared.
+    precision. Ties go to the smaller key. Query rows that share a key each get their own rows. Vectors
+    that are null, empty, zero or hold null or non-finite components take no part. All vectors are indexed;
+    ``pivots`` of them, chosen by their key's hash, are the pivots. Of every block the part ``compared``,
+    and ``20 * k`` vectors at least, are compared.
     """
     usable = vectors.where(finite(quoted(vector), zero=False))
     chosen = usable.orderBy(F.xxhash64(quoted(key), F.lit("pivot"))).select(quoted(vector)).limit(pivots).collect()
@@ -77,10 +78,12 @@ def nearest_vectors(
     def search(wanted, asking, matrix, keys):
         own = np.array(by_length.get(matrix.shape[1]) or matrix[:pivots], np.float64)
         files = PivotFiles(matrix, own, posted)
-        count = min(len(matrix), max(LEAST_COMPARED * k, int(compared * len(matrix))) + 1)
+        count = min(len(matrix), max(LEAST_COMPARED * k, int(compared * len(matrix))))
         places, scores = np.full((len(wanted), k), -1), np.full((len(wanted), k), np.inf)
         for i, near in enumerate(nearest_pivots(wanted, own, files.posted)):
-            best = most_agreeing(files.agreement(near), count)
+            agreement = files.agreement(near)
+            agreement[keys == asking[i]] = -1  # rows of the query's own key take no other's place
+            best = most_agreeing(agreement, count)
             best = best[keys[best] != asking[i]]
             distances = np.sqrt(((matrix[best] - wanted[i]) ** 2).sum(1))
             order = np.argsort(distances, kind="stable")[:k]

@@ -27,11 +27,17 @@ def finite(vector: Column, zero: bool = True) -> Column:
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and vectors in order of the keys, so that the first of equally good vectors has the smallest."""
+    """Keys and vectors in order of the keys, so that the first of equally good vectors has the smallest.
+
+    Rows of one key are in order of their vectors, the same in whatever order they arrive.
+    """
     keys = table.column("key").combine_chunks().to_numpy(zero_copy_only=False)
     flat = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    vectors = flat.reshape(len(keys), -1)
     order = np.argsort(keys, kind="stable")
-    return keys[order], flat.reshape(len(keys), -1)[order].astype(np.float64)
+    if (keys[order][1:] == keys[order][:-1]).any():
+        order = np.lexsort((*vectors.T, keys))
+    return keys[order], vectors[order].astype(np.float64)
 
 
 def search_blocks(
@@ -40,6 +46,8 @@ def search_blocks(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, the found row's key and ``score``, at most ``k`` rows for each query.
 
+    Each row that asks is a query: if several have one key, each gets its own ``k`` rows and ranks under it.
+
     Every query meets every block, so the result does not depend on how rows fall into blocks. A query
     finds neither its own row nor others of its key, and only vectors of its own length. Rows with a null
     key take no part.
@@ -58,18 +66,22 @@ def search_blocks(
     asked = dealt(rows.where("asks"), "group", groups, "block", blocks)
 
     def meet(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        found = {"query_id": np.zeros(0, np.int64), "key": np.zeros(0, np.int64), "score": np.zeros(0)}
+        none = np.zeros(0, np.int64)
+        found = {"query_id": none, "copy": none, "length": none, "key": none, "score": np.zeros(0)}
         if asked.num_rows and stored.num_rows:
             (asking, wanted), (keys, matrix) = _matrix(asked), _matrix(stored)
             places, scores = search(wanted, asking, matrix, keys)
             real = places >= 0
-            found = {"query_id": np.repeat(asking, real.sum(1)), "key": keys[places[real]], "score": scores[real]}
+            # All queries of one key are here, in the same order for every block.
+            copies = np.arange(len(asking)) - np.searchsorted(asking, asking)
+            found = {"query_id": np.repeat(asking, real.sum(1)), "copy": np.repeat(copies, real.sum(1)),
+                     "length": np.full(real.sum(), matrix.shape[1]), "key": keys[places[real]], "score": scores[real]}
         return pa.table({name: pa.array(values) for name, values in found.items()})
 
     grouping = ("length", "block", "group")
     found = asked.groupBy(*grouping).cogroup(stored.groupBy(*grouping)).applyInArrow(
-        meet, "query_id long, key long, score double")
+        meet, "query_id long, copy long, length long, key long, score double")
     best = F.desc("score") if largest else F.asc("score")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(best, "key"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "copy", "length").orderBy(best, "key"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("key").alias(key), "score")

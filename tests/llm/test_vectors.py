@@ -70,3 +70,19 @@ def test_nearest_of_many_copies_are_those_of_smallest_key(spark):
     asking = copies[::100].tolist()
     found = nearest_vectors(rows, F.col("vec_id").isin(asking), 10).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id) for r in found] == [(i, j) for i in asking for j in copies[copies != i][:10].tolist()]
+
+
+def test_every_row_of_a_repeated_key_gets_its_own_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_blocks, "VECTORS_PER_BLOCK", 100)
+    points = np.random.default_rng(6).normal(size=(400, 8))
+    keys = np.arange(400)
+    keys[[390, 395]] = 7  # another vector of key 7, and a copy of its first one
+    points[395] = points[7]
+    rows = spark.createDataFrame([(int(i), p.tolist(), "") for i, p in zip(keys, points)], SCHEMA)
+    others = np.flatnonzero(keys != 7)
+    distances = [np.sqrt(((points[others] - points[i]) ** 2).sum(1)) for i in (7, 390, 395)]
+    products = [-(points[others] @ points[i]) for i in (7, 390, 395)]
+    for search, scores in ((nearest_vectors, distances), (largest_products, products)):
+        found = search(rows, F.col("vec_id") == 7, 5).collect()
+        expected = [(rank + 1, int(others[j])) for s in scores for rank, j in enumerate(np.argsort(s)[:5])]
+        assert sorted((r["rank"], r.vec_id) for r in found) == sorted(expected)
