@@ -16,6 +16,7 @@ from tallystream.llm.near_copies import near_copy_groups
 from tallystream.llm.permutation_index import nearest_vectors
 from tallystream.llm.quality import QualityModel, fit_quality, score_quality
 from tallystream.llm.subwords import decode_pieces, encode_sampled
+from tallystream.llm.token_alignment import align_tokens, count_links, vocabulary_size
 from tallystream.llm.token_counts import count_tokens
 from tallystream.llm.token_shards import read_documents, write_shards
 from tallystream.llm.vector_blocks import finite
@@ -133,3 +134,13 @@ def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every 100th vector, its ten nearest others as the permutation index finds them."""
     return nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how two tokenizers' tokens of it align, a digest of the groups, and how common its links are."""
+    a = tokenizer_file("byte_bpe_50k.json").decode()
+    docs = _table(spark, tables_dir, "documents")
+    aligned = align_tokens(docs, a, tokenizer_file("piece_bpe_32k.model")).withColumnRenamed("key", "doc_id")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = count_links(aligned.withColumn("groups_sha256", digest), vocabulary_size(a))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
