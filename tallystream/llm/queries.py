@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallystream.llm.balanced_ring import assign_shards
 from tallystream.llm.cover_tree import largest_products
 from tallystream.llm.language import fit_languages, label_languages
+from tallystream.llm.lexical_search import search_texts
 from tallystream.llm.mixing import form_of, sample_mixture, word_count
 from tallystream.llm.near_copies import near_copy_groups
 from tallystream.llm.permutation_index import nearest_vectors
@@ -144,3 +145,9 @@ def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     counted = count_links(aligned.withColumn("groups_sha256", digest), vocabulary_size(a))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents whose words match it best."""
+    found = search_texts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 20)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
