@@ -21,6 +21,7 @@ from tallystream.llm.token_alignment import align_tokens, count_links, vocabular
 from tallystream.llm.token_counts import count_tokens
 from tallystream.llm.token_shards import read_documents, write_shards
 from tallystream.llm.vector_blocks import finite
+from tallystream.llm.web_archive import read_archives, write_archives
 from tallystream.session import new_run_dir
 
 CONTEXT_TOKENS = 4096
@@ -151,3 +152,12 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every benchmark item, the twenty documents whose words match it best."""
     found = search_texts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 20)
     return found.select(F.col("item").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and read every record back: its type, and the size and digest of its payload."""
+    folder, pages = new_run_dir(spark, "web-archives"), _table(spark, tables_dir, "pages")
+    write_archives(pages, folder)
+    kind = pages.schema["page_id"].dataType
+    return read_archives(spark, folder, with_payload=False).select(
+        F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
