@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 
 from tallystream.llm.text_batches import quoted
 from tallystream.llm.token_shards import file_system
+from tallystream.session import materialize
 
 ARCHIVE, INDEX, PACKAGES = "archive/data.warc.gz", "indexes/index.cdxj", "packages"
 #: A package is closed beyond so many bytes of records; a task reads so many bytes of records at once.
 PACKAGE_BYTES, RANGE_BYTES = 512 << 20, 4 << 20
+RANGES_PER_TASK = 8
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 KEY_URN = "urn:page:"
 
@@ -267,6 +269,7 @@ def read_packages(packages: DataFrame, with_payload: bool = True) -> DataFrame:
                 records = (parse_record(data[at - places[0] : at - places[0] + size]) for at, size in zip(places, sizes))
                 yield pa.RecordBatch.from_pylist(list(records), schema=schema)
 
-    ranges = packages.select("path").mapInArrow(locate, "path string, places array<long>, sizes array<long>")
-    spread = ranges.repartition("path", F.element_at("places", 1))
+    ranges = materialize(packages.select("path").mapInArrow(locate, "path string, places array<long>, sizes array<long>"))
+    # The ranges are small rows with much to read behind them, so their number decides on that of the tasks.
+    spread = ranges.repartition(1 + ranges.count() // RANGES_PER_TASK, "path", F.element_at("places", 1))
     return spread.mapInArrow(read, fields + ", payload binary" * with_payload)
