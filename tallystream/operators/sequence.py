@@ -45,7 +45,12 @@ def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
               .drop("_bucket", "_prior", "_local")
 
 
-def join_on_groups(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
+def with_matches(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach per-group values to rows, nulls where a group has none; a null group value is a group of its own."""
+    return join_on_groups(rows, per_group, keys, "left")
+
+
+def join_on_groups(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Attach per-group values to rows; a null group value is a group of its own."""
     right = per_group.select(*[F.col(k).alias(f"_g_{k}") for k in keys],
                              *[c for c in per_group.columns if c not in keys])
@@ -53,7 +58,7 @@ def join_on_groups(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> Da
     for k in keys:
         term = rows[k].eqNullSafe(right[f"_g_{k}"])
         cond = term if cond is None else cond & term
-    return rows.join(right, cond, "inner").drop(*[f"_g_{k}" for k in keys])
+    return rows.join(right, cond, how).drop(*[f"_g_{k}" for k in keys])
 
 
 def running_sum_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],

@@ -84,7 +84,7 @@ def _segmented(running: Column, quantity: Column, starts: Column, frame) -> Colu
 
 def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
                  seeds: DataFrame | None = None, start: Column | None = None,
-                 key: str = "product_id", diagnostics: bool = False,
+                 key: str | list[str] = "product_id", diagnostics: bool = False,
                  bucket_seconds: int = SECONDS_PER_BUCKET,
                  materialized: bool = True) -> DataFrame:
     """Running total per key over batches, with optional seed and idle reset.
@@ -95,8 +95,9 @@ def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
     when the previous batch (or, for a seed, ``start``) lies more than
     ``idle_seconds`` earlier; exactly ``idle_seconds`` keeps it. Seeds are
     (key, total_count) and count as renewed at ``start`` (default: the
-    earliest batch). Keys with a seed but no batches emit nothing. Rows
-    without a batch time belong to no batch and are ignored.
+    earliest batch), or at their own ``batch_ts`` if they have one. Keys with a
+    seed but no batches emit nothing. Rows without a batch time belong to no
+    batch and are ignored. ``key`` may be several columns.
 
     The scan is split in two levels so that no task holds a key's whole
     history: rows are totalled within (key, time bucket of
@@ -113,14 +114,18 @@ def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
     the plan, and the job start is read from the small sums table instead of
     recomputing them.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     rows = sums.where(F.col("batch_ts").isNotNull()).select(
-        "batch_ts", key, F.col("quantity").cast("long").alias("quantity"),
+        "batch_ts", *keys, F.col("quantity").cast("long").alias("quantity"),
         F.lit(False).alias("is_seed"))
     if materialized:
         rows = materialize(rows)
     if seeds is not None:
-        at = start if start is not None else job_start(rows)
-        seed_rows = seeds.select(at.alias("batch_ts"), key,
+        if "batch_ts" in seeds.columns:
+            at = F.col("batch_ts")
+        else:
+            at = start if start is not None else job_start(rows)
+        seed_rows = seeds.select(at.alias("batch_ts"), *keys,
                                  F.col("total_count").cast("long").alias("quantity"),
                                  F.lit(True).alias("is_seed"))
         rows = rows.unionByName(seed_rows)
@@ -132,7 +137,7 @@ def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
 
     rows = rows.withColumn("_bucket", F.floor(F.unix_seconds("batch_ts") / F.lit(bucket_seconds)))
     # Level 1: segmented running sums inside each (key, bucket).
-    local = Window.partitionBy(key, "_bucket").orderBy(F.col("batch_ts"), F.col("is_seed").desc())
+    local = Window.partitionBy(*keys, "_bucket").orderBy(F.col("batch_ts"), F.col("is_seed").desc())
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_ts = F.lag("batch_ts").over(local)
     step = rows.select("*", prev_ts.alias("_prev_ts"),
@@ -149,12 +154,12 @@ def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
         step = materialize(step)
 
     # Level 2: one row per (key, bucket); chain closing totals across buckets.
-    buckets = step.groupBy(key, "_bucket").agg(
+    buckets = step.groupBy(*keys, "_bucket").agg(
         F.min("batch_ts").alias("_first_ts"), F.max("batch_ts").alias("_last_ts"),
         F.max(F.col("_reset").cast("int")).alias("_has_reset"),
         F.max_by("_local", F.unix_micros("batch_ts") * 2 + (~F.col("is_seed")).cast("long"))
          .alias("_closing_local"))
-    order = Window.partitionBy(key).orderBy("_bucket")
+    order = Window.partitionBy(*keys).orderBy("_bucket")
     prev_last = F.lag("_last_ts").over(order)
     linked = buckets.select(
         "*", prev_last.alias("_prev_last"),
@@ -165,7 +170,7 @@ def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
     linked = linked.withColumn(
         "_closing", _segmented(F.col("_running_close"), F.col("_closing_local"), restarts, chain))
     carry = linked.select(
-        key, "_bucket",
+        *keys, "_bucket",
         F.when(F.col("_linked"), F.lag("_closing").over(order)).alias("_carry_in"),
         F.when(F.col("_prev_last").isNotNull() & ~F.col("_linked"), F.col("_prev_last"))
          .alias("_entry_idle_since"),
@@ -173,11 +178,11 @@ def carry_totals(sums: DataFrame, *, idle_seconds: int | None = None,
          .alias("_entry_dropped"))
 
     # Level 3: add each bucket's carry-in to the rows before its first restart.
-    out = join_on_groups(step, carry, [key, "_bucket"])
+    out = join_on_groups(step, carry, [*keys, "_bucket"])
     carried = F.coalesce(F.col("_carry_in"), F.lit(0))
     out = out.withColumn("total_count",
                          F.col("_local") + F.when(F.col("_open"), carried).otherwise(F.lit(0)))
-    cols = ["batch_ts", key, "total_count"]
+    cols = ["batch_ts", *keys, "total_count"]
     if diagnostics:
         first_in_bucket = F.col("_prev_ts").isNull()
         prev_total = F.col("_prev_local") + F.when(F.col("_prev_open"), carried).otherwise(F.lit(0))

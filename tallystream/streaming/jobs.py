@@ -35,19 +35,14 @@ from tallystream.session import commit_row, committed_row
 from tallystream.sinks.store import upsert_store
 from tallystream.sources.store import read_store
 from tallystream.sources.topics import RECORD_KEY
-from tallystream.streaming.state import OUTPUT_SCHEMA, RunningTotalProcessor
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tallystream.streaming.ledger import SeenPositions
+from tallystream.streaming.totals import RunningTotals
 
 START_SCHEMA = "start_ts timestamp, seed_day string, seed string"
 
 BatchHook = Callable[[int, str], None]
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def _run(query_builder, checkpoint: str, trigger: dict):
     """Start a query; wait for it only when its trigger makes it finish by itself.
 
@@ -136,89 +131,60 @@ def replay_start(records: DataFrame, batch_seconds: int = TT.ORDER_BATCH_SECONDS
     return at.select("start_ts", first_day.scalar().alias("seed_day"))
 
 
-def product_totals_stream(records: DataFrame, *, start_us: int | None,
-                          seeds: DataFrame | None, idle_seconds: int | None,
-                          batch_seconds: int = TT.ORDER_BATCH_SECONDS,
-                          dedupe_copies: bool = True) -> DataFrame:
-    """The emitted totals of a stream of order records (a streaming DataFrame).
-
-    Records are decoded where they are read; only position, batch, product and quantity of valid
-    orders reach the shuffles. Exported archives can hold copies of a record, which are dropped by the
-    positions seen so far, a state that grows with the archive. A live subscription never delivers a
-    position twice within one query: ``dedupe_copies=False`` spares it that state.
-    """
-    orders = D.with_decoded_order(records).where("valid").select(
-        *RECORD_KEY, "product_id", F.col("prod_num").cast("long").alias("quantity"),
-        F.unix_micros(floor_to_seconds(F.col("timestamp"), batch_seconds)).alias("batch_us"))
-    single = orders.dropDuplicates(RECORD_KEY) if dedupe_copies else orders
-    processor = RunningTotalProcessor(idle_seconds, start_us)
-    kwargs = {}
-    if seeds is not None:
-        kwargs["initialState"] = seeds.select("product_id", "total_count").groupBy("product_id")
-    emitted = single.select("product_id", "batch_us", "quantity").groupBy("product_id").transformWithStateInPandas(
-        processor, outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None", **kwargs)
-    return emitted.select(
-        F.timestamp_micros("batch_us").alias("batch_ts"), "product_id", "total_count",
-        F.timestamp_micros("idle_since_us").alias("idle_since"), "dropped_total")
-
-
-def quarantine_stream(records: DataFrame, dedupe_copies: bool = True) -> DataFrame:
-    """Rejected records of a stream, each kept once."""
-    rejected = D.with_decoded_order(records).where(~F.col("valid")).select(
-        *RECORD_KEY, F.col("timestamp").alias("record_ts"), F.col("value").alias("raw_value"))
-    return rejected.dropDuplicates(RECORD_KEY) if dedupe_copies else rejected
-
-
 def micros(spark: SparkSession, at: datetime | None) -> int | None:
     """A collected timestamp as epoch microseconds, whatever the zone of this machine."""
     return spark.range(1).select(F.unix_micros(F.lit(at).cast("timestamp"))).first()[0]
 
 
-def write_totals_batch(spark: SparkSession, plan: TotalsJobPlan, hook: BatchHook | None = None):
-    """foreachBatch sink: keep the emitted rows, then upsert the store.
-
-    The emitted rows of a batch are written to their own folder (replaced on
-    replay). The store receives, per (product, date), the total of the
-    product's last batch of that date within the micro-batch.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{plan.emitted}/batch_id={batch_id}")
-        if hook is not None:
-            hook(batch_id, "emitted")
-        emitted = spark.read.parquet(f"{plan.emitted}/batch_id={batch_id}")
-        updates = TT.last_total_per_date(emitted.select("batch_ts", "product_id", "total_count"))
-        upsert_store(spark, plan.store, updates, plan.staging(batch_id))
-        if hook is not None:
-            hook(batch_id, "upserted")
-    return sink
-
-
 def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobPlan, *,
                        start: DataFrame, seeded: bool = True,
                        idle_seconds: int | None = TT.IDLE_TIMEOUT_SECONDS,
                        trigger: dict | None = None, hook: BatchHook | None = None,
-                       dedupe_copies: bool = True) -> list:
+                       dedupe_copies: bool = True, batch_seconds: int = TT.ORDER_BATCH_SECONDS):
     """Run the product-totals job on a stream of order records.
 
     ``records`` is a streaming DataFrame with the record schema (a Kafka
     subscription or a landed topic folder). The default trigger processes
     what is available and stops; pass ``{"processingTime": "2 seconds"}``
-    for a live job. Offsets and per-product state live in the job folder's
-    checkpoints, so calling this again resumes where the last run stopped.
-    Returns the two streaming queries (quarantine and totals).
+    for a live job. Offsets and the products' last totals live in the job
+    folder, so calling this again resumes where the last run stopped.
+    Returns the streaming query.
+
+    Each record is decoded once. Rejected ones go to the quarantine table. The others are summed by
+    product and batch, carried on from the products' last totals, and the last total of each date is
+    upserted into the store. Exported archives can hold copies of a record, which are dropped by the positions
+    read so far. A live subscription never delivers a position twice, so ``dedupe_copies=False`` spares
+    it that table.
     """
-    _use_rocksdb(spark)
-    trig = trigger or {"availableNow": True}
     fixed = freeze_start(spark, plan, start, seeded)
-    seeds = spark.read.parquet(fixed.seed) if fixed.seed else None
-    rejected = quarantine_stream(records, dedupe_copies)
-    quarantine = _run(rejected.writeStream.format("parquet").option("path", plan.quarantine),
-                      plan.checkpoint("quarantine"), trig)
-    emitted = product_totals_stream(records, start_us=micros(spark, fixed.start_ts), seeds=seeds,
-                                    idle_seconds=idle_seconds, dedupe_copies=dedupe_copies)
-    totals = _run(emitted.writeStream.foreachBatch(write_totals_batch(spark, plan, hook)),
-                  plan.checkpoint("totals"), trig)
-    return [quarantine, totals]
+    renewed = F.lit(micros(spark, fixed.start_ts)).cast("long")
+    seeds = spark.read.parquet(fixed.seed).select("product_id", "total_count", renewed.alias("last_us")) if fixed.seed else None
+    like = spark.createDataFrame([], "product_id string")
+    totals = RunningTotals(like, plan.job_dir, ["product_id"], idle_seconds, seeds, batch_seconds)
+    positions = SeenPositions(spark, f"{plan.job_dir}/positions") if dedupe_copies else None
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        decoded = D.with_decoded_order(batch).select(
+            *RECORD_KEY, F.col("timestamp").alias("record_ts"), "valid", "product_id", F.col("prod_num").cast("long").alias("quantity"),
+            F.when(~F.col("valid"), F.col("value")).alias("raw_value"))
+        fresh = (positions.unseen(decoded, batch_id) if positions else decoded).persist()
+        try:
+            rejected = fresh.where("NOT valid").select(*RECORD_KEY, "record_ts", "raw_value")
+            rejected.write.mode("overwrite").parquet(f"{plan.quarantine}/batch_id={batch_id}")
+            orders = fresh.where("valid").withColumn("batch_ts", floor_to_seconds(F.col("record_ts"), batch_seconds))
+            emitted = totals.add(orders, batch_id)
+            if positions:
+                positions.add(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+        if hook is not None:
+            hook(batch_id, "emitted")
+        updates = TT.last_total_per_date(emitted.select("batch_ts", "product_id", "total_count"))
+        upsert_store(spark, plan.store, updates, plan.staging(batch_id))
+        if hook is not None:
+            hook(batch_id, "upserted")
+
+    return _run(records.writeStream.foreachBatch(sink), plan.checkpoint("totals"), trigger or {"availableNow": True})
 
 
 def emitted_totals(spark: SparkSession, plan: TotalsJobPlan) -> DataFrame:

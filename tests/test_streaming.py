@@ -180,13 +180,9 @@ def test_event_batches_streamed_one_by_one_match_the_table_form(spark, data_dir)
         rows = [tuple(r) for r in batches.where(F.col("batch") == b).drop("batch").collect()]
         _land(spark, f"{work}/landing", i, rows, RECORD_SCHEMA)
     stream = topic_stream(spark, f"{work}/landing", max_files_per_trigger=1)
-    emitted = J.product_totals_stream(stream, start_us=None, seeds=None, idle_seconds=86_400,
-                                      batch_seconds=43_200)
-    seen = []
-    query = (emitted.writeStream.foreachBatch(lambda df, i: seen.extend(
-        (r.batch_ts, r.product_id, r.total_count) for r in df.collect()))
-        .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
-    query.awaitTermination()
+    _, plan = _plan(spark)
+    J.run_product_totals(spark, stream, plan, start=_start(spark), seeded=False, idle_seconds=86_400, batch_seconds=43_200)
+    seen = [tuple(r) for r in spark.read.parquet(plan.emitted).select("batch_ts", "product_id", "total_count").collect()]
     table = {tuple(r) for r in shared.events_stream_totals(spark, tables).collect()}
     assert len(starts) == 6 and len(table) == 490
     assert sorted(seen) == sorted(table)
