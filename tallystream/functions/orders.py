@@ -42,6 +42,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "false",
+    "timeZone": "UTC",
 }
 
 

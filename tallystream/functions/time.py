@@ -16,10 +16,14 @@ def floor_to_seconds(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, as days since 1970-01-01."""
+    return F.floor(F.unix_micros(ts) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("int")
+
+
 def utc_date_string(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp as ``yyyy-MM-dd``."""
-    days = F.floor(F.unix_micros(ts) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND))
-    return F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd")
+    """The UTC calendar date of a timestamp as ``yyyy-MM-dd``; years from 10000 on have more digits."""
+    return F.ltrim(F.date_format(F.date_from_unix_date(utc_day(ts)), "yyyy-MM-dd"), F.lit("+"))
 
 
 def ntz_as_utc(ts_ntz: Column) -> Column:

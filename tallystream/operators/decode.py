@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystream.functions import orders as O
-from tallystream.functions.time import utc_date_string
+from tallystream.functions.time import ntz_as_utc, utc_date_string
 from tallystream.sources.topics import RECORD_KEY
 
 ORDER_OUTPUT = ["topic", "partition", "offset", "record_ts"] + O.ORDER_COLUMNS
+# A time of day followed by a zone: a letter or a sign.
+ZONED_TIME = r":[0-9:.]*\s*[A-Za-z+-]"
 REJECT_OUTPUT = ["topic", "partition", "offset", "record_ts", "raw_value"]
 
 
@@ -171,7 +173,7 @@ def decode_with_schema(records: DataFrame, schema: T.StructType,
     rejected), ``valid``, and ``raw_value``, the bytes of rejected records. A record is valid when
     its value is UTF-8 text holding one JSON object, uses only the schema's names, has every
     ``required`` field, and every field that is not null converts. Plain fields are read as text and
-    cast, numbers only from text that writes a number in full. Arrays, maps and structs are parsed
+    cast, numbers only from text that writes a number in full, and times without a zone are UTC. Arrays, maps and structs are parsed
     as JSON of their type. Field names may be any, as they stay inside the struct.
     """
     names = [f.name for f in schema.fields]
@@ -203,6 +205,8 @@ def _converted(raw: Column, kind: T.DataType) -> Column:
         parsed = F.from_json(F.concat(F.lit('{"v":'), raw, F.lit("}")), wrapped, O.JSON_OPTIONS)
         return F.when(parsed.getField(O.CORRUPT_COLUMN).isNull(), parsed.getField("v"))
     cast = raw.try_cast(kind)
+    if isinstance(kind, T.TimestampType):
+        return F.when(raw.rlike(ZONED_TIME), cast).otherwise(ntz_as_utc(raw.try_cast("timestamp_ntz")))
     return F.when(raw.rlike(O.NUMBER_PATTERN), cast) if isinstance(kind, T.NumericType) else cast
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions.time import floor_to_seconds, seconds_between, utc_date_string
+from tallystream.functions.time import floor_to_seconds, seconds_between, utc_date_string, utc_day
 from tallystream.operators.decode import with_decoded_order
 from tallystream.operators.sequence import join_on_groups
 from tallystream.session import materialize
@@ -283,7 +283,7 @@ def order_day_close(orders: DataFrame) -> DataFrame:
     """
     quantity = F.col("prod_num").cast("long")
     dated = orders.where("order_ts IS NOT NULL").withColumn("order_date", utc_date_string(F.col("order_ts")))
-    late = utc_date_string(F.col("record_ts")) > F.col("order_date")
+    late = utc_day(F.col("record_ts")) > utc_day(F.col("order_ts"))
     return dated.groupBy("product_id", "order_date").agg(
         F.sum(F.when(~late, quantity).otherwise(F.lit(0))).alias("closed_quantity"),
         F.sum(F.when(late, quantity).otherwise(F.lit(0))).alias("late_quantity"),

@@ -23,12 +23,13 @@ from tallystream.plans.store import init_store
 from tallystream.plans.words import with_file_numbers
 from tallystream.session import materialize, new_run_dir
 from tallystream.sinks.store import upsert_store, write_store
-from tallystream.sinks.topics import as_messages, publish
+from tallystream.sinks.topics import as_messages, publish, publish_trigger
 from tallystream.sources import topics as TP
 from tallystream.sources.lines import line_stream, read_lines
 from tallystream.sources.store import StoreLayout, read_store
 from tallystream.streaming import jobs as J
-from tallystream.streaming.keyed import run_keyed_sums
+from tallystream.streaming.keyed import KeyedSums
+from tallystream.streaming.ledger import SeenPositions, each_position_once
 
 
 def landed_table(tables_dir: str, name: str) -> str:
@@ -81,25 +82,28 @@ class _Stop(RuntimeError):
     """Ends a streaming query in the middle of a batch."""
 
 
-def product_totals_restart(spark: SparkSession, tables_dir: str, slice_days: int = 7) -> DataFrame:
-    """The totals job over an archive that arrives week by week, stopped after each and once within.
+def product_totals_restart(spark: SparkSession, tables_dir: str, parts: int = 4) -> DataFrame:
+    """The totals job over an archive that arrives in parts, stopped after each and once within.
 
-    The job is started anew for every slice and goes on from its checkpoint. In the third slice it is
-    stopped after its totals are written and before the store has them, and then resumed.
+    The parts follow each other in time and hold about as many records each. The job is started anew for every
+    part and goes on from its checkpoint. In the last one it is stopped after its totals are written and before
+    the store has them, and then resumed.
     """
     plan = new_totals_plan(spark, tables_dir, "product-totals-restart")
     landing, records = f"{plan.job_dir}/landing", order_records(spark, tables_dir)
     start = J.replay_start(records)
-    week = F.floor(F.unix_seconds("timestamp") / (slice_days * 86_400))
-    first, last = records.select(F.min(week), F.max(week)).first()
+    time = F.unix_micros("timestamp")
+    ends = records.select(F.percentile_approx(time, [i / parts for i in range(1, parts)])).first()[0] or []
+    bounds = [None, *sorted(set(ends)), None]
 
     def stop(batch_id: int, stage: str) -> None:
         if stage == "emitted":
             raise _Stop(f"stopped inside batch {batch_id}")
 
-    for number in range(first, last + 1):
-        records.where(week == number).write.mode("append").parquet(landing)
-        if number == first + 2:
+    for after, upto in zip(bounds, bounds[1:]):
+        part = records if after is None else records.where(time > after)
+        (part if upto is None else part.where(time <= upto)).write.mode("append").parquet(landing)
+        if upto is None:
             with contextlib.suppress(StreamingQueryException):
                 J.run_product_totals(spark, TP.topic_stream(spark, landing), plan, start=start, hook=stop)
         J.run_product_totals(spark, TP.topic_stream(spark, landing), plan, start=start)
@@ -171,16 +175,18 @@ def store_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "store-sales")
     write_store(spark.createDataFrame([], SALES.schema), f"{run}/store", layout=SALES)
     decoded = D.decoded_rows(archived_topic_stream(spark, tables_dir, "order_log", ORDER_TOPICS))
-    usable = F.col("valid") & F.col("store_id").isNotNull()
-    sales = decoded.where(usable).select(
-        *TP.RECORD_KEY, "store_id", utc_date_string(F.col("record_ts")).alias("record_date"),
-        F.lit(1).alias("orders"), F.col("prod_num").cast("long").alias("quantity"), F.col("prod_fee").alias("fee_total"),
-        floor_to_seconds(F.col("record_ts"), TT.ORDER_BATCH_SECONDS).alias("updated_at")).dropDuplicates(TP.RECORD_KEY)
-    set_aside = decoded.where(~usable).select(*D.ORDER_OUTPUT, "raw_value").dropDuplicates(TP.RECORD_KEY)
-    set_aside.writeStream.format("parquet").option("path", f"{run}/quarantine").option(
-        "checkpointLocation", f"{run}/checkpoints/quarantine").trigger(availableNow=True).start().awaitTermination()
     how = {"orders": "sum", "quantity": "sum", "fee_total": "sum", "updated_at": "max"}
-    run_keyed_sums(spark, sales, run, f"{run}/store", SALES, how)
+    sums = KeyedSums(spark, run, f"{run}/store", SALES, how)
+
+    def count(fresh: DataFrame, trigger: int) -> None:
+        usable = F.col("valid") & F.col("store_id").isNotNull()
+        fresh.where(~usable).select(*D.ORDER_OUTPUT, "raw_value").write.mode("overwrite").parquet(f"{run}/quarantine/batch_id={trigger}")
+        sums.add(fresh.where(usable).select(
+            "store_id", utc_date_string(F.col("record_ts")).alias("record_date"), F.lit(1).cast("long").alias("orders"),
+            F.col("prod_num").cast("long").alias("quantity"), F.col("prod_fee").alias("fee_total"),
+            floor_to_seconds(F.col("record_ts"), TT.ORDER_BATCH_SECONDS).alias("updated_at")), trigger)
+
+    J.run_batches(decoded, each_position_once(SeenPositions(spark, f"{run}/positions"), count), f"{run}/checkpoint")
     return read_store(spark, f"{run}/store", SALES)
 
 
@@ -231,7 +237,28 @@ def topic_publish(spark: SparkSession, tables_dir: str, topic: str = "message")
     run = new_run_dir(spark, "topic-publish")
     lines = read_lines(spark, table_path(tables_dir, "line_files"))
     publish(as_messages(lines, F.col("value"), topic), f"{run}/topic")
-    published = spark.read.schema(TP.RECORD_SCHEMA).parquet(f"{run}/topic")
+    published = TP.read_records(spark, f"{run}/topic")
     return published.select("topic", "key", "value")
 
 
+def clean_orders_job(spark: SparkSession, tables_dir: str, topic: str = "orders-clean") -> DataFrame:
+    """Publish every valid order once to a topic of its own, which other jobs can read instead of the raw ones.
+
+    Equal payloads of a partition are one order, sent again by its producer. What has been sent is known by
+    its digest, in the state of the stream. Rejected records go to a quarantine table.
+    """
+    run = new_run_dir(spark, "clean-orders")
+    decoded = D.with_decoded_order(archived_topic_stream(spark, tables_dir, "order_log", ORDER_TOPICS))
+    sent = F.when(F.col("valid"), F.sha2("value", 256)).otherwise(F.col("offset").cast("string"))
+    once = decoded.select(*TP.RECORD_KEY, F.col("timestamp").alias("record_ts"), "value", "valid", sent.alias("sent")).dropDuplicates(
+        ["topic", "partition", "sent"])
+
+    def work(fresh: DataFrame, trigger: int) -> None:
+        rejected = fresh.where("NOT valid").select(*TP.RECORD_KEY, "record_ts", F.col("value").alias("raw_value"))
+        rejected.write.mode("overwrite").parquet(f"{run}/quarantine/batch_id={trigger}")
+        messages = fresh.where("valid").select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"))
+        publish_trigger(messages, f"{run}/topic", f"{run}/ledger", trigger)
+
+    J.use_rocksdb(spark)
+    J.run_batches(once, each_position_once(None, work), f"{run}/checkpoint")
+    return TP.read_records(spark, f"{run}/topic").select("topic", "partition", "offset", "key", "value")

@@ -33,7 +33,7 @@ EARLIEST = -2
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read an archived topic table with the record schema."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def topic_stream(spark: SparkSession, source: str, *, topics: str | None = None,
     reader = spark.readStream.schema(RECORD_SCHEMA).options(**opts)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source)
+    stream = reader.parquet(source).select(*RECORD_COLUMNS)
     if topics is not None:
         stream = stream.where(F.col("topic").isin(topic_names(topics)))
     return stream

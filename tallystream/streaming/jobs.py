@@ -35,12 +35,21 @@ from tallystream.session import commit_row, committed_row
 from tallystream.sinks.store import upsert_store
 from tallystream.sources.store import read_store
 from tallystream.sources.topics import RECORD_KEY
-from tallystream.streaming.ledger import SeenPositions
+from tallystream.streaming.ledger import SeenPositions, each_position_once
 from tallystream.streaming.totals import RunningTotals
 
 START_SCHEMA = "start_ts timestamp, seed_day string, seed string"
 
 BatchHook = Callable[[int, str], None]
+#: Called with the preview of each trigger of a word count.
+Preview = Callable[[DataFrame], None]
+PRINTED_ROWS = 50
+
+
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep the state of streams that are started from now on in RocksDB, on disk beyond what memory holds."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def _run(query_builder, checkpoint: str, trigger: dict):
@@ -57,6 +66,11 @@ def _run(query_builder, checkpoint: str, trigger: dict):
     return query
 
 
+def run_batches(rows: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None):
+    """Give each trigger's rows of a stream to ``work``; by default, those that are there, and then stop."""
+    return _run(rows.writeStream.foreachBatch(work), checkpoint, trigger or {"availableNow": True})
+
+
 @dataclass
 class TotalsJobPlan:
     """Where a product-totals job keeps its state and outputs."""
@@ -163,20 +177,15 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
     totals = RunningTotals(like, plan.job_dir, ["product_id"], idle_seconds, seeds, batch_seconds)
     positions = SeenPositions(spark, f"{plan.job_dir}/positions") if dedupe_copies else None
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        decoded = D.with_decoded_order(batch).select(
-            *RECORD_KEY, F.col("timestamp").alias("record_ts"), "valid", "product_id", F.col("prod_num").cast("long").alias("quantity"),
-            F.when(~F.col("valid"), F.col("value")).alias("raw_value"))
-        fresh = (positions.unseen(decoded, batch_id) if positions else decoded).persist()
-        try:
-            rejected = fresh.where("NOT valid").select(*RECORD_KEY, "record_ts", "raw_value")
-            rejected.write.mode("overwrite").parquet(f"{plan.quarantine}/batch_id={batch_id}")
-            orders = fresh.where("valid").withColumn("batch_ts", floor_to_seconds(F.col("record_ts"), batch_seconds))
-            emitted = totals.add(orders, batch_id)
-            if positions:
-                positions.add(fresh, batch_id)
-        finally:
-            fresh.unpersist()
+    decoded = D.with_decoded_order(records).select(
+        *RECORD_KEY, F.col("timestamp").alias("record_ts"), "valid", "product_id", F.col("prod_num").cast("long").alias("quantity"),
+        F.when(~F.col("valid"), F.col("value")).alias("raw_value"))
+
+    def sink(fresh: DataFrame, batch_id: int) -> None:
+        rejected = fresh.where("NOT valid").select(*RECORD_KEY, "record_ts", "raw_value")
+        rejected.write.mode("overwrite").parquet(f"{plan.quarantine}/batch_id={batch_id}")
+        orders = fresh.where("valid").withColumn("batch_ts", floor_to_seconds(F.col("record_ts"), batch_seconds))
+        emitted = totals.add(orders, batch_id)
         if hook is not None:
             hook(batch_id, "emitted")
         updates = TT.last_total_per_date(emitted.select("batch_ts", "product_id", "total_count"))
@@ -184,7 +193,8 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
         if hook is not None:
             hook(batch_id, "upserted")
 
-    return _run(records.writeStream.foreachBatch(sink), plan.checkpoint("totals"), trigger or {"availableNow": True})
+    return _run(decoded.writeStream.foreachBatch(each_position_once(positions, sink)), plan.checkpoint("totals"),
+                trigger or {"availableNow": True})
 
 
 def emitted_totals(spark: SparkSession, plan: TotalsJobPlan) -> DataFrame:
@@ -206,17 +216,27 @@ def stored_results(spark: SparkSession, plan: TotalsJobPlan) -> DataFrame:
 
 # ---------------------------------------------------------------- word counts
 
-def write_word_batch(out_dir: str, batch_cols: list[str], tokens_of: Callable[[DataFrame], DataFrame],
-                     dump_of: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch sink of a word count: what this trigger adds to the counts, and the optional dump.
+def print_preview(preview: DataFrame) -> None:
+    """Print the first rows of a preview on the driver's console."""
+    preview.show(PRINTED_ROWS, truncate=60)
+
+
+def write_word_batch(out_dir: str, batch_col: str, tokens_of: Callable[[DataFrame], DataFrame],
+                     dump_of: Callable[[DataFrame], DataFrame] | None = None, show: Preview | None = print_preview):
+    """foreachBatch sink of a word count: what this trigger adds to the counts, a preview, and the optional dump.
 
-    Each output goes to a folder named by the trigger's id, which a replay replaces.
+    Each output goes to a folder named by the trigger's id, which a replay replaces. The preview has up to ten
+    counts of each batch that the trigger has records of, and is given to ``show``.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         if dump_of is not None:
             dump_of(batch).write.mode("overwrite").parquet(f"{out_dir}/dump/batch_id={batch_id}")
-        counts = W.word_counts(tokens_of(batch), batch_cols)
-        counts.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+        part = f"{out_dir}/counts/batch_id={batch_id}"
+        W.word_counts(tokens_of(batch), [batch_col]).write.mode("overwrite").parquet(part)
+        preview = f"{out_dir}/preview/batch_id={batch_id}"
+        W.preview(batch.sparkSession.read.parquet(part), batch_col).write.mode("overwrite").parquet(preview)
+        if show is not None:
+            show(batch.sparkSession.read.parquet(preview).orderBy(batch_col, "word"))
     return sink
 
 
@@ -234,21 +254,21 @@ def word_preview(spark: SparkSession, out_dir: str, batch_col: str) -> DataFrame
     return W.preview(counted_words(spark, out_dir, batch_col), batch_col)
 
 
-def run_line_word_count(lines: DataFrame, out_dir: str, trigger: dict | None = None):
+def run_line_word_count(lines: DataFrame, out_dir: str, trigger: dict | None = None, show: Preview | None = print_preview):
     """Count words per landed file, the batch of this job, however the stream is cut."""
     def tokens_of(batch: DataFrame) -> DataFrame:
         return W.tokenize_lines(batch, keep=["file_path"])
-    sink = write_word_batch(out_dir, ["file_path"], tokens_of)
+    sink = write_word_batch(out_dir, "file_path", tokens_of, show=show)
     return _run(lines.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint",
                 trigger or {"availableNow": True})
 
 
 def run_topic_word_count(records: DataFrame, out_dir: str, trigger: dict | None = None,
-                         batch_seconds: int = W.WORD_BATCH_SECONDS):
+                         batch_seconds: int = W.WORD_BATCH_SECONDS, show: Preview | None = print_preview):
     """Dump every record and count words per one-second batch of the topic."""
     def tokens_of(batch: DataFrame) -> DataFrame:
         return W.tokenize_trimmed(W.record_batches(batch, batch_seconds), keep=["batch_ts"])
-    sink = write_word_batch(out_dir, ["batch_ts"], tokens_of, W.record_dump)
+    sink = write_word_batch(out_dir, "batch_ts", tokens_of, W.record_dump, show)
     return _run(records.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint",
                 trigger or {"availableNow": True})
 

@@ -1,8 +1,7 @@
 """Streams of the caller's own records: sums into a keyed store, and decoded events.
 
-What a trigger adds is written to a folder of its own, which a replay replaces. The store gets, for the
-keys that the trigger touched, what all triggers together give. So neither a stop, a late record nor the
-way the stream is cut changes the result.
+The store gets, for the keys that a trigger touched, what all triggers together give. So neither a stop, a late
+record nor the way the stream is cut changes the result.
 """
 
 from __future__ import annotations
@@ -17,33 +16,31 @@ from tallystream.operators.decode import decode_with_schema
 from tallystream.sinks.store import upsert_store
 from tallystream.sources.store import StoreLayout
 from tallystream.sources.topics import RECORD_KEY
+from tallystream.streaming.ledger import TriggerTable
 
 COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def run_keyed_sums(spark: SparkSession, rows: DataFrame, job_dir: str, store: str, layout: StoreLayout,
-                   combine: Mapping[str, str], trigger: dict | None = None):
-    """Combine the rows of a stream by the layout's keys and upsert the results into the store.
+class KeyedSums:
+    """What the rows of a stream give by the keys of a store, kept below ``job_dir`` and upserted into it.
 
-    ``rows`` has the keys and, for every update field, what a row contributes to it; ``combine`` says
+    Rows have the layout's keys and, for every update field, what a row contributes to it; ``combine`` says
     how contributions come together: ``sum``, ``max`` or ``min``.
     """
-    def combined(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*layout.keys).agg(*[COMBINE[combine[c]](c).alias(c) for c in layout.updates])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        part = f"{job_dir}/parts/batch_id={batch_id}"
-        combined(batch).write.mode("overwrite").parquet(part)
-        touched = spark.read.parquet(part).select(*layout.keys)
-        # Parts of later triggers can exist only if this one is replayed after them, which never happens.
-        every = spark.read.parquet(f"{job_dir}/parts").drop("batch_id").join(touched, [*layout.keys], "left_semi")
-        upsert_store(spark, store, combined(every), f"{job_dir}/staging/batch={batch_id}", layout)
-
-    query = rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{job_dir}/checkpoints/sums").trigger(
-        **(trigger or {"availableNow": True})).start()
-    if not trigger:
-        query.awaitTermination()
-    return query
+
+    def __init__(self, spark: SparkSession, job_dir: str, store: str, layout: StoreLayout, combine: Mapping[str, str]) -> None:
+        self.spark, self.job_dir, self.store, self.layout = spark, job_dir, store, layout
+        self.columns = {name: COMBINE[combine[name]] for name in layout.updates}
+        self.table = TriggerTable(spark, f"{job_dir}/sums", layout.keys, self.columns)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.layout.keys).agg(*[how(name).alias(name) for name, how in self.columns.items()])
+
+    def add(self, rows: DataFrame, trigger: int) -> None:
+        """Add a trigger's rows, and set what all triggers together give for the keys that they touch."""
+        added = self.table.write(trigger, self._combined(rows))
+        earlier = self.table.before(trigger, added.schema).join(added.select(*self.layout.keys), [*self.layout.keys], "left_semi")
+        upsert_store(self.spark, self.store, self._combined(earlier.unionByName(added)), f"{self.job_dir}/staging/batch={trigger}", self.layout)
 
 
 def run_decoding(records: DataFrame, schema: T.StructType, out_dir: str, required: list[str] | None = None) -> None:

@@ -108,3 +108,20 @@ class SeenPositions:
         """Remember the positions of a trigger's records."""
         blocks = records.select(*RECORD_KEY, F.bitmap_bucket_number("offset").alias("block")).groupBy(*SEEN_KEY)
         self.table.write(trigger, blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits")))
+
+
+def each_position_once(positions: SeenPositions | None, work: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that gives ``work`` a trigger's records, without those read before.
+
+    The records are read and converted once, however often ``work`` uses them. Without ``positions``, the
+    stream is trusted to deliver each record once.
+    """
+    def run(batch: DataFrame, trigger: int) -> None:
+        fresh = (positions.unseen(batch, trigger) if positions else batch).persist()
+        try:
+            work(fresh, trigger)
+            if positions:
+                positions.add(fresh, trigger)
+        finally:
+            fresh.unpersist()
+    return run

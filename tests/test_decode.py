@@ -1,7 +1,10 @@
 import datetime as dt
+import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brute import decode_order
 from tallystream.operators import decode as D
@@ -292,3 +295,22 @@ def test_payload_field_quality_matches_brute_force(spark, data_dir):
             if r[col]:
                 got[(r.topic, r.record_date, r.field, col)] = r[col]
     assert got == want
+
+
+def test_times_without_a_zone_are_utc_in_any_session(spark):
+    texts = ["2020-01-01 10:00:00", "2020-01-01", "2020-01-01T10:00", "2020-01-01 10:00:00+01:00", "2020-01-01T10:00:00.5Z", "2020-07", "noon"]
+    rows = [(json.dumps({"at": t, "list": [{"at": t}]}).encode(),) for t in texts]
+    schema = T.StructType.fromDDL("at timestamp, list array<struct<at: timestamp>>")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    found = {}
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            decoded = D.decode_with_schema(spark.createDataFrame(rows, "value binary"), schema)
+            found[name] = [tuple(r) for r in decoded.select("valid", F.unix_micros("decoded.at"), F.unix_micros(F.col("decoded.list")[0]["at"])).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found["UTC"] == found["America/New_York"]
+    at = [t and dt.datetime.fromtimestamp(t / 1e6, dt.timezone.utc).isoformat() for _, t, _ in found["UTC"]]
+    assert at == ["2020-01-01T10:00:00+00:00", "2020-01-01T00:00:00+00:00", "2020-01-01T10:00:00+00:00", "2020-01-01T09:00:00+00:00",
+                  "2020-01-01T10:00:00.500000+00:00", "2020-07-01T00:00:00+00:00", None]

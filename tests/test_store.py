@@ -124,6 +124,7 @@ def test_upsert_stopped_while_it_replaces_days_loses_nothing(spark, monkeypatch)
     write_store(_store(spark), f"{work}/expected")
     upsert_store(spark, f"{work}/expected", _updates(spark), f"{work}/staging1")
 
+    upsert_store(spark, f"{work}/store", _updates(spark), f"{work}/staging2")
     real = sink.commit_row
 
     def stop(*args):
@@ -132,7 +133,7 @@ def test_upsert_stopped_while_it_replaces_days_loses_nothing(spark, monkeypatch)
 
     monkeypatch.setattr(sink, "commit_row", stop)
     with pytest.raises(RuntimeError):
-        upsert_store(spark, f"{work}/store", _updates(spark), f"{work}/staging2")
+        sink.merge_changes(spark, f"{work}/store")
     monkeypatch.undo()
     # The stop came when a day that the updates touch was gone already.
     os.rename(f"{work}/store/stored_day=d2018-11-26", f"{work}/taken-away")
@@ -155,3 +156,101 @@ def test_upsert_by_other_keys_and_fields(spark):
     upsert_store(spark, f"{work}/store", updates, f"{work}/staging", layout)
     assert sorted(map(tuple, read_store(spark, f"{work}/store", layout).collect())) == [
         ("s", "d1", 5, "kept"), ("s", "d2", 7, None), ("t", "d1", 2, "same")]
+
+
+def _update(product, count, day="2025-03-03", hour=1):
+    return (product, day, count, dt.datetime(2025, 3, 3, hour))
+
+
+UPDATE = "product_id string, record_date string, total_count long, updated_at timestamp"
+
+
+def _totals(store):
+    return {(r.product_id, r.record_date): r.total_count for r in store.collect()}
+
+
+def test_an_upsert_writes_its_updates_alone_until_changes_are_merged(spark, tmp_path, monkeypatch):
+    from tallystream.sinks import store as sink
+
+    monkeypatch.setattr(sink, "UPSERTS", 3)
+    path, days = f"{tmp_path}/store", ["2025-03-01", "2025-03-02", "2025-03-03"]
+    rows = [(f"{d}{i}", f"p{i}", "1", dt.datetime(2025, 3, 1), d) for d in days for i in range(50)]
+    sink.write_store(spark.createDataFrame(rows + [("odd", None, "x", None, None)], STORE_SCHEMA), path)
+    expected = _totals(read_store(spark, path))
+    documents = set(str(p) for p in (tmp_path / "store").glob("stored_day=*/*.parquet"))
+    for number in range(9):
+        updates = [_update("p1", number), _update(f"new{number % 4}", number, days[number % 2])]
+        for _ in range(2):  # the second is a replay
+            sink.upsert_store(spark, path, spark.createDataFrame(updates, UPDATE), f"trigger-{number}")
+        expected |= {u[:2]: str(u[2]) for u in updates}
+        store = read_store(spark, path)
+        assert _totals(store) == expected and store.count() == len(expected)
+        if number == 2:
+            assert set(str(p) for p in (tmp_path / "store").glob("stored_day=*/*.parquet")) == documents
+    assert _totals(read_store(spark, path, days=days[2:])) == {k: v for k, v in expected.items() if k[1] == days[2]}
+    assert set(str(p) for p in (tmp_path / "store").glob("stored_day=*/*.parquet")) != documents
+    ids = {(r.product_id, r.record_date): r.doc_id for r in read_store(spark, path).collect()}
+    assert ids["p1", days[2]] == f"{days[2]}1"
+
+
+def test_a_merge_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    from tallystream.sinks import store as sink
+
+    path = f"{tmp_path}/store"
+    sink.write_store(spark.createDataFrame([("a", "p", "1", dt.datetime(2025, 3, 1), "2025-03-03")], STORE_SCHEMA), path)
+    sink.upsert_store(spark, path, spark.createDataFrame([_update("p", 2), _update("q", 3)], UPDATE), "one")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the log has the merge")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sink, "_log", stop)
+        with pytest.raises(RuntimeError):
+            sink.merge_changes(spark, path)
+    merged = {("p", "2025-03-03"): "2", ("q", "2025-03-03"): "3"}
+    assert _totals(read_store(spark, path)) == merged
+    sink.merge_changes(spark, path)
+    assert _totals(read_store(spark, path)) == merged and read_store(spark, path).count() == 2
+
+
+def test_a_scan_of_one_product_skips_most_row_groups(spark, tmp_path):
+    from dataclasses import replace
+
+    from tallystream.sinks import store as sink
+    from tallystream.sources.store import TOTALS
+
+    rows = spark.range(200_000).select(
+        F.sha1(F.col("id").cast("string")).substr(1, 24).alias("doc_id"), F.concat(F.lit("p"), F.col("id")).alias("product_id"),
+        F.col("id").cast("string").alias("total_count"), F.lit(dt.datetime(2025, 3, 3)).alias("updated_at"), F.lit("2025-03-03").alias("record_date"))
+    small = replace(TOTALS, options={"parquet.block.size": "262144"})
+    sink.write_store(rows.coalesce(1), f"{tmp_path}/store", layout=small)
+    found = read_store(spark, f"{tmp_path}/store").where("product_id = 'p77777'")
+    assert [r.total_count for r in found.collect()] == ["77777"]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+def test_a_replayed_trigger_appends_nothing_twice(spark, tmp_path, monkeypatch):
+    from tallystream.sinks import store as sink
+
+    path, job = f"{tmp_path}/store", f"{tmp_path}/job"
+    sink.write_store(spark.createDataFrame([], STORE_SCHEMA), path)
+    rows = spark.createDataFrame([_update("p", 1), _update("q", 2)], UPDATE)
+    sink.append_trigger(path, rows, job, 0)
+    sink.append_trigger(path, rows, job, 0)
+    assert read_store(spark, path).count() == 2
+    commits = []
+
+    def stop_when_done(row, folder):
+        commits.append(folder)
+        if folder.endswith("done"):
+            raise RuntimeError("stopped after the documents were appended")
+        commit(row, folder)
+
+    commit = sink.commit_row
+    with monkeypatch.context() as patched:
+        patched.setattr(sink, "commit_row", stop_when_done)
+        with pytest.raises(RuntimeError):
+            sink.append_trigger(path, rows, job, 1)
+    sink.append_trigger(path, rows, job, 1)
+    assert len(commits) == 2 and read_store(spark, path).count() == 4

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from brute import carry_totals, decode_order
 from compare import as_bag, diff
@@ -155,3 +156,12 @@ def test_seeded_expiring_totals_match_brute_force(spark, data_dir, scale):
     sums_got = as_bag((r.batch_ts, r.product_id, r.quantity)
                       for r in orders.batch_product_sums(spark, tables).collect())
     assert sums_got == as_bag((_ts(b), p, q) for (b, p), q in sums.items())
+
+
+def test_orders_of_the_last_day_that_texts_can_order_are_not_late(spark):
+    from tallystream.operators.totals import order_day_close
+
+    rows = [("p", 2, dt.datetime(9999, 12, 31, 12), dt.datetime(2025, 3, 3, 10)), ("p", 1, dt.datetime(2025, 3, 3, 10), dt.datetime(2025, 3, 4, 0))]
+    orders = spark.createDataFrame(rows, "product_id string, prod_num int, order_ts timestamp, record_ts timestamp")
+    beyond = orders.withColumn("order_ts", F.expr("IF(prod_num = 2, order_ts + INTERVAL 1 DAY, order_ts)"))
+    assert sorted(map(tuple, order_day_close(beyond).collect())) == [("p", "10000-01-01", 2, 0, 0), ("p", "2025-03-03", 0, 1, 1)]
