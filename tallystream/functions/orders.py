@@ -10,6 +10,8 @@ rejected rows with the ``valid`` flag.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,10 +48,10 @@ JSON_OPTIONS = {
 }
 
 
-def text_schema(field_names: list[str]) -> T.StructType:
-    """All-string schema with a corrupt-record column, for lossless parsing."""
-    return T.StructType([T.StructField(n, T.StringType()) for n in field_names]
-                        + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+def text_schema(field_names: list[str], typed: Iterable[str] = ()) -> T.StructType:
+    """Schema with a corrupt-record column, for lossless parsing: strings, and variants for the ``typed`` fields."""
+    kinds = [T.VariantType() if n in typed else T.StringType() for n in field_names]
+    return T.StructType([*map(T.StructField, field_names, kinds), T.StructField(CORRUPT_COLUMN, T.StringType())])
 
 
 def is_json_object_text(text: Column) -> Column:
@@ -86,22 +88,20 @@ def to_fee(raw: Column) -> tuple[Column, Column]:
     return value.cast("double"), F.coalesce(ok, F.lit(False))
 
 
-def to_order_time(raw: Column, is_number: Column) -> tuple[Column, Column]:
+def to_order_time(value: Column) -> tuple[Column, Column]:
     """Order time: epoch milliseconds when integral, else exact UTC-7 wall time.
 
-    ``is_number`` tells the JSON number -5, a time, from the string "-5", which is none.
+    ``value`` is the field as a variant, whose type tells the JSON number -5, a time, from the string "-5" and
+    the number 5.0, which are none.
     """
-    is_millis = raw.rlike(r"\A[0-9]+\z") | (raw.rlike(r"\A-[0-9]+\z") & is_number)
-    millis = raw.try_cast("long")
-    millis_ok = millis.isNotNull() & millis.between(MILLIS_MIN, MILLIS_MAX)
-    from_millis = F.when(millis_ok, F.timestamp_millis(F.when(millis_ok, millis)))
+    raw = F.try_variant_get(value, "$", "string")
+    kind = F.schema_of_variant(value)
+    millis = F.when((kind == "BIGINT") | ((kind == "STRING") & ~raw.startswith("-")), raw.try_cast("long"))
+    from_millis = F.when(millis.between(MILLIS_MIN, MILLIS_MAX), F.timestamp_millis(F.when(millis.between(MILLIS_MIN, MILLIS_MAX), millis)))
     wall = F.try_to_timestamp(F.concat(raw, F.lit(" " + ORDER_TIME_OFFSET)),
                               F.lit("yyyy-MM-dd HH:mm:ss XXX"))
-    from_wall = F.when(raw.rlike(ORDER_TIME_PATTERN), wall)
-    value = F.when(raw.isNull(), F.lit(None).cast("timestamp")) \
-             .when(is_millis, from_millis).otherwise(from_wall)
-    ok = raw.isNull() | value.isNotNull()
-    return value, F.coalesce(ok, F.lit(False))
+    time = F.when(raw.rlike(ORDER_TIME_PATTERN), wall).when(raw.rlike(r"\A-?[0-9]+\z"), from_millis)
+    return time, F.coalesce(raw.isNull() | time.isNotNull(), F.lit(False))
 
 
 def json_types(text: Column, names: list[str]) -> Column:

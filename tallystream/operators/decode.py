@@ -7,6 +7,8 @@ shuffle that removes repeated copies of a record.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ ZONED_TIME = r":[0-9:.]*\s*[A-Za-z+-]"
 REJECT_OUTPUT = ["topic", "partition", "offset", "record_ts", "raw_value"]
 
 
-def _parse_stage(records: DataFrame, value_col: str, names: list[str]) -> DataFrame:
+def _parse_stage(records: DataFrame, value_col: str, names: list[str], typed: Iterable[str] = ()) -> DataFrame:
     """Parse each payload once; later stages only read the parsed struct.
 
     The parse is kept in its own projection: an expensive expression that
@@ -32,7 +34,7 @@ def _parse_stage(records: DataFrame, value_col: str, names: list[str]) -> DataFr
     value = F.col(value_col)
     text = value.cast("string")
     return records.withColumns({
-        "_parsed": F.from_json(text, O.text_schema(names), O.JSON_OPTIONS),
+        "_parsed": F.from_json(text, O.text_schema(names, typed), O.JSON_OPTIONS),
         "_shape_ok": (value.isNotNull() & F.is_valid_utf8(text)
                       & O.is_json_object_text(text) & O.only_known_names(text, names)),
     })
@@ -50,12 +52,6 @@ def _filter_fence() -> Column:
     return F.spark_partition_id() >= F.lit(0)
 
 
-def _is_whole_number(value_col: str, name: str) -> Column:
-    """Whether the payload writes a field as a JSON integer, not as a string of digits."""
-    parsed = F.from_json(F.col(value_col).cast("string"), f"`{name}` long", O.JSON_OPTIONS)
-    return F.coalesce(parsed.getField(name).isNotNull(), F.lit(False))
-
-
 def _drop_stage_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
@@ -92,7 +88,7 @@ def with_decoded_order(records: DataFrame, value_col: str = "value",
     ``reasons``, a ``reject_reason`` column names the first check a rejected
     record fails (one of ``REJECT_REASONS``).
     """
-    parsed = _parse_stage(records, value_col, O.ORDER_FIELDS)
+    parsed = _parse_stage(records, value_col, O.ORDER_FIELDS, typed=["timestamp"])
     raw = {name: F.col("_parsed").getField(name) for name in O.ORDER_FIELDS}
     fields = parsed.withColumns({
         "_ok": F.coalesce(F.col("_shape_ok") & F.col("_parsed").isNotNull()
@@ -102,7 +98,7 @@ def with_decoded_order(records: DataFrame, value_col: str = "value",
     })
     quantity, quantity_ok = O.to_quantity(F.col("_raw_prodNum"))
     fee, fee_ok = O.to_fee(F.col("_raw_prodFee"))
-    order_ts, ts_ok = O.to_order_time(F.col("_raw_timestamp"), _is_whole_number(value_col, "timestamp"))
+    order_ts, ts_ok = O.to_order_time(F.col("_raw_timestamp"))
     converted = fields.withColumns({
         "_quantity": quantity, "_quantity_ok": quantity_ok,
         "_fee": fee, "_fee_ok": fee_ok, "_order_ts": order_ts, "_ts_ok": ts_ok,
@@ -227,26 +223,26 @@ def payload_field_quality(records: DataFrame) -> DataFrame:
     ``unconvertible`` those whose non-null value fails its conversion
     (quantity, fee and time; text fields always convert).
     """
-    parsed = _parse_stage(records, "value", O.ORDER_FIELDS)
+    parsed = _parse_stage(records, "value", O.ORDER_FIELDS, typed=["timestamp"])
     text = F.col("value").cast("string")
     objects = parsed.where(F.col("_parsed").isNotNull()
                            & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull()
                            & F.is_valid_utf8(text) & O.is_json_object_text(text)
                            & _filter_fence())
     keys = F.json_object_keys(text)
-    checks = {"prodNum": O.to_quantity, "prodFee": O.to_fee,
-              "timestamp": lambda raw: O.to_order_time(raw, _is_whole_number("value", "timestamp"))}
+    checks = {"prodNum": O.to_quantity, "prodFee": O.to_fee, "timestamp": O.to_order_time}
     entries = []
     for name in O.ORDER_FIELDS:
         raw = F.col("_parsed").getField(name)
+        absent = raw.isNull() | F.is_variant_null(raw) if name == "timestamp" else raw.isNull()
         present = F.array_contains(keys, F.lit(name))
         if name in checks:
             _, ok = checks[name](raw)
-            bad = raw.isNotNull() & ~ok
+            bad = ~absent & ~ok
         else:
             bad = F.lit(False)
         entries.append(F.struct(F.lit(name).alias("field"), present.alias("present"),
-                                (present & raw.isNull()).alias("is_null"), bad.alias("bad")))
+                                (present & absent).alias("is_null"), bad.alias("bad")))
     checked = objects.select(*RECORD_KEY, utc_date_string(F.col("timestamp")).alias("record_date"),
                              F.array(*entries).alias("fields")).distinct()
     per_field = checked.select("topic", "record_date", F.explode("fields").alias("f"))

@@ -23,13 +23,14 @@ from tallystream.plans.store import init_store
 from tallystream.plans.words import with_file_numbers
 from tallystream.session import materialize, new_run_dir
 from tallystream.sinks.store import upsert_store, write_store
-from tallystream.sinks.topics import as_messages, publish, publish_trigger
+from tallystream.sinks.topics import as_messages, publish
 from tallystream.sources import topics as TP
 from tallystream.sources.lines import line_stream, read_lines
 from tallystream.sources.store import StoreLayout, read_store
 from tallystream.streaming import jobs as J
 from tallystream.streaming.keyed import KeyedSums
 from tallystream.streaming.ledger import SeenPositions, each_position_once
+from tallystream.streaming.trends import run_trending_words, trending_words
 
 
 def landed_table(tables_dir: str, name: str) -> str:
@@ -218,6 +219,13 @@ def topic_word_count_job(spark: SparkSession, tables_dir: str,
     return J.counted_words(spark, run, "batch_ts")
 
 
+def trending_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming hourly word counts of the text topic, with each word's count in the 24 hours before."""
+    run = new_run_dir(spark, "trending-words")
+    run_trending_words(spark, archived_topic_stream(spark, tables_dir, "message_log", "message"), run)
+    return trending_words(spark, run)
+
+
 def line_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming word count of the landed lines, one batch per file."""
     run = new_run_dir(spark, "line-word-count")
@@ -239,26 +247,3 @@ def topic_publish(spark: SparkSession, tables_dir: str, topic: str = "message")
     publish(as_messages(lines, F.col("value"), topic), f"{run}/topic")
     published = TP.read_records(spark, f"{run}/topic")
     return published.select("topic", "key", "value")
-
-
-def clean_orders_job(spark: SparkSession, tables_dir: str, topic: str = "orders-clean") -> DataFrame:
-    """Publish every valid order once to a topic of its own, which other jobs can read instead of the raw ones.
-
-    Equal payloads of a partition are one order, sent again by its producer. What has been sent is known by
-    its digest, in the state of the stream. Rejected records go to a quarantine table.
-    """
-    run = new_run_dir(spark, "clean-orders")
-    decoded = D.with_decoded_order(archived_topic_stream(spark, tables_dir, "order_log", ORDER_TOPICS))
-    sent = F.when(F.col("valid"), F.sha2("value", 256)).otherwise(F.col("offset").cast("string"))
-    once = decoded.select(*TP.RECORD_KEY, F.col("timestamp").alias("record_ts"), "value", "valid", sent.alias("sent")).dropDuplicates(
-        ["topic", "partition", "sent"])
-
-    def work(fresh: DataFrame, trigger: int) -> None:
-        rejected = fresh.where("NOT valid").select(*TP.RECORD_KEY, "record_ts", F.col("value").alias("raw_value"))
-        rejected.write.mode("overwrite").parquet(f"{run}/quarantine/batch_id={trigger}")
-        messages = fresh.where("valid").select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"))
-        publish_trigger(messages, f"{run}/topic", f"{run}/ledger", trigger)
-
-    J.use_rocksdb(spark)
-    J.run_batches(once, each_position_once(None, work), f"{run}/checkpoint")
-    return TP.read_records(spark, f"{run}/topic").select("topic", "partition", "offset", "key", "value")

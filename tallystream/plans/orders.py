@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystream.functions.time import utc_date_string
+from tallystream.operators import baskets
 from tallystream.operators import decode as D
 from tallystream.operators import store as S
 from tallystream.operators import totals as TT
@@ -80,6 +81,11 @@ def resent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.resent_orders(order_log(spark, tables_dir))
 
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two products, how many customers bought both, and how many bought each."""
+    return baskets.bought_together(D.decoded_rows(order_log(spark, tables_dir)).where("valid"))
+
+
 def product_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid order as (key, two-second batch, product, 64-bit quantity)."""
     orders = D.decoded_rows(order_log(spark, tables_dir)).where("valid")

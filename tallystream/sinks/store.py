@@ -61,7 +61,7 @@ def _ready_merge(spark: SparkSession, path: str, block: int) -> str | None:
 
 
 def merge_changes(spark: SparkSession, path: str, layout: StoreLayout = TOTALS) -> None:
-    """Merge all changes into the documents and begin a new block of the log."""
+    """Merge all changes into the documents and begin a new block of the log, which still knows the last upsert."""
     block, log = pending_changes(spark, path)
     merged = _ready_merge(spark, path, block)
     if merged is None:
@@ -74,7 +74,7 @@ def merge_changes(spark: SparkSession, path: str, layout: StoreLayout = TOTALS)
         commit_row(spark.range(1).select(F.lit(merged).alias("merged")), f"{path}/{CHANGES}/merges/{block}")
     documents = spark.read.schema(layout.schema).parquet(merged)
     _writer(documents, layout).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    _log(spark, path, block + 1, 0, None, None)
+    _log(spark, path, block + 1, 0, None, max(log, key=lambda row: row.number).staging)
 
 
 def upsert_store(spark: SparkSession, path: str, updates: DataFrame, staging: str,

@@ -31,6 +31,7 @@ from tallystream.operators import decode as D
 from tallystream.operators import store as S
 from tallystream.operators import totals as TT
 from tallystream.operators import words as W
+from tallystream.operators.repair import latest_totals
 from tallystream.session import commit_row, committed_row
 from tallystream.sinks.store import upsert_store
 from tallystream.sources.store import read_store
@@ -173,6 +174,13 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
     fixed = freeze_start(spark, plan, start, seeded)
     renewed = F.lit(micros(spark, fixed.start_ts)).cast("long")
     seeds = spark.read.parquet(fixed.seed).select("product_id", "total_count", renewed.alias("last_us")) if fixed.seed else None
+    return _carry_on(spark, records, plan, seeds, idle_seconds, trigger, hook, dedupe_copies, batch_seconds)
+
+
+def _carry_on(spark: SparkSession, records: DataFrame, plan: TotalsJobPlan, seeds: DataFrame | None, idle_seconds: int | None,
+              trigger: dict | None, hook: BatchHook | None, dedupe_copies: bool, batch_seconds: int,
+              wanted: Callable[[DataFrame], DataFrame] = lambda orders: orders):
+    """The totals job from given seeds, over those orders that ``wanted`` leaves."""
     like = spark.createDataFrame([], "product_id string")
     totals = RunningTotals(like, plan.job_dir, ["product_id"], idle_seconds, seeds, batch_seconds)
     positions = SeenPositions(spark, f"{plan.job_dir}/positions") if dedupe_copies else None
@@ -185,7 +193,7 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
         rejected = fresh.where("NOT valid").select(*RECORD_KEY, "record_ts", "raw_value")
         rejected.write.mode("overwrite").parquet(f"{plan.quarantine}/batch_id={batch_id}")
         orders = fresh.where("valid").withColumn("batch_ts", floor_to_seconds(F.col("record_ts"), batch_seconds))
-        emitted = totals.add(orders, batch_id)
+        emitted = totals.add(wanted(orders), batch_id)
         if hook is not None:
             hook(batch_id, "emitted")
         updates = TT.last_total_per_date(emitted.select("batch_ts", "product_id", "total_count"))
@@ -197,6 +205,41 @@ def run_product_totals(spark: SparkSession, records: DataFrame, plan: TotalsJobP
                 trigger or {"availableNow": True})
 
 
+def restored_totals(spark: SparkSession, plan: TotalsJobPlan) -> DataFrame:
+    """Each product's latest total in the store as it was when the recovery began; see ``operators.repair.latest_totals``.
+
+    It is copied to the job folder once, so a resumed recovery does not take its own totals for restored ones.
+    """
+    folder = committed_row(spark, plan.start, "restored string")
+    if folder is None:
+        copy = f"{plan.job_dir}/restored/{uuid.uuid4().hex[:12]}"
+        latest_totals(S.coerce_store_rows(read_store(spark, plan.store))).write.parquet(copy)
+        commit_row(spark.range(1).select(F.lit(copy).alias("restored")), plan.start)
+        folder = committed_row(spark, plan.start, "restored string")
+    return spark.read.parquet(folder.restored)
+
+
+def run_totals_recovery(spark: SparkSession, records: DataFrame, plan: TotalsJobPlan, *,
+                        idle_seconds: int | None = TT.IDLE_TIMEOUT_SECONDS, trigger: dict | None = None,
+                        hook: BatchHook | None = None, dedupe_copies: bool = True, batch_seconds: int = TT.ORDER_BATCH_SECONDS):
+    """Continue the product totals from the store alone, as after the loss of a job's checkpoint.
+
+    ``records`` is a stream of the orders from before the loss on. A product goes on from its latest stored total,
+    which was renewed when it was stored; orders of batches up to then are in it and are skipped. Products without
+    a stored total, or whose latest ones disagree, start at zero with all their orders. Those that disagree are
+    listed in ``disagreeing`` below the job folder. Recovering once more from the resulting store changes nothing.
+    """
+    restored = restored_totals(spark, plan)
+    restored.where("total_count IS NULL").select("product_id", "updated_at").write.mode("overwrite").parquet(f"{plan.job_dir}/disagreeing")
+    seeds = restored.where("total_count IS NOT NULL").select("product_id", "total_count", F.unix_micros("updated_at").alias("last_us"))
+
+    def unstored(orders: DataFrame) -> DataFrame:
+        found = orders.join(seeds.select("product_id", "last_us"), "product_id", "left")
+        return found.where(F.col("last_us").isNull() | (F.unix_micros("batch_ts") > F.col("last_us"))).drop("last_us")
+
+    return _carry_on(spark, records, plan, seeds, idle_seconds, trigger, hook, dedupe_copies, batch_seconds, unstored)
+
+
 def emitted_totals(spark: SparkSession, plan: TotalsJobPlan) -> DataFrame:
     """The totals that the job has emitted, one for each product and batch.
 

@@ -61,9 +61,10 @@ class RunningTotals:
 
     def _arrived(self, sums: DataFrame, trigger: int) -> tuple[DataFrame, DataFrame]:
         """The sums by the batch that they count in, and the totals that they are carried on from."""
-        live, newest = self._live(self.table.before(trigger, self.schema))
+        known = self.table.before(trigger, self.schema)
+        live, newest = self._live(known) if trigger else (known, None)  # seeds say nothing of how far the stream is
         last = live.select(*self.keys, "last_us")
-        if newest is not None and trigger > 0:
+        if newest is not None:
             late = sums.where(F.col("_us") < self._oldest(newest))
             if not late.isEmpty():
                 last = last.unionByName(self._dropped(late, live, trigger).withColumn("last_us", F.lit(newest)))
