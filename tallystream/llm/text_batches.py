@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -29,6 +30,14 @@ def unit_hash(*columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
 
 
+def release_memory() -> None:
+    """Give what a task has freed back to the system: Python workers live on, and other tasks need the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, text: int, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of each part take at most ``most_bytes``, or are a single text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
@@ -60,13 +69,17 @@ def append_columns(
     at = [c.lower() for c in kept.columns].index(text.lower())
     schema = T.StructType([*kept.schema.fields, *(T.StructField(n, t) for n, t in outputs.items())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
             for part in slices(batch, at, most_bytes):
                 texts = pc.fill_null(part.column(at).cast(pa.string()), "")
                 yield pa.RecordBatch.from_arrays([*part.columns, *compute(texts, part)], names=schema.names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
     return kept.mapInArrow(run, schema)
 
 
