@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystream.llm.text_batches import append_columns, cut_words, quoted
+from tallystream.llm.text_batches import append_columns, cut_before_spaces, free_name, quoted
 from tallystream.llm.token_counts import SPACE, normal_pieces
 
-KEY = "_row_key"
 #: Distinct words whose lattices are in memory together.
 WORDS_AT_ONCE = 12_000
 
@@ -179,16 +178,17 @@ def encode_sampled(
     have no pieces. Rows with equal key and text get equal pieces; null is a key like any other. A
     column that already has the output's name is replaced.
     """
-    keyed = docs.drop(KEY).withColumn(KEY, F.xxhash64(quoted(key), F.lit(seed)))
+    row_key = free_name(docs, "_row_key")
+    keyed = docs.withColumn(row_key, F.xxhash64(quoted(key), F.lit(seed)))
 
     def prepare():
         build = PieceLattice(model, sharpness)
 
         def compute(texts: pa.StringArray, part: pa.RecordBatch) -> list[pa.Array]:
-            starts, codes, words = cut_words(texts)
+            starts, codes, words = cut_before_spaces(texts)
             for i in np.unique(codes[starts[:-1]]):
                 words[i] = " " + words[i] if words[i] else ""
-            keys = part.column(KEY).to_numpy().view(np.uint64)
+            keys = part.column(row_key).to_numpy().view(np.uint64)
             sizes = np.diff(starts)
             # A word's draws are numbered from its first byte on, of which it has at least one a piece.
             lengths = np.array([len(w.encode()) for w in words])[codes]
@@ -209,7 +209,7 @@ def encode_sampled(
 
         return compute
 
-    return append_columns(keyed, text, {output: T.ArrayType(T.IntegerType())}, prepare, 4 << 20).drop(KEY)
+    return append_columns(keyed, text, {output: T.ArrayType(T.IntegerType())}, prepare, 4 << 20).drop(row_key)
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids", output: str = "decoded") -> DataFrame:

@@ -25,6 +25,14 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for one more column: ``name``, with as many underscores behind it as no column has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def unit_hash(*columns: Column) -> Column:
     """A number in [0, 1) that depends on the columns' values alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
@@ -107,6 +115,32 @@ def cut_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, list[str]]
     return starts, codes, distinct + heads.dictionary.to_pylist()
 
 
+def cut_before_spaces(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Cut texts before every run of spaces, as fits tokenizers that have no token with a space behind another character.
+
+    Returns the same as ``cut_words``: where each text's words start, the word codes, and the distinct words, among
+    which the first ones of texts have codes of their own. Only a text's first word may have no space in front.
+    """
+    count, (_, offsets, data) = len(texts), texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + count + 1].astype(np.int64)
+    first, bounds = bounds[0], bounds - bounds[0]
+    space = np.frombuffer(data or b"", np.uint8)[first : first + bounds[-1]] == ord(" ")
+    opens = space.copy()
+    opens[1:] &= ~space[:-1]
+    opens[bounds[bounds < len(space)]] = False
+    inner = np.flatnonzero(opens)
+    starts = np.arange(count + 1) + np.searchsorted(inner, bounds)
+    is_head = np.zeros(count + len(inner), bool)
+    is_head[starts[:-1]] = True
+    cuts = np.empty(len(is_head) + 1, np.int64)
+    cuts[:-1][is_head], cuts[:-1][~is_head], cuts[-1] = bounds[:-1], inner, bounds[-1]
+    words = pa.StringArray.from_buffers(len(is_head), pa.py_buffer((cuts + first).astype(np.int32)), data or pa.py_buffer(b""))
+    others, heads = (words.filter(pa.array(part)).dictionary_encode() for part in (~is_head, is_head))
+    codes = np.empty(len(is_head), np.int64)
+    codes[~is_head], codes[is_head] = others.indices.to_numpy(), heads.indices.to_numpy() + len(others.dictionary)
+    return starts, codes, others.dictionary.to_pylist() + heads.dictionary.to_pylist()
+
+
 def sums_by_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of the values of each text's words, by differences of one prefix sum."""
     ends = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))

@@ -4,7 +4,7 @@ Reading one more character changes the number of tokens by an amount that depend
 few characters and where tokens ended among them. Such a situation is a state; its transitions carry
 the next state and the change of the count. States are compiled when a text first needs them.
 
-A space between two other characters leads every state back to the same one, so a text is cut there:
+The first space behind another character leads every state back to the same one, so a text is cut there:
 the map of such a chunk, from any state to (state, count), is constant, equal chunks are run once, and
 the maps of a text compose by one prefix sum over the chunk counts.
 """
@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tallystream.llm.text_batches import append_columns, cut_words, sums_by_text
+from tallystream.llm.text_batches import append_columns, cut_before_spaces, sums_by_text
 
 SPACE = "▁"
 #: Compiled states are dropped and compiled anew beyond this number, which bounds a worker's memory.
@@ -121,7 +122,8 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text", output: str
         transducer = CountingTransducer(model)
 
         def compute(texts: pa.StringArray, _: pa.RecordBatch) -> list[pa.Array]:
-            starts, codes, words = cut_words(texts)
+            # The model takes its own mark for a space as one, wherever it stands.
+            starts, codes, words = cut_before_spaces(pc.replace_substring(texts, SPACE, " "))
             first = np.unique(codes[starts[:-1]])
             words = [w.replace(" ", SPACE) for w in words]
             for i in first:

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -32,6 +33,20 @@ def test_pieces_decode_to_the_text(spark, model):
     assert decode_pieces(encoded.limit(0), model).count() == 0
 
 
+def test_uneven_spaces_cut_a_text_into_as_many_words(spark, model):
+    from tallystream.llm.text_batches import cut_before_spaces
+
+    texts = pa.array(["left out", "", "a  b\n c ", None, "  a", " "], pa.string()).fill_null("").slice(1)
+    starts, codes, words = cut_before_spaces(texts)
+    assert [[words[c] for c in codes[a:b]] for a, b in zip(starts, starts[1:])] == [
+        [""], ["a", "  b\n", " c", " "], [""], ["  a"], [" "]]
+
+
+def test_columns_with_names_used_within_stay(spark, model):
+    docs = spark.createDataFrame([(1, "some text", "mine")], "doc_id long, text string, _ROW_key string")
+    assert encode_sampled(docs, model).drop("piece_ids").collect() == docs.collect()
+
+
 def test_draws_follow_key_and_seed_alone(spark, model):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
     once = {r.doc_id: r.piece_ids for r in encode_sampled(docs.repartition(1), model).collect()}

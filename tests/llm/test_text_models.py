@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import sentencepiece
@@ -34,7 +35,6 @@ def test_quality_without_one_of_the_labels(spark):
 
 
 def test_languages_of_unseen_texts_and_spans(spark):
-    import random
     docs = spark.createDataFrame(labelled_texts(), SCHEMA)
     model = fit_languages(docs.where("doc_id < 200"))
     found = label_languages(docs.where("doc_id >= 200"), model).collect()
@@ -68,7 +68,10 @@ def test_languages_of_odd_texts(spark):
 def test_token_counts_equal_the_library(spark):
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    texts = ODD_TEXTS + [r[1] for r in labelled_texts(60)]
+    rng = random.Random(3)
+    parts = [" "] * 6 + ["  ", "\n", "▁", "a", "the", "ing", "é", "日", "\t", "--"]
+    uneven = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(2000)]
+    texts = ODD_TEXTS + uneven + [r[1] for r in labelled_texts(60)]
     docs = spark.createDataFrame([(t, 0) for t in texts], "text string, N_tokens int")
     for r in count_tokens(docs, model).collect():
         assert r.n_tokens == len(library.encode(r.text or "")), r.text
