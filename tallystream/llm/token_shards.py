@@ -36,6 +36,9 @@ PRINT_LEVEL = 1000
 #: Text bytes whose distinct words are encoded once, words in a row, and such rows encoded together.
 TEXT_BYTES, JOINED, TEXTS_AT_ONCE = 16 << 20, 100, 100
 
+#: Bytes of neighbouring documents that are read at once; a longer document is read alone.
+READ_BYTES = 4 << 20
+
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or local path, and the path in it."""
@@ -106,10 +109,18 @@ class ShardReader:
             raise KeyError("a key is not in this shard")
         return entries
 
-    def ids(self, entry: np.void) -> np.ndarray:
-        """The ids of the document with this index entry."""
-        data = self._read(int(entry["start"]) * self.width, int(entry["count"]) * self.width)
-        return np.frombuffer(data, f"<u{self.width}")
+    def documents(self, entries: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of the documents with these index entries; neighbours in the file are read together."""
+        starts = entries["start"].astype(np.int64)
+        stops = starts + entries["count"]
+        low = 0
+        while low < len(entries):
+            high = low + 1
+            while high < len(entries) and starts[high] == stops[high - 1] and (stops[high] - starts[low]) * self.width <= READ_BYTES:
+                high += 1
+            data = self._read(int(starts[low]) * self.width, int(stops[high - 1] - starts[low]) * self.width)
+            yield from np.split(np.frombuffer(data, f"<u{self.width}"), stops[low : high - 1] - starts[low])
+            low = high
 
 
 class WordEncoder:
@@ -207,7 +218,8 @@ def write_shards(
                 last = int(hashes[-1]), int(nth[-1])
                 counts, ids = _encoded(encode, pc.fill_null(part.column(2).cast(pa.string()), ""), end_id)
                 writer.add(mix(hashes.view(np.uint64), 0) + nth.astype(np.uint64), counts, ids)
-                keys.append(part.column(0))
+                # A copy, as a view of the column would keep the batch with all its texts in memory.
+                keys.append(part.column(0).take(pa.array(np.arange(part.num_rows))))
                 nths.append(nth)
         total = writer.close() if writer else 0
         for own, nth in zip(keys, nths):
@@ -249,9 +261,8 @@ def read_documents(spark: SparkSession, folder: str, with_ids: bool = False) ->
                     name, reader = file, ShardReader(f"{folder}/{file}")
                 hashes = mix(part.column(1).to_numpy().view(np.uint64), 0) + part.column(2).to_numpy().astype(np.uint64)
                 entries = reader.find(hashes)
-                found = (reader.ids(e) for e in entries)
                 checks, lists = [], []
-                for ids in found:
+                for ids in reader.documents(entries):
                     checks.append(zlib.crc32(ids.astype("<u4").tobytes()))
                     if with_ids:
                         lists.append(ids.astype(np.int32))
