@@ -96,7 +96,7 @@ def fit_quality(
     """
     usable = labelled.select(key, text, label).where(f"`{text}` IS NOT NULL AND `{label}` IN (0, 1)")
     totals = dict(usable.groupBy(label).count().collect())
-    rows = balanced_sample(usable, key, label, per_label).collect()
+    rows = balanced_sample(usable, key, label, per_label, totals).collect()
     rows.sort(key=lambda r: (str(r[0]), r[1]))
     texts = {k: [r[1] for r in rows if r[2] == k] for k in (0, 1)}
     prior = np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))
