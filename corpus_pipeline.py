@@ -16,6 +16,7 @@ from tallystream.llm.language import UNDETERMINED, fit_languages, label_language
 from tallystream.llm.near_copies import near_copy_groups
 from tallystream.llm.quality import score_quality
 from tallystream.llm.subwords import encode_sampled
+from tallystream.llm.text_batches import free_name
 from tallystream.session import new_run_dir
 
 #: A document stays if its main language has at least this share of its letters.
@@ -23,16 +24,24 @@ MAIN_LANGUAGE_SHARE = 0.5
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that compress like those labelled bad."""
-    scored = score_quality(docs, queries.quality_model(spark, sf_dir), output="_quality")
-    return scored.where(F.col("_quality") >= queries.ACCEPTED_QUALITY).select(docs.columns)
+    """Drop documents that compress like those labelled bad.
+
+    Null and empty texts get the score of a text without any measure, and stay or go by it like others.
+    """
+    score = free_name(docs, "_quality")
+    scored = score_quality(docs, queries.quality_model(spark, sf_dir), output=score)
+    return scored.where(F.col(score) >= queries.ACCEPTED_QUALITY).select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a main language, and give the others the language found."""
-    found = label_languages(docs, fit_languages(docs), language="_language", score="_share", spans="_spans")
-    kept = found.where((F.col("_language") != UNDETERMINED) & (F.col("_share") >= MAIN_LANGUAGE_SHARE))
-    return kept.withColumn("lang", F.col("_language")).select(docs.columns)
+    """Drop documents without a main language, and give the others the language found.
+
+    Null and empty texts and those without letters have no language and go.
+    """
+    language, share, spans = (free_name(docs, name) for name in ("_language", "_share", "_spans"))
+    found = label_languages(docs, fit_languages(docs), language=language, score=share, spans=spans)
+    kept = found.where((F.col(language) != UNDETERMINED) & (F.col(share) >= MAIN_LANGUAGE_SHARE))
+    return kept.withColumn("lang", F.col(language)).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,22 +50,25 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows are told apart by a number of their own: one row of a group stays even if its copies share an id,
     and a null id, which comes after all others, is no reason to drop a row.
     """
-    folder = new_run_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    folder, row = new_run_dir(spark, "numbered"), free_name(docs, "_row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
     numbered = spark.read.parquet(f"{folder}/rows")
-    groups = near_copy_groups(numbered, "_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first["_row"].alias("_row"))
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = near_copy_groups(numbered, row).select(row, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = groups.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(first[row].alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target shares of sources, languages and forms."""
+    """Sample the documents to the target shares of sources, languages and forms.
+
+    Documents without words weigh nothing in any share and go.
+    """
     return queries.mixed_documents(docs).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training examples: document, source, language and sampled piece ids."""
+    """The training examples: document, source, language and sampled piece ids, none for null and empty texts."""
     pieces = encode_sampled(docs, queries.tokenizer_file("piece_bpe_32k.model"))
     return pieces.select("doc_id", "source", "lang", "piece_ids")
 
