@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tallystream.llm.near_copies import near_copy_groups
 
@@ -40,3 +42,13 @@ def test_stages_take_odd_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd, os.path.join(data_dir, "sf0.001")).count() <= 3
         assert stage(spark, odd.limit(0), os.path.join(data_dir, "sf0.001")).count() == 0
+
+
+def test_columns_with_names_used_within_stay(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    mine = {name: F.concat(F.lit(name), "doc_id") for name in ("_quality", "_Language", "_share", "_spans", "_row")}
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumns(mine)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, tables)
+        assert kept.columns == docs.columns
+        assert kept.count() == kept.where(" AND ".join(f"`{name}` = concat('{name}', doc_id)" for name in mine)).count() > 0
