@@ -104,22 +104,17 @@ def to_order_time(value: Column) -> tuple[Column, Column]:
     return time, F.coalesce(raw.isNull() | time.isNotNull(), F.lit(False))
 
 
-def json_types(text: Column, names: list[str]) -> Column:
-    """For each name, the type of its last value in a JSON object, or null if it is absent.
+# The types of JSON values, numbered from 1.
+JSON_TYPES = ["null", "string", "number", "boolean", "object", "array"]
 
-    One of string, number, boolean, object, array and null, as the value is written.
-    """
-    schema = T.StructType([T.StructField(n, T.VariantType()) for n in names])
-    parsed = F.from_json(text, schema, JSON_OPTIONS)
-    keys = F.json_object_keys(text)
-    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
-
-    def kind(name: str) -> Column:
-        declared = F.schema_of_variant(parsed.getField(name))
-        first = F.regexp_extract(declared, r"\A[A-Z]+", 0)
-        named = F.when(declared.isNull(), F.lit("null"))
-        for variant, json in kinds.items():
-            named = named.when(first == variant, F.lit(json))
-        return F.when(F.array_contains(keys, F.lit(name)), named.otherwise(F.lit("number")))
-
-    return F.struct(*[kind(n).alias(n) for n in names])
+
+def parse_variants(text: Column, names: list[str]) -> Column:
+    """The last value of each name in a JSON object, as variants, which keep the type as it is written."""
+    return F.from_json(text, T.StructType([T.StructField(n, T.VariantType()) for n in names]), JSON_OPTIONS)
+
+
+def json_type_number(value: Column) -> Column:
+    """The number in ``JSON_TYPES`` of a variant's type; a missing value is a null."""
+    found = F.create_map(*[F.lit(x) for pair in (("VO", 1), ("ST", 2), ("BO", 4), ("OB", 5), ("AR", 6)) for x in pair])
+    declared = F.schema_of_variant(value)
+    return F.when(declared.isNull(), 1).otherwise(F.coalesce(found[F.substring(declared, 1, 2)], F.lit(3)))

@@ -215,6 +215,30 @@ def rejection_reasons(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"))
 
 
+def _payload_objects(records: DataFrame) -> DataFrame:
+    """The records whose value is one JSON object, with its top-level ``_keys``."""
+    text = F.col("value").cast("string")
+    parsed = _parse_stage(records, "value", O.ORDER_FIELDS, typed=["timestamp"])
+    is_object = (F.col("_parsed").isNotNull() & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull()
+                 & F.is_valid_utf8(text) & O.is_json_object_text(text) & _filter_fence())
+    return parsed.withColumns({"_keys": F.json_object_keys(text), "_object": is_object}).where("_object")
+
+
+def _count_marks(objects: DataFrame, marks: list[Column], day: str) -> DataFrame:
+    """Per topic, ``day``, wire field and ``mark`` (0 to 7), the number of distinct ``records``.
+
+    All marks of a record travel as one number, three bits for each field. Equal numbers are counted before
+    they are split into fields, so the fields of single records never become rows.
+    """
+    packed = sum((F.shiftleft(mark.cast("long"), 3 * i) for i, mark in enumerate(marks)), F.lit(0).cast("long"))
+    marked = objects.select(*RECORD_KEY, utc_date_string(F.col("timestamp")).alias(day), packed.alias("marks")).distinct()
+    alike = marked.groupBy("topic", day, "marks").agg(F.count(F.lit(1)).alias("records"))
+    fields = [F.struct(F.lit(n).alias("field"), F.shiftright("marks", 3 * i).bitwiseAND(F.lit(7)).cast("int").alias("mark"))
+              for i, n in enumerate(O.ORDER_FIELDS)]
+    each = alike.select("topic", day, "records", F.inline(F.array(*fields)))
+    return each.groupBy("topic", day, "field", "mark").agg(F.sum("records").alias("records"))
+
+
 def payload_field_quality(records: DataFrame) -> DataFrame:
     """Per topic, arrival day and wire field: how often it is present, null or unusable.
 
@@ -259,18 +283,14 @@ def payload_types(records: DataFrame) -> DataFrame:
     Counts records whose value is one JSON object, valid order or not. Quantity and fee are declared as
     numbers, the other fields as strings; null is never wrong.
     """
-    text = F.col("value").cast("string")
-    objects = _parse_stage(records, "value", O.ORDER_FIELDS).where(
-        F.col("_parsed").isNotNull() & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull()
-        & F.is_valid_utf8(text) & O.is_json_object_text(text) & _filter_fence())
-    typed = objects.select(*RECORD_KEY, utc_date_string(F.col("timestamp")).alias("arrival_date"),
-                           O.json_types(text, O.ORDER_FIELDS).alias("types")).distinct()
-    pairs = F.array(*[F.struct(F.lit(n).alias("field"), F.col("types").getField(n).alias("json_type"))
-                      for n in O.ORDER_FIELDS])
-    each = typed.select("topic", "arrival_date", F.inline(pairs)).where("json_type IS NOT NULL")
-    counted = each.groupBy("topic", "arrival_date", "field", "json_type").agg(F.count(F.lit(1)).alias("records"))
+    objects = _payload_objects(records).withColumn("_typed", O.parse_variants(F.col("value").cast("string"), O.ORDER_FIELDS))
+    marks = [F.when(F.array_contains("_keys", F.lit(n)), O.json_type_number(F.col("_typed").getField(n))).otherwise(0)
+             for n in O.ORDER_FIELDS]
+    counted = _count_marks(objects, marks, "arrival_date").where("mark > 0")
     declared = F.when(F.col("field").isin("prodNum", "prodFee"), F.lit("number")).otherwise(F.lit("string"))
-    return counted.withColumn("wrong_type", ~F.col("json_type").isin("null") & (F.col("json_type") != declared))
+    json_type = F.element_at(F.array(*map(F.lit, O.JSON_TYPES)), F.col("mark"))
+    typed = counted.select("topic", "arrival_date", "field", json_type.alias("json_type"), "records")
+    return typed.withColumn("wrong_type", ~F.col("json_type").isin("null") & (F.col("json_type") != declared))
 
 
 def resent_orders(records: DataFrame) -> DataFrame:

@@ -249,6 +249,17 @@ def test_payload_types_match_brute_force(spark, data_dir):
                for r in rows)
 
 
+def test_payload_counts_parse_once_and_gather_one_number_for_all_fields(spark, data_dir):
+    from tallystream.plans import orders
+
+    for query, parses in ((orders.order_payload_types, 2),):
+        plan = query(spark, f"{data_dir}/odd")._jdf.queryExecution()
+        assert plan.optimizedPlan().toString().count("from_json(") == parses
+        text = plan.executedPlan().toString()
+        gathered = [line for line in text.splitlines() if "HashAggregate(keys=[" in line and "offset" in line]
+        assert gathered and all("marks" in line and "fields" not in line and "types" not in line for line in gathered)
+
+
 def test_payload_field_quality_matches_brute_force(spark, data_dir):
     import json
     from collections import Counter
