@@ -247,34 +247,22 @@ def payload_field_quality(records: DataFrame) -> DataFrame:
     ``unconvertible`` those whose non-null value fails its conversion
     (quantity, fee and time; text fields always convert).
     """
-    parsed = _parse_stage(records, "value", O.ORDER_FIELDS, typed=["timestamp"])
-    text = F.col("value").cast("string")
-    objects = parsed.where(F.col("_parsed").isNotNull()
-                           & F.col("_parsed").getField(O.CORRUPT_COLUMN).isNull()
-                           & F.is_valid_utf8(text) & O.is_json_object_text(text)
-                           & _filter_fence())
-    keys = F.json_object_keys(text)
     checks = {"prodNum": O.to_quantity, "prodFee": O.to_fee, "timestamp": O.to_order_time}
-    entries = []
+    marks = []
     for name in O.ORDER_FIELDS:
         raw = F.col("_parsed").getField(name)
         absent = raw.isNull() | F.is_variant_null(raw) if name == "timestamp" else raw.isNull()
-        present = F.array_contains(keys, F.lit(name))
-        if name in checks:
-            _, ok = checks[name](raw)
-            bad = ~absent & ~ok
-        else:
-            bad = F.lit(False)
-        entries.append(F.struct(F.lit(name).alias("field"), present.alias("present"),
-                                (present & absent).alias("is_null"), bad.alias("bad")))
-    checked = objects.select(*RECORD_KEY, utc_date_string(F.col("timestamp")).alias("record_date"),
-                             F.array(*entries).alias("fields")).distinct()
-    per_field = checked.select("topic", "record_date", F.explode("fields").alias("f"))
-    return per_field.groupBy("topic", "record_date", F.col("f.field").alias("field")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("f.present")).alias("present"),
-        F.count_if(F.col("f.is_null")).alias("null_values"),
-        F.count_if(F.col("f.bad")).alias("unconvertible"))
+        present = F.array_contains("_keys", F.lit(name))
+        bad = ~absent & ~checks[name](raw)[1] if name in checks else F.lit(False)
+        marks.append(F.when(present, F.when(absent, 3).otherwise(1)).otherwise(0) + F.when(bad, 4).otherwise(0))
+    counted = _count_marks(_payload_objects(records), marks, "record_date")
+
+    def marked(bit: int) -> Column:
+        return F.sum(F.when(F.col("mark").bitwiseAND(F.lit(bit)) != 0, F.col("records")).otherwise(0))
+
+    return counted.groupBy("topic", "record_date", "field").agg(
+        F.sum("records").alias("records"), marked(1).alias("present"),
+        marked(2).alias("null_values"), marked(4).alias("unconvertible"))
 
 
 def payload_types(records: DataFrame) -> DataFrame:

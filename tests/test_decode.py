@@ -252,7 +252,7 @@ def test_payload_types_match_brute_force(spark, data_dir):
 def test_payload_counts_parse_once_and_gather_one_number_for_all_fields(spark, data_dir):
     from tallystream.plans import orders
 
-    for query, parses in ((orders.order_payload_types, 2),):
+    for query, parses in ((orders.order_payload_types, 2), (orders.order_payload_fields, 1)):
         plan = query(spark, f"{data_dir}/odd")._jdf.queryExecution()
         assert plan.optimizedPlan().toString().count("from_json(") == parses
         text = plan.executedPlan().toString()
