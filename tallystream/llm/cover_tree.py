@@ -3,7 +3,8 @@
 Each node of a cover tree has a centre and a radius around all points below it; the centres of its
 children are far apart and together cover its points within a smaller radius. Queries and vectors each
 get a tree. What two nodes' points can score at most follows from centres and radii: if that is less
-than the worst k-th score of the queries below one, the pair is done.
+than the worst k-th score of the queries below one, the pair is done. Points that no few balls cover much
+closer stay together in one leaf, and leaves are compared by matrix products.
 """
 
 from __future__ import annotations
@@ -16,9 +17,15 @@ from pyspark.sql import Column, DataFrame
 from tallystream.llm.vector_blocks import finite, search_blocks
 from tallystream.llm.text_batches import quoted
 
-LEAF = 128
+LEAF = 1024
 #: A child's radius is at most the parent's over this.
 SHRINK = 1.2
+#: A node that would need more children than this is a leaf: its bounds would save less than they cost.
+CHILDREN = 64
+#: Rows and columns of a matrix of scores; bounds memory, not results.
+AT_ONCE = 1024
+#: Blocks may be so many times the usual size.
+ROOM = 4
 
 
 @dataclass
@@ -40,6 +47,8 @@ def build(points: np.ndarray, places: np.ndarray | None = None, centre: int = 0)
         return node
     centres, nearest = [centre], np.zeros(len(places), np.int64)
     while distances.max() > node.radius / SHRINK:
+        if len(centres) == CHILDREN:
+            return node
         centres.append(int(places[distances.argmax()]))
         new = np.linalg.norm(points[places] - points[centres[-1]], axis=1)
         closer = new < distances
@@ -76,14 +85,42 @@ class _Search:
             self.meet(*pairs[i], bounds[i])
 
     def compare(self, asked: np.ndarray, stored: np.ndarray) -> None:
-        """Score all pairs of two leaves; of equal scores the smaller place, and so the smaller key, is better."""
+        """Score all pairs of two leaves, a bounded part at a time."""
+        for i in range(0, len(asked), AT_ONCE):
+            for j in range(0, len(stored), AT_ONCE):
+                self.improve(asked[i : i + AT_ONCE], stored[j : j + AT_ONCE])
+
+    def improve(self, asked: np.ndarray, stored: np.ndarray) -> None:
+        """Take in what scores at least a query's k-th best; of equal scores the smaller place, and so the smaller key, is better."""
         scores = self.queries[asked] @ self.vectors[stored].T
-        scores[self.own[asked][:, None] == self.keys[stored][None, :]] = -np.inf
-        scores = np.concatenate((self.scores[asked], scores), axis=1)
-        places = np.concatenate((self.places[asked], np.tile(stored, (len(asked), 1))), axis=1)
-        order = np.lexsort((places, -scores), axis=1)[:, : self.k]
-        self.scores[asked] = np.take_along_axis(scores, order, 1)
-        self.places[asked] = np.where(np.isfinite(self.scores[asked]), np.take_along_axis(places, order, 1), -1)
+        least = self.scores[asked, -1]
+        if len(stored) > self.k and np.isneginf(least).any():
+            # The query's own key may hold one of the places, and then takes one from the others.
+            least = np.maximum(least, np.partition(np.where(self.same(asked, stored), -np.inf, scores), -self.k, axis=1)[:, -self.k])
+        rows, columns = np.nonzero(scores >= least[:, None])
+        other = self.own[asked[rows]] != self.keys[stored[columns]]
+        rows, columns = rows[other], columns[other]
+        better = np.unique(rows)
+        if not len(better):
+            return
+        old = asked[better]
+        query = np.concatenate((np.repeat(better, self.k), rows))
+        score = np.concatenate((self.scores[old].ravel(), scores[rows, columns]))
+        place = np.concatenate((self.places[old].ravel(), stored[columns]))
+        order = np.lexsort((place, -score, query))
+        starts = np.searchsorted(query[order], better)
+        best = order[starts[:, None] + np.arange(self.k)]
+        self.scores[old], self.places[old] = score[best], place[best]
+
+    def same(self, asked: np.ndarray, stored: np.ndarray) -> np.ndarray:
+        return self.own[asked][:, None] == self.keys[stored][None, :]
+
+
+def narrow(queries: np.ndarray, vectors: np.ndarray) -> np.dtype:
+    """Single precision where it is exact: for whole numbers whose products' sums stay below 2 ** 24."""
+    longest = [np.sqrt((m**2).sum(1).max()) for m in (queries, vectors)]
+    whole = longest[0] * longest[1] < 1 << 24 and all((m == np.rint(m)).all() and np.abs(m).max() < 1 << 24 for m in (queries, vectors))
+    return np.dtype(np.float32 if whole else np.float64)
 
 
 def largest_products(
@@ -97,9 +134,10 @@ def largest_products(
     Scores of whole numbers are exact below 2 ** 53.
     """
     def search(wanted, asking, matrix, keys):
-        found = _Search(wanted, asking, matrix, keys, k)
+        kind = narrow(wanted, matrix)
+        found = _Search(wanted.astype(kind), asking, matrix.astype(kind), keys, k)
         asked, stored = build(wanted), build(matrix)
         found.meet(asked, stored, np.inf)
         return found.places, found.scores
 
-    return search_blocks(vectors.where(finite(quoted(vector))), queries, search, k, True, key, vector)
+    return search_blocks(vectors.where(finite(quoted(vector))), queries, search, k, True, key, vector, ROOM)

@@ -13,6 +13,8 @@ from tallystream.llm.text_batches import quoted
 
 VECTORS_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 4_096
+#: A search that has room for larger blocks gets them once there are so many blocks to spread over the cluster.
+SPREAD = 48
 
 #: Gets queries and their keys, vectors and their keys, and returns for every query the places of its
 #: best vectors in the block and their scores, best first; a place of -1 stands for none.
@@ -40,9 +42,14 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], vectors[order].astype(np.float64)
 
 
+def _parts(count: int, usual: int, room: int) -> int:
+    """How many blocks ``count`` rows need: usual ones up to ``SPREAD`` of them, then larger ones as far as there is room."""
+    return max(1, -(-count // (usual * room)), min(-(-count // usual), SPREAD if room > 1 else count))
+
+
 def search_blocks(
     vectors: DataFrame, queries: Column, search: Search, k: int, largest: bool, key: str = "vec_id",
-    vector: str = "embedding",
+    vector: str = "embedding", room: int = 1,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, the found row's key and ``score``, at most ``k`` rows for each query.
 
@@ -51,12 +58,15 @@ def search_blocks(
     Every query meets every block, so the result does not depend on how rows fall into blocks. A query
     finds neither its own row nor others of its key, and only vectors of its own length. Rows with a null
     key take no part.
+
+    Vectors and queries travel once for every block of the others. ``room`` says how many times the usual
+    blocks fit the search's memory, so that large tables are cut into fewer.
     """
     rows = vectors.where(quoted(key).isNotNull()).select(
         quoted(key).cast("long").alias("key"), quoted(vector).alias("vector"), F.size(quoted(vector)).alias("length"),
         F.coalesce(queries, F.lit(False)).alias("asks"))
     total, asking = rows.select(F.count("*"), F.count_if("asks")).first()
-    blocks, groups = -(-total // VECTORS_PER_BLOCK) or 1, -(-asking // QUERIES_PER_BLOCK) or 1
+    blocks, groups = _parts(total, VECTORS_PER_BLOCK, room), _parts(asking, QUERIES_PER_BLOCK, room)
 
     def dealt(part: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         return part.select("key", "vector", "length", F.pmod(F.xxhash64("key"), F.lit(own_count)).alias(own),

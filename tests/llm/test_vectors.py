@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallystream.llm import vector_blocks
+from tallystream.llm import cover_tree, vector_blocks
 from tallystream.llm.cover_tree import largest_products
 from tallystream.llm.permutation_index import nearest_vectors
 
@@ -86,3 +86,28 @@ def test_every_row_of_a_repeated_key_gets_its_own_neighbours(spark, monkeypatch)
         found = search(rows, F.col("vec_id") == 7, 5).collect()
         expected = [(rank + 1, int(others[j])) for s in scores for rank, j in enumerate(np.argsort(s)[:5])]
         assert sorted((r["rank"], r.vec_id) for r in found) == sorted(expected)
+
+
+def test_product_search_of_trees_with_few_children_is_exact(points, monkeypatch):
+    monkeypatch.setattr(cover_tree, "LEAF", 16)
+    spread = np.floor(np.random.default_rng(7).normal(size=(1500, 64)) * 256)  # no few balls cover these much closer
+    for vectors in (points, spread):
+        keys = np.arange(1500)
+        asking = keys[::7]
+        tree = cover_tree.build(vectors)
+        open_nodes = [tree]
+        while open_nodes:
+            node = open_nodes.pop()
+            assert len(node.children) <= 64
+            open_nodes += node.children
+        found = cover_tree._Search(vectors[asking], asking, vectors, keys, 5)
+        found.meet(cover_tree.build(vectors[asking]), tree, np.inf)
+        scores = vectors[asking] @ vectors.T
+        scores[np.arange(len(asking)), asking] = -np.inf
+        assert (found.places == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
+
+
+def test_single_precision_only_where_products_are_exact():
+    whole = np.full((2, 64), 256.0)
+    assert cover_tree.narrow(whole, whole) == np.float32
+    assert cover_tree.narrow(whole * 8, whole) == cover_tree.narrow(whole + 0.5, whole) == np.float64
